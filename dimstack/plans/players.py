@@ -368,3 +368,204 @@ def scd_interval_violations(spark: SparkSession, data_dir: str, season: int = LA
     snap = latest_snapshot(spark, data_dir, season)
     dim = scd.scd2_increment(prev, snap, ["player_name"], TRACKED, season, **SCD_NAMES)
     return scd.interval_violations(dim, ["player_name"], "start_season", "end_season")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return.  Tests compare the jobs with
+# them; they are written from the definitions, not from the Spark plans.
+
+_SEASON_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST" for c in tables.PLAYER_SEASONS.fieldNames() if c not in ("player_name", "season")
+)
+_TIER_SQL = "CASE WHEN {x} > 20 THEN 'star' WHEN {x} > 15 THEN 'good' WHEN {x} > 10 THEN 'average' ELSE 'bad' END"
+_STRUCT_SQL = "{'season': r.season, 'gp': r.gp, 'pts': r.pts, 'reb': r.reb, 'ast': r.ast}"
+
+SEASON_ROWS_CTE = f"""season_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_name, season ORDER BY {_SEASON_ORDER}) AS rn
+    FROM player_seasons)
+  WHERE rn = 1)"""
+
+
+def _snapshots_cte(start: int, stop: int) -> str:
+    """All one-pass snapshots from ``start`` through ``stop`` as CTE ``snapshots``."""
+    last = "h.season_stats[-1]"
+    return f"""{SEASON_ROWS_CTE},
+static AS (
+  SELECT player_name, max(height) AS height, max(college) AS college, max(country) AS country,
+         max(draft_year) AS draft_year, max(draft_round) AS draft_round, max(draft_number) AS draft_number
+  FROM player_seasons GROUP BY player_name),
+grid AS (
+  SELECT player_name, CAST(unnest(range(greatest(min(season), {start}), {stop + 1})) AS INTEGER) AS current_season
+  FROM player_seasons GROUP BY player_name),
+hist AS (
+  SELECT g.player_name, g.current_season, list({_STRUCT_SQL} ORDER BY r.season) AS season_stats
+  FROM grid g JOIN season_rows r ON r.player_name = g.player_name AND r.season <= g.current_season
+  GROUP BY g.player_name, g.current_season),
+snapshots AS (
+  SELECT h.player_name, s.height, s.college, s.country, s.draft_year, s.draft_round, s.draft_number,
+         h.season_stats, {_TIER_SQL.format(x=last + ".pts")} AS scoring_class,
+         CAST(h.current_season - {last}.season AS INTEGER) AS years_since_last_season,
+         h.current_season, {last}.season = h.current_season AS is_active
+  FROM hist h JOIN static s ON s.player_name = h.player_name)"""
+
+
+def _replay_cte(first_from_table: bool, season: int | None = None, stop: int = LAST_SEASON) -> str:
+    """Season-by-season snapshots (latest non-null attributes) as CTE ``replay``:
+    every season from the first through ``stop``, or only ``season``."""
+    last = "season_stats[-1]"
+    seasons = (
+        f"unnest(range(min(season), {stop + 1}))" if season is None else f"unnest(range(greatest(min(season), {season}), {season + 1}))"
+    )
+    latest = ", ".join(
+        f"arg_max(r.{a}, r.season) FILTER (WHERE r.{a} IS NOT NULL) AS {a}" for a in ATTRIBUTES
+    )
+    return f"""{SEASON_ROWS_CTE},
+rgrid AS (
+  SELECT player_name, CAST({seasons} AS INTEGER) AS current_season FROM season_rows GROUP BY player_name),
+rhist AS (
+  SELECT g.player_name, g.current_season, {latest},
+         list({_STRUCT_SQL} ORDER BY r.season) AS season_stats
+  FROM rgrid g JOIN season_rows r ON r.player_name = g.player_name AND r.season <= g.current_season
+  GROUP BY g.player_name, g.current_season),
+replay AS (
+  SELECT player_name, {", ".join(ATTRIBUTES)}, season_stats,
+         {_TIER_SQL.format(x=last + ".pts")} AS scoring_class,
+         CAST(current_season - {last}.season AS INTEGER) AS years_since_last_season,
+         current_season, {last}.season = current_season AS is_active
+  FROM rhist)"""
+
+
+def _states_cte(as_of: int) -> str:
+    return f"""{_snapshots_cte(FIRST_SEASON, as_of)},
+states AS (SELECT player_name, current_season AS season, scoring_class, is_active FROM snapshots)"""
+
+
+_CHANGES = """changes AS (
+  SELECT player_name, season, scoring_class, is_active,
+         lag(scoring_class) OVER w AS previous_scoring_class,
+         lag(is_active) OVER w AS previous_is_active,
+         CAST(CASE WHEN row_number() OVER w = 1 THEN 0
+                   WHEN scoring_class IS NOT DISTINCT FROM lag(scoring_class) OVER w
+                    AND is_active IS NOT DISTINCT FROM lag(is_active) OVER w THEN 0
+                   ELSE 1 END AS INTEGER) AS changed
+  FROM states WINDOW w AS (PARTITION BY player_name ORDER BY season))"""
+
+_STREAKS = """streaks AS (
+  SELECT *, CAST(sum(changed) OVER (PARTITION BY player_name ORDER BY season
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS streak_id
+  FROM changes)"""
+
+
+def _scd_cte(as_of: int, name: str = "scd") -> str:
+    return f"""{name} AS (
+  SELECT player_name, any_value(scoring_class) AS scoring_class, any_value(is_active) AS is_active,
+         CAST(min(season) AS INTEGER) AS start_season, CAST(max(season) AS INTEGER) AS end_season,
+         {as_of} AS current_season
+  FROM streaks WHERE season <= {as_of} GROUP BY player_name, streak_id)"""
+
+
+SCAN_SNAPSHOT_SQL = "SELECT * FROM player_seasons WHERE season = 2001"
+
+CONFORM_SCHEMA_SQL = """SELECT player_name, height, college, country, draft_year, draft_round, draft_number,
+       CAST(season AS INTEGER) AS season, CAST(gp AS INTEGER) AS gp,
+       CAST(pts AS FLOAT) AS pts, CAST(reb AS FLOAT) AS reb, CAST(ast AS FLOAT) AS ast
+FROM player_seasons"""
+
+WRITE_TABLE_SQL = "SELECT * FROM player_seasons WHERE season <> 2001 OR gp >= 41"
+
+PRIMARY_KEY_VIOLATIONS_SQL = """SELECT player_name, season, count(*) AS rows
+FROM player_seasons GROUP BY player_name, season
+HAVING count(*) > 1 OR player_name IS NULL OR season IS NULL"""
+
+CLASSIFY_TIER_SQL = f"""SELECT player_name, season, pts, {_TIER_SQL.format(x="pts")} AS scoring_class
+FROM player_seasons"""
+
+STATIC_ATTRIBUTES_SQL = """SELECT player_name, max(height) AS height, max(college) AS college, max(country) AS country,
+       max(draft_year) AS draft_year, max(draft_round) AS draft_round, max(draft_number) AS draft_number
+FROM player_seasons GROUP BY player_name"""
+
+ENTITY_PERIOD_GRID_SQL = f"""SELECT player_name, CAST(unnest(range(greatest(min(season), {FIRST_SEASON}), {LAST_SEASON + 1})) AS INTEGER) AS season
+FROM player_seasons GROUP BY player_name"""
+
+RUNNING_HISTORY_SQL = f"""WITH {_snapshots_cte(FIRST_SEASON, LAST_SEASON)}
+SELECT player_name, current_season AS season, season_stats FROM snapshots"""
+
+PLAYERS_BACKFILL_SQL = f"""WITH {_snapshots_cte(FIRST_SEASON, LAST_SEASON)}
+SELECT * FROM snapshots"""
+
+CUMULATE_HISTORY_SQL = f"""WITH {_replay_cte(True, 2001)}
+SELECT player_name, {", ".join(ATTRIBUTES)}, season_stats, current_season FROM replay"""
+
+PLAYERS_SEASON_LOAD_SQL = f"""WITH {_replay_cte(True, 2001)}
+SELECT * FROM replay"""
+
+PLAYERS_CUMULATIVE_REPLAY_SQL = f"""WITH {_replay_cte(True)}
+SELECT * FROM replay"""
+
+UNNEST_HISTORY_SQL = f"""WITH {_snapshots_cte(LAST_SEASON, LAST_SEASON)}
+SELECT player_name, current_season, unnest(season_stats) AS stats FROM snapshots"""
+
+FLATTEN_HISTORY_SQL = f"""WITH {SEASON_ROWS_CTE}
+SELECT player_name, season, gp, pts, reb, ast FROM season_rows WHERE season <= {LAST_SEASON}"""
+
+FIRST_LATEST_SQL = f"""WITH {_snapshots_cte(LAST_SEASON, LAST_SEASON)}
+SELECT player_name, season_stats[1].pts AS first_pts, season_stats[-1].pts AS latest_pts FROM snapshots"""
+
+IMPROVEMENT_RATIO_SQL = f"""WITH {_replay_cte(True, 2001)}
+SELECT player_name,
+       CAST(season_stats[-1].pts AS DOUBLE)
+         / CASE WHEN season_stats[1].pts = 0 THEN 1 ELSE CAST(season_stats[1].pts AS DOUBLE) END AS improvement
+FROM replay"""
+
+SEASON_TIER_COUNTS_SQL = f"""WITH {_snapshots_cte(FIRST_SEASON, LAST_SEASON)}
+SELECT current_season, scoring_class, count(*) AS players, count(*) FILTER (WHERE is_active) AS active_players
+FROM snapshots GROUP BY current_season, scoring_class"""
+
+CHANGE_FLAGS_SQL = f"""WITH {_states_cte(LAST_SEASON)}, {_CHANGES}
+SELECT * FROM changes"""
+
+STREAK_IDS_SQL = f"""WITH {_states_cte(LAST_SEASON)}, {_CHANGES}, {_STREAKS}
+SELECT player_name, season, scoring_class, is_active, streak_id FROM streaks"""
+
+STATE_SPANS_SQL = f"""WITH {_states_cte(LAST_SEASON)}
+SELECT player_name, scoring_class, is_active, CAST(min(season) AS INTEGER) AS start_season,
+       CAST(max(season) AS INTEGER) AS end_season
+FROM states GROUP BY player_name, scoring_class, is_active"""
+
+PLAYERS_SCD_BACKFILL_SQL = f"""WITH {_states_cte(2021)}, {_CHANGES}, {_STREAKS}, {_scd_cte(2021)}
+SELECT * FROM scd"""
+
+PLAYERS_SCD_INCREMENT_SQL = f"""WITH {_states_cte(LAST_SEASON)}, {_CHANGES}, {_STREAKS}, {_scd_cte(LAST_SEASON)}
+SELECT * FROM scd"""
+
+SCD2_CLASSIFY_SQL = f"""WITH {_states_cte(LAST_SEASON)}, {_CHANGES}, {_STREAKS}, {_scd_cte(2021, "prev")},
+snap AS (SELECT * FROM states WHERE season = {LAST_SEASON})
+SELECT p.player_name, p.start_season,
+       CASE WHEN p.end_season < 2021 THEN 'historical'
+            WHEN s.player_name IS NULL THEN 'missing'
+            WHEN p.scoring_class IS NOT DISTINCT FROM s.scoring_class
+             AND p.is_active IS NOT DISTINCT FROM s.is_active THEN 'unchanged'
+            ELSE 'changed' END AS label
+FROM prev p LEFT JOIN snap s ON s.player_name = p.player_name AND p.end_season = 2021
+UNION ALL
+SELECT s.player_name, {LAST_SEASON} AS start_season, 'new' AS label
+FROM snap s WHERE NOT EXISTS (SELECT 1 FROM prev p WHERE p.player_name = s.player_name AND p.end_season = 2021)"""
+
+SCD2_POINT_IN_TIME_SQL = f"""WITH {_states_cte(LAST_SEASON)}, {_CHANGES}, {_STREAKS}, {_scd_cte(LAST_SEASON)}
+SELECT player_name, scoring_class, is_active FROM scd WHERE start_season <= 2010 AND 2010 <= end_season"""
+
+SCD_INTERVAL_VIOLATIONS_SQL = f"""WITH {_states_cte(LAST_SEASON)}, {_CHANGES}, {_STREAKS}, {_scd_cte(LAST_SEASON)},
+marked AS (
+  SELECT a.player_name, a.start_season,
+         CASE WHEN a.end_season < a.start_season THEN 'reversed'
+              WHEN EXISTS (SELECT 1 FROM scd b WHERE b.player_name = a.player_name
+                             AND b.start_season <> a.start_season
+                             AND b.start_season <= a.end_season AND a.start_season <= b.end_season) THEN 'overlap'
+              WHEN lag(a.end_season) OVER (PARTITION BY a.player_name ORDER BY a.start_season) IS NOT NULL
+               AND a.start_season <> lag(a.end_season) OVER (PARTITION BY a.player_name ORDER BY a.start_season) + 1
+              THEN 'gap' END AS problem
+  FROM scd a)
+SELECT * FROM marked WHERE problem IS NOT NULL"""
