@@ -31,7 +31,7 @@ def enrich_dedupe(
     carry = list(carry)
     h = dedupe(header.select(on, *carry), [on], [earliest, *[c for c in carry if c != earliest]])
     d = dedupe(detail, keys)
-    return d.join(h, on, "inner").select(*keys, *[c for c in detail.columns if c not in keys], *carry)
+    return d.join(h, on, "inner").select(*detail.columns, *carry)
 
 
 def keyword_flags(df: DataFrame, col: str, tokens: Mapping[str, str]) -> DataFrame:

@@ -174,3 +174,97 @@ def upsert(
         {"pts_home": F.col("pts_home") + 1, "game_status_text": F.lit("Revised")}
     )
     return tb.upsert(target, updates, ["game_id"], ["pts_home", "game_status_text"])
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables that state what the jobs return.
+
+_DETAIL_OTHERS = [c for c in tables.GAME_DETAILS.fieldNames() if c not in GRAIN]
+_DETAIL_ORDER = ", ".join(f'"{c}" ASC NULLS LAST' for c in _DETAIL_OTHERS)
+_DECIMAL = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$'"
+_BEFORE = "split_part(min, ':', 1)"
+_AFTER = "substr(min, strpos(min, ':') + 1)"
+MINUTES_SQL = f"""CAST(
+  (CASE WHEN regexp_matches({_BEFORE}, {_DECIMAL}) THEN CAST({_BEFORE} AS DOUBLE) END)
+  + (CASE WHEN strpos(min, ':') = 0 THEN 0.0
+          WHEN regexp_matches({_AFTER}, {_DECIMAL}) THEN CAST({_AFTER} AS DOUBLE) END) / 60 AS FLOAT)"""
+
+
+def _flag_sql(token: str) -> str:
+    return f"coalesce(strpos(comment, '{token}') > 0, false)"
+
+
+DEDUPED_CTE = f"""deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY {_DETAIL_ORDER}) AS rn
+    FROM game_details) WHERE rn = 1)"""
+
+ENRICHED_CTE = f"""enriched AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT gd.*, g.game_date_est, g.season, g.home_team_id,
+           row_number() OVER (PARTITION BY gd.game_id, gd.team_id, gd.player_id
+                              ORDER BY g.game_date_est ASC NULLS LAST, {", ".join(f'gd."{c}" ASC NULLS LAST' for c in _DETAIL_OTHERS)},
+                                       g.season ASC NULLS LAST, g.home_team_id ASC NULLS LAST) AS rn
+    FROM game_details gd JOIN games g ON g.game_id = gd.game_id) WHERE rn = 1)"""
+
+FACT_CTE = f"""{ENRICHED_CTE},
+fact AS (
+  SELECT game_date_est AS dim_game_date, season AS dim_season, team_id AS dim_team_id, player_id AS dim_player_id,
+         player_name AS dim_player_name, start_position AS dim_start_position,
+         team_id = home_team_id AS dim_is_playing_at_home,
+         {_flag_sql("DNP")} AS dim_did_not_play, {_flag_sql("DND")} AS dim_did_not_dress,
+         {_flag_sql("NWT")} AS dim_not_with_team, {MINUTES_SQL} AS m_minutes,
+         {", ".join(f'"{m}" AS {"m_turnovers" if m == "to" else "m_" + m}' for m in MEASURES)}
+  FROM enriched)"""
+
+FIND_DUPLICATES_SQL = """SELECT game_id, team_id, player_id, count(*) AS lines
+FROM game_details GROUP BY game_id, team_id, player_id HAVING count(*) > 1"""
+
+NUMBER_DUPLICATES_SQL = f"""SELECT *, CAST(row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY {_DETAIL_ORDER}) AS INTEGER) AS row_num
+FROM game_details"""
+
+DEDUPE_GAME_DETAILS_SQL = f"WITH {DEDUPED_CTE} SELECT * FROM deduped"
+
+ENRICH_DEDUPE_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
+
+KEYWORD_FLAGS_SQL = f"""SELECT game_id, team_id, player_id, comment, {_flag_sql("DNP")} AS did_not_play,
+       {_flag_sql("DND")} AS did_not_dress, {_flag_sql("NWT")} AS not_with_team
+FROM game_details"""
+
+CLOCK_MINUTES_SQL = f"SELECT game_id, team_id, player_id, min, {MINUTES_SQL} AS minutes FROM game_details"
+
+FACT_GAME_DETAILS_LOAD_SQL = f"WITH {FACT_CTE} SELECT * FROM fact"
+
+FACT_KEY_COLLISIONS_SQL = f"""WITH {FACT_CTE}
+SELECT dim_game_date, dim_team_id, dim_player_id, count(*) AS rows FROM fact
+GROUP BY dim_game_date, dim_team_id, dim_player_id
+HAVING count(*) > 1 OR dim_game_date IS NULL OR dim_team_id IS NULL OR dim_player_id IS NULL"""
+
+JOIN_TEAM_DIMENSION_SQL = f"WITH {FACT_CTE} SELECT t.*, f.* FROM fact f JOIN teams t ON t.team_id = f.dim_team_id"
+
+NOT_WITH_TEAM_RATE_SQL = f"""WITH {FACT_CTE}
+SELECT dim_player_name, count(*) AS num_games, count(*) FILTER (WHERE dim_not_with_team) AS bailed_num,
+       CAST(count(*) FILTER (WHERE dim_not_with_team) AS DOUBLE) / count(*) AS bailed_pct
+FROM fact GROUP BY dim_player_name"""
+
+NOT_WITH_TEAM_RATE_BY_HOME_SQL = f"""WITH {FACT_CTE}
+SELECT dim_player_name, dim_is_playing_at_home, count(*) AS num_games, CAST(sum(m_pts) AS BIGINT) AS total_points,
+       count(*) FILTER (WHERE dim_not_with_team) AS bailed_num,
+       CAST(count(*) FILTER (WHERE dim_not_with_team) AS DOUBLE) / count(*) AS bailed_pct
+FROM fact GROUP BY dim_player_name, dim_is_playing_at_home"""
+
+ENUM_VIOLATIONS_SQL = """SELECT start_position, count(*) AS rows FROM game_details
+WHERE start_position IS NOT NULL AND start_position NOT IN ('F', 'C', 'G') GROUP BY start_position"""
+
+_GAME_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.GAMES.fieldNames() if c != "game_id")
+GAMES_DEDUPED_CTE = f"""games_deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY {_GAME_ORDER}) AS rn FROM games) WHERE rn = 1)"""
+
+UPSERT_SQL = f"""WITH {GAMES_DEDUPED_CTE},
+target AS (SELECT * FROM games_deduped WHERE season <= 2010),
+updates AS (SELECT * REPLACE (pts_home + 1 AS pts_home, 'Revised' AS game_status_text) FROM games_deduped WHERE season >= 2005)
+SELECT * FROM updates
+UNION ALL
+SELECT * FROM target WHERE game_id NOT IN (SELECT game_id FROM updates)"""

@@ -172,3 +172,99 @@ def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_endpoint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge ends whose vertex does not exist."""
     return gr.endpoint_violations(vertices(spark, data_dir), edges(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables that state what the jobs return.
+
+_LINE_ORDER = ", ".join(
+    f'"{c}" ASC NULLS LAST' for c in tables.GAME_DETAILS.fieldNames() if c not in ("game_id", "player_id")
+)
+_TEAM_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.TEAMS.fieldNames() if c != "team_id")
+_GAME_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.GAMES.fieldNames() if c != "game_id")
+
+
+def _dedupe_sql(name: str, table: str, keys: str, order: str) -> str:
+    return f"""{name} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn FROM {table}) WHERE rn = 1)"""
+
+
+_GAME_VERTEX = """SELECT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type,
+       json_object('pts_home', pts_home, 'pts_away', pts_away,
+                   'winning_team', CASE WHEN home_team_wins = 1 THEN home_team_id ELSE visitor_team_id END) AS properties
+FROM {src}"""
+
+_PLAYER_VERTEX = """SELECT CAST(player_id AS VARCHAR) AS identifier, 'player' AS type,
+       json_object('player_name', max(player_name), 'number_of_games', count(*), 'total_points', sum(pts),
+                   'teams', list_sort(list(DISTINCT team_id))) AS properties
+FROM {src} GROUP BY player_id"""
+
+_TEAM_VERTEX = """SELECT CAST(team_id AS VARCHAR) AS identifier, 'team' AS type,
+       json_object('abbreviation', abbreviation, 'nickname', nickname, 'city', city, 'arena', arena,
+                   'year_found', yearfounded) AS properties
+FROM teams_deduped"""
+
+_PLAYS_IN = """SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
+       CAST(game_id AS VARCHAR) AS object_identifier, 'game' AS object_type, 'plays_in' AS edge_type,
+       json_object('start_position', start_position, 'pts', pts, 'team_id', team_id,
+                   'team_abbreviation', team_abbreviation) AS properties
+FROM graph_detail"""
+
+_PAIRS = """SELECT CAST(a.player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
+       CAST(b.player_id AS VARCHAR) AS object_identifier, 'player' AS object_type,
+       CASE WHEN a.team_abbreviation = b.team_abbreviation THEN 'shares_team' ELSE 'play_against' END AS edge_type,
+       json_object('num_games', count(*), 'subject_points', sum(a.pts), 'object_points', sum(b.pts)) AS properties
+FROM graph_detail a JOIN graph_detail b ON a.game_id = b.game_id AND a.player_id > b.player_id
+GROUP BY a.player_id, b.player_id, 3 + 2"""
+
+GRAPH_CTE = f"""{_dedupe_sql("graph_detail", "game_details", "game_id, player_id", _LINE_ORDER)},
+{_dedupe_sql("teams_deduped", "teams", "team_id", _TEAM_ORDER)},
+{_dedupe_sql("games_deduped", "games", "game_id", _GAME_ORDER)},
+vertices AS (
+  {_GAME_VERTEX.format(src="games_deduped")}
+  UNION ALL {_PLAYER_VERTEX.format(src="graph_detail")}
+  UNION ALL {_TEAM_VERTEX}),
+pair_edges AS ({_PAIRS.replace("3 + 2", "edge_type")}),
+edges AS ({_PLAYS_IN} UNION ALL SELECT * FROM pair_edges)"""
+
+GAME_VERTICES_SQL = _GAME_VERTEX.format(src="games")
+PLAYER_VERTICES_SQL = _PLAYER_VERTEX.format(src="game_details")
+TEAM_VERTICES_SQL = f"WITH {_dedupe_sql('teams_deduped', 'teams', 'team_id', _TEAM_ORDER)} {_TEAM_VERTEX}"
+GRAPH_VERTICES_BUILD_SQL = f"WITH {GRAPH_CTE} SELECT * FROM vertices"
+PARTICIPATION_EDGES_SQL = f"WITH {GRAPH_CTE} {_PLAYS_IN}"
+COOCCURRENCE_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT * FROM pair_edges"
+GRAPH_EDGES_BUILD_SQL = f"WITH {GRAPH_CTE} SELECT * FROM edges"
+VERTEX_COUNTS_SQL = f"WITH {GRAPH_CTE} SELECT type, count(*) AS vertices FROM vertices GROUP BY type"
+EDGE_COUNTS_SQL = f"WITH {GRAPH_CTE} SELECT edge_type, count(*) AS edges FROM edges GROUP BY edge_type"
+
+MAX_EDGE_PROPERTY_TEXT_SQL = f"""WITH {GRAPH_CTE}
+SELECT json_extract_string(v.properties, '$.player_name') AS player_name,
+       max(json_extract_string(e.properties, '$.pts')) AS max_pts
+FROM vertices v JOIN edges e ON e.subject_identifier = v.identifier AND e.subject_type = v.type
+WHERE v.type = 'player' GROUP BY 1"""
+
+MAX_EDGE_PROPERTY_SQL = f"""WITH {GRAPH_CTE}
+SELECT json_extract_string(v.properties, '$.player_name') AS player_name,
+       max(TRY_CAST(json_extract_string(e.properties, '$.pts') AS INTEGER)) AS max_pts
+FROM vertices v JOIN edges e ON e.subject_identifier = v.identifier AND e.subject_type = v.type
+WHERE v.type = 'player' GROUP BY 1"""
+
+NEIGHBOUR_REPORT_SQL = f"""WITH {GRAPH_CTE}
+SELECT e.subject_identifier, e.object_identifier, e.edge_type,
+       json_extract_string(v.properties, '$.player_name') AS player_name,
+       CAST(json_extract_string(v.properties, '$.number_of_games') AS DOUBLE)
+         / CASE WHEN CAST(json_extract_string(v.properties, '$.total_points') AS DOUBLE) = 0 THEN 1
+                ELSE CAST(json_extract_string(v.properties, '$.total_points') AS DOUBLE) END AS games_per_point,
+       json_extract_string(e.properties, '$.subject_points') AS subject_points,
+       json_extract_string(e.properties, '$.num_games') AS num_games
+FROM edges e JOIN vertices v ON v.identifier = e.subject_identifier AND v.type = e.subject_type
+WHERE e.object_type = 'player'"""
+
+EDGE_ENDPOINT_VIOLATIONS_SQL = f"""WITH {GRAPH_CTE}
+SELECT subject_identifier, subject_type, object_identifier, object_type, edge_type, 'subject' AS missing_end
+FROM edges e WHERE NOT EXISTS (SELECT 1 FROM vertices v WHERE v.identifier = e.subject_identifier AND v.type = e.subject_type)
+UNION ALL
+SELECT subject_identifier, subject_type, object_identifier, object_type, edge_type, 'object' AS missing_end
+FROM edges e WHERE NOT EXISTS (SELECT 1 FROM vertices v WHERE v.identifier = e.object_identifier AND v.type = e.object_type)"""

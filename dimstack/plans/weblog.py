@@ -313,3 +313,103 @@ def array_metrics_month_backfill(
         for day in _days(start, stop):
             load_metric_day(spark, events, table, day)
     return storage.read_table(spark, table, ARRAY_METRICS)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables that state what the jobs return.
+
+_P = r"'^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$'"
+VALID_EVENTS_CTE = f"""parsed AS (
+  SELECT *, CASE WHEN regexp_matches(event_time, {_P})
+                 THEN TRY_CAST(regexp_extract(event_time, {_P}, 1) || ' ' || regexp_extract(event_time, {_P}, 2)
+                               || regexp_extract(event_time, {_P}, 3) AS TIMESTAMP) END AS event_ts
+  FROM web_events),
+valid_events AS (SELECT *, CAST(event_ts AS DATE) AS event_date FROM parsed WHERE event_ts IS NOT NULL),
+active AS (SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, event_date FROM valid_events WHERE user_id IS NOT NULL),
+hits AS (SELECT user_id, event_date, count(*) AS h FROM valid_events WHERE user_id IS NOT NULL GROUP BY ALL)"""
+
+
+def _snapshot_sql(day: str) -> str:
+    return f"""SELECT user_id, list_sort(list(event_date)) AS dates_active, DATE '{day}' AS date_current
+FROM active WHERE event_date <= DATE '{day}' GROUP BY user_id"""
+
+
+def _mask_sql(day: str, top: int, keep: str) -> str:
+    return f"""WITH {VALID_EVENTS_CTE},
+users AS (SELECT DISTINCT user_id FROM active WHERE event_date <= DATE '{day}'),
+ages AS (SELECT user_id, DATE '{day}' - event_date AS age FROM active
+         WHERE event_date <= DATE '{day}' AND event_date > DATE '{day}' - 31),
+sums AS (SELECT user_id, CAST(sum(CAST(pow(2, {top} - age) AS HUGEINT)) % 4294967296 AS BIGINT) AS mask,
+                CAST(count(*) AS INTEGER) AS days, bool_or(age < 7) AS weekly
+         FROM ages GROUP BY user_id)
+SELECT u.user_id, {keep} FROM users u LEFT JOIN sums s USING (user_id)"""
+
+
+def _month_arrays_sql(last_day: str) -> str:
+    n = (
+        f"CASE WHEN month_start = DATE '{last_day[:8]}01' THEN day(DATE '{last_day}') "
+        "ELSE day(last_day(month_start)) END"
+    )
+    return f"""WITH {VALID_EVENTS_CTE},
+months AS (SELECT DISTINCT user_id, CAST(date_trunc('month', event_date) AS DATE) AS month_start
+           FROM hits WHERE event_date <= DATE '{last_day}'),
+slots AS (SELECT user_id, month_start, CAST(unnest(range(1, {n} + 1)) AS INTEGER) AS i FROM months)
+SELECT s.user_id, s.month_start, 'site_hits' AS metric_name,
+       list(CAST(coalesce(h.h, 0) AS FLOAT) ORDER BY s.i) AS metric_array
+FROM slots s LEFT JOIN hits h ON h.user_id = s.user_id AND h.event_date = s.month_start + (s.i - 1)
+GROUP BY s.user_id, s.month_start"""
+
+
+EVENTS_INGEST_SQL = f"WITH {VALID_EVENTS_CTE} SELECT * FROM valid_events"
+
+FIRST_PERIOD_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT (SELECT min(season) FROM player_seasons) AS first_season, (SELECT min(event_date) FROM valid_events) AS first_event_day"""
+
+DAILY_ACTIVE_USERS_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT user_id, event_date AS active_date FROM active WHERE event_date = DATE '2023-01-31'"""
+
+USERS_CUMULATED_DAILY_LOAD_SQL = f"WITH {VALID_EVENTS_CTE} {_snapshot_sql('2023-01-31')}"
+
+USERS_CUMULATED_BACKFILL_SQL = f"""WITH {VALID_EVENTS_CTE},
+days AS (SELECT CAST(unnest(generate_series((SELECT min(event_date) FROM valid_events), DATE '2023-02-28', INTERVAL 1 DAY)) AS DATE) AS d)
+SELECT a.user_id, list_sort(list(a.event_date)) AS dates_active, d.d AS date_current
+FROM days d JOIN active a ON a.event_date <= d.d GROUP BY a.user_id, d.d"""
+
+MONTHLY_ACTIVITY_REPORT_SQL = _mask_sql(
+    "2023-01-31",
+    31,
+    "coalesce(s.mask, 0) AS datelist_int, coalesce(s.days, 0) AS active_days, coalesce(s.mask, 0) > 0 AS is_monthly_active,"
+    " coalesce(s.weekly, false) AS is_weekly_active",
+)
+
+ACTIVITY_BITMASK_LEGACY_SQL = _mask_sql(
+    "2023-01-31", 32, "coalesce(s.mask, 0) AS legacy_int, coalesce(s.mask, 0) > 0 AS is_monthly_active"
+)
+
+ACTIVITY_CALENDAR_SQL = f"""WITH {VALID_EVENTS_CTE},
+users AS (SELECT DISTINCT user_id FROM active WHERE event_date <= DATE '2023-01-31'),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-01-31', INTERVAL 1 DAY)) AS DATE) AS series_date)
+SELECT u.user_id, d.series_date,
+       EXISTS (SELECT 1 FROM active a WHERE a.user_id = u.user_id AND a.event_date = d.series_date) AS is_active
+FROM users u, days d"""
+
+DAILY_ACTIVE_COUNTS_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT event_date AS day, count(DISTINCT user_id) AS active_users, count(*) AS requests
+FROM valid_events GROUP BY event_date"""
+
+WEEKLY_ACTIVE_USERS_SQL = f"""WITH {VALID_EVENTS_CTE},
+days AS (SELECT CAST(unnest(generate_series((SELECT min(event_date) FROM valid_events),
+                                            (SELECT max(event_date) FROM valid_events), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, count(DISTINCT a.user_id) AS weekly_active_users
+FROM days d LEFT JOIN active a ON a.event_date BETWEEN d.day - 6 AND d.day GROUP BY d.day"""
+
+DAILY_COUNTS_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT user_id, DATE '2023-01-08' AS date_current, count(*) AS num_hits
+FROM valid_events WHERE user_id IS NOT NULL AND event_date = DATE '2023-01-08' GROUP BY user_id"""
+
+APPEND_METRIC_DAY_SQL = _month_arrays_sql("2023-01-08") + " HAVING s.month_start = DATE '2023-01-01'"
+
+ARRAY_METRICS_DAILY_UPSERT_SQL = _month_arrays_sql("2023-01-08")
+
+ARRAY_METRICS_MONTH_BACKFILL_SQL = _month_arrays_sql("2023-02-28")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dimstack.operators import metrics as mx
 from dimstack.operators import tables as tb
+from dimstack.plans import weblog
 from dimstack.plans.weblog import ARRAY_METRICS, SITE_HITS, VALID_EVENTS, parse_events
 from dimstack.sources import storage, tables
 
@@ -217,3 +218,12 @@ __all__ = [
     "site_hits_stream",
     "user_day_hits",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# After the whole log has streamed through, each job's table equals the
+# batch result, so the batch statements state what the streams return.
+EVENTS_STREAM_INGEST_SQL = weblog.EVENTS_INGEST_SQL
+DAILY_ACTIVE_STREAM_SQL = weblog.DAILY_ACTIVE_COUNTS_SQL
+SITE_HITS_STREAM_SQL = weblog.ARRAY_METRICS_MONTH_BACKFILL_SQL
