@@ -182,10 +182,8 @@ def load_season(spark: SparkSession, rows: DataFrame, table: str, season: int) -
     """One incremental load: read partition ``season - 1`` of the stored
     ``players`` table (empty before the first season), merge the season's
     rows, check the key and store partition ``season``."""
-    prev_season = season - 1
-    if str(prev_season) in storage.written_partitions(spark, table, "current_season"):
-        prev = storage.read_table(spark, table, PLAYERS_TABLE).where(F.col("current_season") == F.lit(prev_season))
-    else:
+    prev = storage.read_partition(spark, table, PLAYERS_TABLE, "current_season", season - 1)
+    if prev is None:
         prev = spark.createDataFrame([], PLAYERS_TABLE)
     snap = cm.cumulate_dimension(prev, rows, PLAYERS, season)
     snap = tb.require_unique_keys(snap, ["player_name", "current_season"], "players")
@@ -212,7 +210,7 @@ def players_season_load(spark: SparkSession, data_dir: str, season: int = 2001,
         prev = cm.snapshot_as_of(rows, PLAYERS, season - 1)
         storage.write_table(prev.select(*PLAYERS_TABLE.fieldNames()), table, ["current_season"])
     load_season(spark, rows, table, season)
-    return storage.read_table(spark, table, PLAYERS_TABLE).where(F.col("current_season") == F.lit(season))
+    return storage.read_partition(spark, table, PLAYERS_TABLE, "current_season", season)
 
 
 def players_cumulative_replay(

@@ -43,6 +43,7 @@ USERS_CUMULATED = T.StructType(
         T.StructField("date_current", T.DateType()),
     ]
 )
+DAILY_HITS = tables.columns("user_id bigint, hits bigint, event_date date")
 ARRAY_METRICS = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -124,15 +125,29 @@ def users_snapshot(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) ->
     return act.dates_snapshot(_active(valid_events(spark, data_dir)), "user_id", "event_date", day)
 
 
-def load_users_day(spark: SparkSession, events_path: str, table: str, day: dt.date) -> None:
+def stage_daily_hits(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Store valid requests per (user, day), anonymous users included under a
+    null ``user_id``, partitioned by day: the input of the daily loads, made
+    in one pass over the log so that each load reads one small partition."""
+    hits = valid_events(spark, data_dir).groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
+    path = storage.join(folder, "daily_hits")
+    storage.write_table(hits, path, ["event_date"])
+    return path
+
+
+def day_hits(spark: SparkSession, hits_path: str, day: dt.date) -> DataFrame:
+    """One day of the staged per-user hits (empty for a day without requests)."""
+    part = storage.read_partition(spark, hits_path, DAILY_HITS, "event_date", day)
+    return part if part is not None else spark.createDataFrame([], DAILY_HITS)
+
+
+def load_users_day(spark: SparkSession, hits_path: str, table: str, day: dt.date) -> None:
     """One daily load: partition ``day - 1`` of ``users_cumulated`` (empty if
-    absent) and day ``day`` of the stored log give partition ``day``."""
-    prev_day = day - dt.timedelta(days=1)
-    if prev_day.isoformat() in storage.written_partitions(spark, table, "date_current"):
-        prev = storage.read_table(spark, table, USERS_CUMULATED).where(F.col("date_current") == F.lit(prev_day))
-    else:
+    absent) and the users active on ``day`` give partition ``day``."""
+    prev = storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day - dt.timedelta(days=1))
+    if prev is None:
         prev = spark.createDataFrame([], USERS_CUMULATED)
-    today = _active(stored_events(spark, events_path, day)).select("user_id")
+    today = _active(day_hits(spark, hits_path, day)).select("user_id")
     snap = act.cumulate_dates(prev, today, "user_id", day)
     snap = tb.require_unique_keys(snap, ["user_id", "date_current"], "users_cumulated")
     storage.write_table(snap, table, ["date_current"])
@@ -143,18 +158,19 @@ def users_cumulated_daily_load(
 ) -> DataFrame:
     """Advance ``users_cumulated`` to ``day`` from the stored previous day.
 
-    Without a warehouse, the log is first ingested and the previous day's
-    snapshot built in one pass and stored, in a folder of this run.
+    Without a warehouse, the day's input is first staged and the previous
+    day's snapshot built in one pass and stored, in a folder of this run.
     """
     folder = warehouse or storage.run_folder(spark, "users_cumulated_daily_load")
     table = storage.join(folder, "users_cumulated")
-    events = storage.join(folder, "web_events_valid")
+    hits = storage.join(folder, "daily_hits")
     if warehouse is None:
-        events = ingest(spark, data_dir, folder)
-        prev = act.dates_snapshot(_active(stored_events(spark, events)), "user_id", "event_date", day - dt.timedelta(days=1))
+        hits = stage_daily_hits(spark, data_dir, folder)
+        stored = storage.read_table(spark, hits, DAILY_HITS)
+        prev = act.dates_snapshot(_active(stored), "user_id", "event_date", day - dt.timedelta(days=1))
         storage.write_table(prev, table, ["date_current"])
-    load_users_day(spark, events, table, day)
-    return storage.read_table(spark, table, USERS_CUMULATED).where(F.col("date_current") == F.lit(day))
+    load_users_day(spark, hits, table, day)
+    return storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day)
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -169,18 +185,24 @@ def users_cumulated_backfill(
     stored day.  Returns all snapshots."""
     folder = warehouse or storage.run_folder(spark, "users_cumulated_backfill")
     table = storage.join(folder, "users_cumulated")
-    events = ingest(spark, data_dir, folder)
+    hits = stage_daily_hits(spark, data_dir, folder)
     written = storage.written_partitions(spark, table, "date_current")
     if written:
         start = dt.date.fromisoformat(max(written)) + dt.timedelta(days=1)
     else:
-        start = stored_events(spark, events).agg(F.min("event_date")).first()[0]
+        start = first_day(spark, hits)
     if start is not None:
         for day in _days(start, stop):
-            load_users_day(spark, events, table, day)
+            load_users_day(spark, hits, table, day)
     return storage.read_table(spark, table, USERS_CUMULATED)
 
 
+def first_day(spark: SparkSession, hits_path: str) -> dt.date | None:
+    """The first day of the staged input, from its partition folders."""
+    days = storage.written_partitions(spark, hits_path, "event_date")
+    return dt.date.fromisoformat(min(days)) if days else None
+
+
 def _masks(spark: SparkSession, data_dir: str, as_of: dt.date, legacy: bool) -> DataFrame:
     return act.activity_bitmask(users_snapshot(spark, data_dir, as_of), "user_id", as_of, 31, legacy, "mask")
 
@@ -254,17 +276,17 @@ def append_metric_day(spark: SparkSession, data_dir: str, day: dt.date = METRIC_
     return mx.append_metric_day(prev, daily_counts(spark, data_dir, day), "user_id", day, SITE_HITS)
 
 
-def load_metric_day(spark: SparkSession, events_path: str, table: str, day: dt.date, metric: str = SITE_HITS) -> None:
+def load_metric_day(spark: SparkSession, hits_path: str, table: str, day: dt.date, metric: str = SITE_HITS) -> None:
     """Upsert one day into ``array_metrics``: only the (month, metric)
     partition of ``day`` is read and rewritten, and replaying a day leaves it
     unchanged.  An update batch with a repeated key fails the job."""
     month = day.replace(day=1)
-    if month.isoformat() in storage.written_partitions(spark, table, "month_start"):
-        stored = storage.read_table(spark, table, ARRAY_METRICS)
-        prev = stored.where((F.col("month_start") == F.lit(month)) & (F.col("metric_name") == F.lit(metric)))
-    else:
+    prev = storage.read_partition(spark, table, ARRAY_METRICS, "month_start", month)
+    if prev is None:
         prev = spark.createDataFrame([], ARRAY_METRICS)
-    daily = mx.daily_counts(stored_events(spark, events_path, day), "user_id", "event_date", day)
+    prev = prev.where(F.col("metric_name") == F.lit(metric))
+    hits = day_hits(spark, hits_path, day).where(F.col("user_id").isNotNull())
+    daily = hits.select("user_id", F.col("hits").alias("num_hits"))
     merged = mx.upsert_metric_day(prev, daily, "user_id", day, metric)
     storage.write_table(merged.select(*ARRAY_METRICS.fieldNames()), table, ["month_start", "metric_name"])
 
@@ -277,13 +299,13 @@ def array_metrics_daily_upsert(
     the day before is first built in one pass and stored."""
     folder = warehouse or storage.run_folder(spark, "array_metrics_daily_upsert")
     table = storage.join(folder, "array_metrics")
-    events = storage.join(folder, "web_events_valid")
+    hits = storage.join(folder, "daily_hits")
     if warehouse is None:
-        events = ingest(spark, data_dir, folder)
-        hits = mx.daily_hits(stored_events(spark, events), "user_id", "event_date")
-        prior = mx.month_arrays(hits, "user_id", "event_date", day - dt.timedelta(days=1), SITE_HITS)
+        hits = stage_daily_hits(spark, data_dir, folder)
+        stored = storage.read_table(spark, hits, DAILY_HITS).where(F.col("user_id").isNotNull())
+        prior = mx.month_arrays(stored, "user_id", "event_date", day - dt.timedelta(days=1), SITE_HITS)
         storage.write_table(prior, table, ["month_start", "metric_name"])
-    load_metric_day(spark, events, table, day)
+    load_metric_day(spark, hits, table, day)
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 
@@ -294,7 +316,7 @@ def last_loaded_day(spark: SparkSession, table: str) -> dt.date | None:
     if not months:
         return None
     month = dt.date.fromisoformat(max(months))
-    stored = storage.read_table(spark, table, ARRAY_METRICS).where(F.col("month_start") == F.lit(month))
+    stored = storage.read_partition(spark, table, ARRAY_METRICS, "month_start", month)
     n = stored.agg(F.max(F.size("metric_array"))).first()[0]
     return month + dt.timedelta(days=(n or 1) - 1)
 
@@ -306,12 +328,12 @@ def array_metrics_month_backfill(
     writing the table after each day; resumes after the last loaded day."""
     folder = warehouse or storage.run_folder(spark, "array_metrics_month_backfill")
     table = storage.join(folder, "array_metrics")
-    events = ingest(spark, data_dir, folder)
+    hits = stage_daily_hits(spark, data_dir, folder)
     last = last_loaded_day(spark, table)
-    start = last + dt.timedelta(days=1) if last else stored_events(spark, events).agg(F.min("event_date")).first()[0]
+    start = last + dt.timedelta(days=1) if last else first_day(spark, hits)
     if start is not None:
         for day in _days(start, stop):
-            load_metric_day(spark, events, table, day)
+            load_metric_day(spark, hits, table, day)
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 

@@ -85,3 +85,21 @@ def written_partitions(spark: SparkSession, path: str, column: str) -> list[str]
             if part.startswith(prefix):
                 values.add(unquote(part[len(prefix):]))
     return sorted(values)
+
+
+def partition_path(table: str, column: str, value) -> str:
+    return join(table, f"{column}={value}")
+
+
+def read_partition(spark: SparkSession, table: str, schema: StructType, column: str, value) -> DataFrame | None:
+    """One partition of a stored table, listing only that partition's folder,
+    or ``None`` when the table has no such partition."""
+    try:
+        df = (
+            spark.read.schema(schema)
+            .option("basePath", table)
+            .parquet(partition_path(table, column, value))
+        )
+    except AnalysisException:
+        return None
+    return df.select(*schema.fieldNames())
