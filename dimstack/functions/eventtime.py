@@ -17,15 +17,14 @@ EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]
 
 
 def event_timestamp(col: Column | str) -> Column:
-    """The written wall-clock time as TIMESTAMP_NTZ, or null if not valid."""
+    """The written wall-clock time as TIMESTAMP_NTZ, or null if not valid.
+
+    One anchored match checks the shape.  Spark's cast to TIMESTAMP_NTZ then
+    reads the date and time as written, accepting the ``T`` separator and
+    discarding a zone suffix, and gives null for impossible dates and times.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    wall = F.concat(
-        F.regexp_extract(c, EVENT_TIME_PATTERN, 1),
-        F.lit(" "),
-        F.regexp_extract(c, EVENT_TIME_PATTERN, 2),
-        F.regexp_extract(c, EVENT_TIME_PATTERN, 3),
-    )
-    return F.when(c.rlike(EVENT_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def event_date(col: Column | str) -> Column:
