@@ -26,11 +26,28 @@ EDGES_TABLE = tables.columns(
 )
 
 
+DETAIL_COLUMNS = ["game_id", "player_id", "player_name", "team_id", "team_abbreviation", "start_position", "pts"]
+
+
 def graph_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-score lines reduced to one per (game, player)."""
     return tb.dedupe(tables.game_details(spark, data_dir), ["game_id", "player_id"])
 
 
+def shared_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph detail, projected to the columns the graph uses and written
+    once as Parquet into a folder of this run, then read back.
+
+    Vertices, participation edges and both sides of the co-occurrence join
+    all read it, so the reduction of the raw lines (a scan and a shuffle)
+    runs once per job instead of once per use, and later stages recover from
+    the written table rather than the raw lines after an executor loss.
+    """
+    path = storage.join(storage.run_folder(spark, "graph_detail"), "graph_detail")
+    storage.write_table(graph_detail(spark, data_dir).select(*DETAIL_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
 def _game_vertices(games: DataFrame) -> DataFrame:
     winner = F.when(F.col("home_team_wins") == 1, F.col("home_team_id")).otherwise(F.col("visitor_team_id"))
     return gr.row_vertices(
@@ -74,12 +91,13 @@ def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _team_vertices(tables.teams(spark, data_dir))
 
 
-def vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertices(spark: SparkSession, data_dir: str, detail: DataFrame | None = None) -> DataFrame:
     """All vertices from deduplicated sources, not yet stored."""
+    detail = detail if detail is not None else graph_detail(spark, data_dir)
     games = tb.dedupe(tables.games(spark, data_dir), ["game_id"])
     return (
         _game_vertices(games)
-        .unionByName(_player_vertices(graph_detail(spark, data_dir)))
+        .unionByName(_player_vertices(detail))
         .unionByName(_team_vertices(tables.teams(spark, data_dir)))
     )
 
@@ -100,16 +118,20 @@ def participation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooccurrence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-pair edges of players who appeared in one game."""
-    return _cooccurrence(graph_detail(spark, data_dir))
+    return _cooccurrence(shared_detail(spark, data_dir))
 
 
-def edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All edges, not yet stored.  The detail is read and deduplicated once
-    and shared by both edge kinds."""
-    detail = graph_detail(spark, data_dir)
+def edges(spark: SparkSession, data_dir: str, detail: DataFrame | None = None) -> DataFrame:
+    """All edges, not yet stored, from one shared graph detail."""
+    detail = detail if detail is not None else shared_detail(spark, data_dir)
     return _participation(detail).unionByName(_cooccurrence(detail))
 
 
+def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    detail = shared_detail(spark, data_dir)
+    return vertices(spark, data_dir, detail), edges(spark, data_dir, detail)
+
+
 def graph_vertices_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check and store ``vertices`` partitioned by type, replacing it."""
     path = storage.join(warehouse or storage.run_folder(spark, "graph_vertices_build"), "vertices")
@@ -141,7 +163,7 @@ def edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_edge_property_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player name, the largest ``pts`` of an outgoing edge, as text."""
     out = gr.max_edge_property(
-        vertices(spark, data_dir), edges(spark, data_dir), "player", "player_name", "pts", None, "player_name", "max_pts"
+        *_graph(spark, data_dir), "player", "player_name", "pts", None, "player_name", "max_pts"
     )
     return out
 
@@ -149,7 +171,7 @@ def max_edge_property_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_edge_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player name, the largest ``pts`` of an outgoing edge, as a number."""
     return gr.max_edge_property(
-        vertices(spark, data_dir), edges(spark, data_dir), "player", "player_name", "pts", "int", "player_name", "max_pts"
+        *_graph(spark, data_dir), "player", "player_name", "pts", "int", "player_name", "max_pts"
     )
 
 
@@ -157,8 +179,7 @@ def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player-pair edge: subject name, career games per point, and the
     pair's points and games as text."""
     return gr.neighbour_report(
-        vertices(spark, data_dir),
-        edges(spark, data_dir),
+        *_graph(spark, data_dir),
         "player",
         "number_of_games",
         "total_points",
@@ -171,7 +192,7 @@ def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_endpoint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge ends whose vertex does not exist."""
-    return gr.endpoint_violations(vertices(spark, data_dir), edges(spark, data_dir))
+    return gr.endpoint_violations(*_graph(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
