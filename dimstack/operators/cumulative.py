@@ -14,7 +14,7 @@ Input rows must be one per entity and period; :func:`period_rows` makes them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +46,6 @@ class CumulativeSpec:
     since_active: str = "periods_since_active"
     current: str = "current_period"
     active: str = "is_active"
-    struct_fields: tuple[str, ...] = field(default=())
-
-    @property
-    def fields(self) -> tuple[str, ...]:
-        return self.struct_fields or (self.period, *self.stats)
-
-    def status_columns(self) -> list[str]:
-        return [self.tier, self.since_active, self.current, self.active]
-
-    def history_columns(self) -> list[str]:
-        return [*self.keys, *self.attributes, self.history, self.current]
-
-    def dimension_columns(self) -> list[str]:
-        return [*self.keys, *self.attributes, self.history, self.tier, self.since_active, self.current, self.active]
 
 
 def period_rows(df: DataFrame, spec: CumulativeSpec) -> DataFrame:

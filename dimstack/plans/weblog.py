@@ -128,7 +128,8 @@ def users_snapshot(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) ->
 def stage_daily_hits(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Store valid requests per (user, day), anonymous users included under a
     null ``user_id``, partitioned by day: the input of the daily loads, made
-    in one pass over the log so that each load reads one small partition."""
+    in one pass over the log so that each load reads one small partition.
+    Each (day, user) has exactly one row."""
     hits = valid_events(spark, data_dir).groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
     path = storage.join(folder, "daily_hits")
     storage.write_table(hits, path, ["event_date"])
@@ -147,7 +148,8 @@ def load_users_day(spark: SparkSession, hits_path: str, table: str, day: dt.date
     prev = storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day - dt.timedelta(days=1))
     if prev is None:
         prev = spark.createDataFrame([], USERS_CUMULATED)
-    today = _active(day_hits(spark, hits_path, day)).select("user_id")
+    hits = day_hits(spark, hits_path, day).where(F.col("user_id").isNotNull())
+    today = hits.select(F.col("user_id").cast("string").alias("user_id"))
     snap = act.cumulate_dates(prev, today, "user_id", day)
     snap = tb.require_unique_keys(snap, ["user_id", "date_current"], "users_cumulated")
     storage.write_table(snap, table, ["date_current"])
