@@ -320,7 +320,7 @@ def players_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = 2021,
 def _increment_inputs(spark: SparkSession, data_dir: str, season: int, folder: str) -> tuple[str, str]:
     players = storage.join(folder, "players")
     dim = storage.join(folder, "players_scd")
-    storage.write_table(snapshots(spark, data_dir, FIRST_SEASON, season), players, ["current_season"])
+    storage.write_table(latest_snapshot(spark, data_dir, season), players, ["current_season"])
     storage.write_table(scd_backfill(spark, data_dir, season - 1), dim, ["current_season"])
     return players, dim
 
