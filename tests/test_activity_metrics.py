@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from dimstack.operators import activity as act
 from dimstack.operators import metrics as mx
