@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstack.functions.ordering import key_value, nulls_last_key
+from dimstack.sources import storage
 
 
 def scan_snapshot(df: DataFrame, period_col: str, period=None) -> DataFrame:
@@ -92,16 +93,78 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], count_name: str = "count
 
 
 def number_duplicates(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, name: str = "row_num"
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] | None = None,
+    name: str = "row_num",
+    max_group_rows: int = 1_000_000,
+    folder: str | None = None,
+    chunk: int = 100_000,
 ) -> DataFrame:
     """Every row with its 1-based position inside its key, ordered by
-    ``order_by`` (default: all other columns) ascending, nulls last."""
+    ``order_by`` (default: all other columns) ascending, nulls last; exact
+    copies take consecutive numbers.
+
+    One aggregate first measures the largest key.  When no key holds more
+    than ``max_group_rows`` rows, a window per key numbers the rows.  Beyond
+    that bound the numbering is split across tasks by
+    :func:`_number_split_keys`.
+    """
     keys = list(keys)
     order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest > max_group_rows:
+        return _number_split_keys(df, keys, order, name, folder, chunk)
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return df.withColumn(name, F.row_number().over(w))
 
 
+def _number_split_keys(
+    df: DataFrame, keys: list[str], order: list[str], name: str, folder: str | None, chunk: int
+) -> DataFrame:
+    """Row numbering that splits hot keys across tasks.
+
+    Exact copies are first collapsed into one row with a count (combined on
+    the map side), the distinct rows are range-partitioned by (key, order),
+    which splits a hot key across tasks, and stored so each row keeps its
+    partition number.  A row's position is the rows before it in its
+    partition plus the rows of its key in earlier partitions; copies are then
+    expanded in chunks of at most ``chunk`` rows.  ``folder`` holds the
+    stored rows (a new folder under the checkpoint directory by default).
+    """
+    spark = df.sparkSession
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    sort = [F.col(c).asc_nulls_last() for c in order + rest]
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ranged = distinct.repartitionByRange(*[F.col(k).asc_nulls_last() for k in keys], *sort)
+    path = storage.join(folder or storage.run_folder(spark, "number_duplicates"), "ranged")
+    storage.write_table(ranged.withColumn("_part", F.spark_partition_id()), path)
+    stored = spark.read.parquet(path)
+    within = Window.partitionBy(*keys, "_part").orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    local = stored.withColumn("_before", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+    totals = stored.groupBy(*keys, "_part").agg(F.sum("_copies").alias("_in_part"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_part").alias("_p"),
+        F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    match = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    starts = local.join(offsets, match).select(*df.columns, "_copies", (F.col("_offset") + F.col("_before")).alias("_start"))
+    chunks = starts.select(
+        *df.columns,
+        "_copies",
+        "_start",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("long"))).alias("_chunk"),
+    )
+    first = F.col("_start") + F.col("_chunk") * chunk + 1
+    last = F.least(F.col("_start") + F.col("_copies"), F.col("_start") + (F.col("_chunk") + 1) * chunk)
+    numbered = chunks.select(*df.columns, F.explode(F.sequence(first, last)).alias(name))
+    return numbered.withColumn(name, F.col(name).cast("int"))
+
+
 def primary_key_violations(df: DataFrame, keys: Sequence[str], count_name: str = "rows") -> DataFrame:
     """Key values that a primary key would reject: repeated, or with a null part.
 
