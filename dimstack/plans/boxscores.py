@@ -176,7 +176,7 @@ def upsert(
     return tb.upsert(target, updates, ["game_id"], ["pts_home", "game_status_text"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the raw tables that state what the jobs return.
 

@@ -195,7 +195,7 @@ def edge_endpoint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.endpoint_violations(*_graph(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the raw tables that state what the jobs return.
 

@@ -368,7 +368,7 @@ def scd_interval_violations(spark: SparkSession, data_dir: str, season: int = LA
     return scd.interval_violations(dim, ["player_name"], "start_season", "end_season")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what the jobs above return.  Tests compare the jobs with

@@ -339,7 +339,7 @@ def array_metrics_month_backfill(
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the raw tables that state what the jobs return.
 

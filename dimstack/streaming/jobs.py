@@ -220,7 +220,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # After the whole log has streamed through, each job's table equals the
 # batch result, so the batch statements state what the streams return.
