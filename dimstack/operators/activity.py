@@ -21,7 +21,8 @@ def active_users(events: DataFrame, user: str, day: str) -> DataFrame:
 
 def dates_snapshot(active: DataFrame, user: str, day: str, as_of: dt.date, current: str = "date_current") -> DataFrame:
     """The cumulative snapshot for ``as_of`` in closed form: every user active
-    on or before it, with the distinct active days ascending."""
+    on or before it, with the distinct active days ascending.  ``active`` may
+    repeat (user, day) pairs; ``collect_set`` drops them on the map side."""
     return (
         active.where(F.col(day) <= F.lit(as_of))
         .groupBy(user)

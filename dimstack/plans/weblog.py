@@ -120,9 +120,17 @@ def daily_active_users(spark: SparkSession, data_dir: str, day: dt.date = AS_OF)
     return _active(events).select("user_id", F.col("event_date").alias("active_date"))
 
 
+def _signed_in(events: DataFrame) -> DataFrame:
+    """(user as text, day) of signed-in rows, repeats kept: the snapshot's
+    ``collect_set`` removes them while combining on the map side."""
+    return events.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").cast("string").alias("user_id"), "event_date"
+    )
+
+
 def users_snapshot(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> DataFrame:
     """The ``users_cumulated`` snapshot for ``day`` in closed form."""
-    return act.dates_snapshot(_active(valid_events(spark, data_dir)), "user_id", "event_date", day)
+    return act.dates_snapshot(_signed_in(valid_events(spark, data_dir)), "user_id", "event_date", day)
 
 
 def stage_daily_hits(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -169,7 +177,7 @@ def users_cumulated_daily_load(
     if warehouse is None:
         hits = stage_daily_hits(spark, data_dir, folder)
         stored = storage.read_table(spark, hits, DAILY_HITS)
-        prev = act.dates_snapshot(_active(stored), "user_id", "event_date", day - dt.timedelta(days=1))
+        prev = act.dates_snapshot(_signed_in(stored), "user_id", "event_date", day - dt.timedelta(days=1))
         storage.write_table(prev, table, ["date_current"])
     load_users_day(spark, hits, table, day)
     return storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day)
