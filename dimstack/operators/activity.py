@@ -19,6 +19,12 @@ def active_users(events: DataFrame, user: str, day: str) -> DataFrame:
     )
 
 
+def daily_active(events: DataFrame, user: str, day_col: str, day: dt.date, name: str = "active_date") -> DataFrame:
+    """Distinct non-null users (as text) with a row on ``day``."""
+    rows = events.where(F.col(day_col) == F.lit(day))
+    return active_users(rows, user, day_col).select(user, F.col(day_col).alias(name))
+
+
 def dates_snapshot(active: DataFrame, user: str, day: str, as_of: dt.date, current: str = "date_current") -> DataFrame:
     """The cumulative snapshot for ``as_of`` in closed form: every user active
     on or before it, with the distinct active days ascending.  ``active`` may

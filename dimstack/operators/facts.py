@@ -61,3 +61,10 @@ def flag_rate(
     out = fact.groupBy(*by).agg(*aggs)
     out = out.withColumn(n["ratio"], F.col(n["flagged"]).cast("double") / F.col(n["rows"]))
     return out.orderBy(F.col(n["ratio"]).desc_nulls_first())
+
+
+def flag_rate_by_segment(
+    fact: DataFrame, by: Sequence[str], segment: str, flag: str, measure: str, names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """:func:`flag_rate` split by ``segment``, with the sum of ``measure``."""
+    return flag_rate(fact, [*by, segment], flag, measure, names)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.functions.json import json_member, json_object
+from dimstack.operators.tables import dedupe
 
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_KEYS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
@@ -29,6 +30,12 @@ def row_vertices(df: DataFrame, id_col: str, vertex_type: str, props: Mapping[st
     )
 
 
+def deduped_vertices(df: DataFrame, id_col: str, vertex_type: str, props: Mapping[str, Column]) -> DataFrame:
+    """One vertex per id from an input that may repeat ids: the first row by
+    the other columns ascending, nulls last."""
+    return row_vertices(dedupe(df, [id_col]), id_col, vertex_type, props)
+
+
 def aggregate_vertices(df: DataFrame, id_col: str, vertex_type: str, aggs: Mapping[str, Column]) -> DataFrame:
     """One vertex per id, whose JSON members are aggregates over its rows.
 
@@ -60,6 +67,13 @@ def row_edges(
     )
 
 
+def participation_edges(
+    df: DataFrame, subject: str, subject_type: str, obj: str, object_type: str, edge_type: str, props: Mapping[str, Column]
+) -> DataFrame:
+    """One edge per (subject, object) from rows already reduced to one per pair."""
+    return row_edges(df, subject, subject_type, obj, object_type, edge_type, props)
+
+
 def cooccurrence_edges(
     df: DataFrame,
     group: str,
@@ -111,6 +125,23 @@ def count_by(df: DataFrame, col: str, name: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
 
 
+def vertex_counts(vertices: DataFrame) -> DataFrame:
+    """Vertices per type."""
+    return count_by(vertices, "type", "vertices")
+
+
+def edge_counts(edges: DataFrame) -> DataFrame:
+    """Edges per edge type."""
+    return count_by(edges, "edge_type", "edges")
+
+
+def max_edge_property_text(
+    vertices: DataFrame, edges: DataFrame, vertex_type: str, label_member: str, prop: str, label: str = "label", name: str = "max_value"
+) -> DataFrame:
+    """:func:`max_edge_property` compared as text, so ``'9'`` beats ``'30'``."""
+    return max_edge_property(vertices, edges, vertex_type, label_member, prop, None, label, name)
+
+
 def max_edge_property(
     vertices: DataFrame,
     edges: DataFrame,

@@ -144,8 +144,8 @@ def not_with_team_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_with_team_rate_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`not_with_team_rate`, split by home or away, with total points."""
     names = dict(rows="num_games", flagged="bailed_num", ratio="bailed_pct", total="total_points")
-    out = fx.flag_rate(
-        build_fact(spark, data_dir), ["dim_player_name", "dim_is_playing_at_home"], "dim_not_with_team", "m_pts", names
+    out = fx.flag_rate_by_segment(
+        build_fact(spark, data_dir), ["dim_player_name"], "dim_is_playing_at_home", "dim_not_with_team", "m_pts", names
     )
     return out.select(
         "dim_player_name", "dim_is_playing_at_home", "num_games", F.col("total_points").cast("long").alias("total_points"),

@@ -70,10 +70,9 @@ def _player_vertices(lines: DataFrame) -> DataFrame:
 
 
 def _team_vertices(teams: DataFrame) -> DataFrame:
-    t = tb.dedupe(teams, ["team_id"])
     props = {c: F.col(c) for c in ("abbreviation", "nickname", "city", "arena")}
     props["year_found"] = F.col("yearfounded")
-    return gr.row_vertices(t, "team_id", "team", props)
+    return gr.deduped_vertices(teams, "team_id", "team", props)
 
 
 def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def vertices(spark: SparkSession, data_dir: str, detail: DataFrame | None = None
 
 def _participation(detail: DataFrame) -> DataFrame:
     props = {c: F.col(c) for c in ("start_position", "pts", "team_id", "team_abbreviation")}
-    return gr.row_edges(detail, "player_id", "player", "game_id", "game", "plays_in", props)
+    return gr.participation_edges(detail, "player_id", "player", "game_id", "game", "plays_in", props)
 
 
 def _cooccurrence(detail: DataFrame) -> DataFrame:
@@ -152,20 +151,17 @@ def graph_edges_build(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def vertex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices per type."""
-    return gr.count_by(vertices(spark, data_dir), "type", "vertices")
+    return gr.vertex_counts(vertices(spark, data_dir))
 
 
 def edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges per edge type."""
-    return gr.count_by(edges(spark, data_dir), "edge_type", "edges")
+    return gr.edge_counts(edges(spark, data_dir))
 
 
 def max_edge_property_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player name, the largest ``pts`` of an outgoing edge, as text."""
-    out = gr.max_edge_property(
-        *_graph(spark, data_dir), "player", "player_name", "pts", None, "player_name", "max_pts"
-    )
-    return out
+    return gr.max_edge_property_text(*_graph(spark, data_dir), "player", "player_name", "pts", "player_name", "max_pts")
 
 
 def max_edge_property(spark: SparkSession, data_dir: str) -> DataFrame:

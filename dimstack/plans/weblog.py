@@ -116,8 +116,7 @@ def _active(events: DataFrame) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, data_dir: str, day: dt.date = AS_OF) -> DataFrame:
     """Distinct signed-in users with a valid row on ``day``."""
-    events = valid_events(spark, data_dir).where(F.col("event_date") == F.lit(day))
-    return _active(events).select("user_id", F.col("event_date").alias("active_date"))
+    return act.daily_active(valid_events(spark, data_dir), "user_id", "event_date", day)
 
 
 def _signed_in(events: DataFrame) -> DataFrame:
