@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstack.llm import licenses, packing, sharding, tokencount, topk
+from dimstack.llm import jaccard, licenses, packing, quality, sharding, tokencount, topk, toxicity
 from dimstack.llm.common import table
 
 
@@ -40,3 +40,20 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     return tokencount.count_tokens(table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.judge_quality(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four documents in five."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
+    return jaccard.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
