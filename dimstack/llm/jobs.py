@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstack.llm import jaccard, licenses, packing, quality, sharding, tokencount, topk, toxicity
+from dimstack.llm import jaccard, licenses, packing, quality, sharding, suffixes, tokencount, topk, toxicity
 from dimstack.llm.common import table
 
 
@@ -57,3 +57,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
     return jaccard.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    return suffixes.remove_repeats(table(spark, folder, "documents"), length=100)
