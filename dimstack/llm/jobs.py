@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstack.llm import jaccard, licenses, packing, quality, sharding, suffixes, tokencount, topk, toxicity
+from dimstack.llm import decontaminate, jaccard, licenses, packing, quality, sharding, suffixes, tokencount, topk, toxicity
 from dimstack.llm.common import table
 
 
@@ -62,3 +62,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier."""
     return suffixes.remove_repeats(table(spark, folder, "documents"), length=100)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage's id."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
