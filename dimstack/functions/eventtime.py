@@ -13,18 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def event_timestamp(col: Column | str) -> Column:
     """The written wall-clock time as TIMESTAMP_NTZ, or null if not valid.
 
-    One anchored match checks the shape.  Spark's cast to TIMESTAMP_NTZ then
-    reads the date and time as written, accepting the ``T`` separator and
-    discarding a zone suffix, and gives null for impossible dates and times.
+    One anchored match checks the shape and takes the date and time without
+    the zone, so that no zone is ever judged.  The cast then gives null for
+    impossible dates and times, and for the empty text that a failed match leaves.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.regexp_extract(c, EVENT_TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def event_date(col: Column | str) -> Column:

@@ -31,20 +31,6 @@ def first_period(df: DataFrame, col: str, alias: str | None = None) -> DataFrame
     return df.agg(F.min(col).alias(alias or col))
 
 
-def period_spine(spark: SparkSession, start, stop, name: str = "period") -> DataFrame:
-    """One row per integer period, or per day for dates, both ends included.
-
-    A start after the stop gives no rows.
-    """
-    if isinstance(start, dt.date):
-        if start > stop:
-            return spark.createDataFrame([], T.StructType([T.StructField(name, T.DateType())]))
-        return spark.range(1).select(
-            F.explode(F.sequence(F.lit(start), F.lit(stop), F.expr("INTERVAL 1 DAY"))).alias(name)
-        )
-    return spark.range(start, stop + 1).select(F.col("id").cast("int").alias(name))
-
-
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast ``df`` to a declared schema, binding columns by name.
 
@@ -97,7 +83,6 @@ def number_duplicates(
     keys: Sequence[str],
     order_by: Sequence[str] | None = None,
     name: str = "row_num",
-    max_group_rows: int = 1_000_000,
     folder: str | None = None,
     chunk: int = 100_000,
 ) -> DataFrame:
@@ -105,25 +90,6 @@ def number_duplicates(
     ``order_by`` (default: all other columns) ascending, nulls last; exact
     copies take consecutive numbers.
 
-    One aggregate first measures the largest key.  When no key holds more
-    than ``max_group_rows`` rows, a window per key numbers the rows.  Beyond
-    that bound the numbering is split across tasks by
-    :func:`_number_split_keys`.
-    """
-    keys = list(keys)
-    order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest > max_group_rows:
-        return _number_split_keys(df, keys, order, name, folder, chunk)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn(name, F.row_number().over(w))
-
-
-def _number_split_keys(
-    df: DataFrame, keys: list[str], order: list[str], name: str, folder: str | None, chunk: int
-) -> DataFrame:
-    """Row numbering that splits hot keys across tasks.
-
     Exact copies are first collapsed into one row with a count (combined on
     the map side), the distinct rows are range-partitioned by (key, order),
     which splits a hot key across tasks, and stored so each row keeps its
@@ -132,6 +98,8 @@ def _number_split_keys(
     expanded in chunks of at most ``chunk`` rows.  ``folder`` holds the
     stored rows (a new folder under the checkpoint directory by default).
     """
+    keys = list(keys)
+    order = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
     spark = df.sparkSession
     rest = [c for c in df.columns if c not in keys and c not in order]
     sort = [F.col(c).asc_nulls_last() for c in order + rest]

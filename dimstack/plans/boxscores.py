@@ -49,7 +49,7 @@ def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line numbered within its key by the other columns; highest first."""
     numbered = tb.number_duplicates(tables.game_details(spark, data_dir), GRAIN)
-    return numbered.orderBy(F.col("row_num").desc())
+    return numbered.orderBy(F.col("row_num").desc(), *GRAIN)  # the grain lets equal numbers spread over tasks
 
 
 def dedupe_game_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +118,26 @@ def fact_game_details_load(spark: SparkSession, data_dir: str, warehouse: str |
     path = storage.join(folder, "fact_game_details")
     storage.write_table(build_fact(spark, data_dir), path, ["dim_season"])
     stored = storage.read_table(spark, path, FACT_TABLE)
-    report = tb.primary_key_violations(stored, ["dim_season", *FACT_KEY], "rows")
-    storage.write_table(report, storage.join(folder, "fact_game_details_key_collisions"), ["dim_season"])
+    storage.replace_table(fact_key_collisions_of(stored), storage.join(folder, "fact_game_details_key_collisions"))
     return stored
 
 
+def stored_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The fact stored in ``warehouse``, or one stored now in a folder of this run."""
+    if warehouse is None:
+        return fact_game_details_load(spark, data_dir)
+    return storage.read_table(spark, storage.join(warehouse, "fact_game_details"), FACT_TABLE)
+
+
+def fact_season_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Games, points and minutes of each player and season, from the stored fact."""
+    return stored_fact(spark, data_dir, warehouse).groupBy("dim_player_id", "dim_season").agg(
+        F.count(F.lit(1)).alias("num_games"),
+        F.sum("m_pts").alias("total_points"),
+        F.sum(F.col("m_minutes").cast("double")).alias("total_minutes"),
+    )
+
+
 def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the fact whose declared primary key repeats."""
     return fact_key_collisions_of(build_fact(spark, data_dir))

@@ -136,7 +136,7 @@ def graph_vertices_build(spark: SparkSession, data_dir: str, warehouse: str | No
     path = storage.join(warehouse or storage.run_folder(spark, "graph_vertices_build"), "vertices")
     v = tb.require_unique_keys(vertices(spark, data_dir), ["identifier", "type"], "vertices")
     v = tb.require_labels(v, "type", VERTEX_TYPES, "vertices")
-    storage.write_table(v, path, ["type"])
+    storage.replace_table(v, path, ["type"])
     return storage.read_table(spark, path, VERTICES_TABLE)
 
 
@@ -145,10 +145,31 @@ def graph_edges_build(spark: SparkSession, data_dir: str, warehouse: str | None
     path = storage.join(warehouse or storage.run_folder(spark, "graph_edges_build"), "edges")
     e = tb.require_unique_keys(edges(spark, data_dir), gr.EDGE_KEYS, "edges")
     e = tb.require_labels(e, "edge_type", EDGE_TYPES, "edges")
-    storage.write_table(e, path, ["edge_type"])
+    storage.replace_table(e, path, ["edge_type"])
     return storage.read_table(spark, path, EDGES_TABLE)
 
 
+def plays_on_edges(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One ``plays_on`` edge from each player to each team they had a line
+    for, with the seasons; stored beside the other edge types, which stay."""
+    path = storage.join(warehouse or storage.run_folder(spark, "plays_on_edges"), "edges")
+    games = tables.games(spark, data_dir).groupBy("game_id").agg(F.min(F.struct("game_date_est", "season")).alias("first"))
+    lines = tables.game_details(spark, data_dir).select("game_id", "player_id", "team_id").distinct()
+    seasons = lines.join(games, "game_id").groupBy("player_id", "team_id").agg(
+        F.array_sort(F.collect_set("first.season")).alias("seasons")
+    )
+    found = seasons.select(
+        F.col("player_id").cast("string").alias("subject_identifier"),
+        F.lit("player").alias("subject_type"),
+        F.col("team_id").cast("string").alias("object_identifier"),
+        F.lit("team").alias("object_type"),
+        F.lit("plays_on").alias("edge_type"),
+        F.to_json(F.struct("seasons")).alias("properties"),
+    )
+    storage.replace_partition(tb.require_unique_keys(found, gr.EDGE_KEYS, "edges"), path, "edge_type", "plays_on")
+    return storage.read_partition(spark, path, EDGES_TABLE, "edge_type", "plays_on")
+
+
 def vertex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices per type."""
     return gr.vertex_counts(vertices(spark, data_dir))

@@ -125,9 +125,9 @@ def write_table(
     partition with its rows of at least ``min_games`` games, and read it back."""
     path = storage.join(warehouse or storage.run_folder(spark, "write_table"), "player_seasons")
     raw = tables.player_seasons(spark, data_dir)
-    storage.write_table(raw, path, ["season"])
+    storage.replace_table(raw, path, ["season"])
     kept = raw.where((F.col("season") == F.lit(season)) & (F.col("gp") >= F.lit(min_games)))
-    storage.write_table(kept, path, ["season"])
+    storage.replace_partition(kept, path, "season", season)
     return storage.read_table(spark, path, tables.PLAYER_SEASONS)
 
 
@@ -167,7 +167,7 @@ def players_backfill(
     """Build and store every ``players`` snapshot in one pass, partitioned by
     ``current_season``, and return the stored table."""
     path = storage.join(warehouse or storage.run_folder(spark, "players_backfill"), "players")
-    storage.write_table(snapshots(spark, data_dir, start, stop), path, ["current_season"])
+    storage.replace_table(snapshots(spark, data_dir, start, stop), path, ["current_season"])
     return storage.read_table(spark, path, PLAYERS_TABLE)
 
 
@@ -187,7 +187,7 @@ def load_season(spark: SparkSession, rows: DataFrame, table: str, season: int) -
         prev = spark.createDataFrame([], PLAYERS_TABLE)
     snap = cm.cumulate_dimension(prev, rows, PLAYERS, season)
     snap = tb.require_unique_keys(snap, ["player_name", "current_season"], "players")
-    storage.write_table(snap.select(*PLAYERS_TABLE.fieldNames()), table, ["current_season"])
+    storage.replace_partition(snap.select(*PLAYERS_TABLE.fieldNames()), table, "current_season", season)
 
 
 def _stage_season_rows(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -205,11 +205,11 @@ def players_season_load(spark: SparkSession, data_dir: str, season: int = 2001,
     """
     folder = warehouse or storage.run_folder(spark, "players_season_load")
     table = storage.join(folder, "players")
-    rows = _stage_season_rows(spark, data_dir, storage.run_folder(spark, "season_rows"))
+    rows = season_rows(spark, data_dir)
     if str(season - 1) not in storage.written_partitions(spark, table, "current_season"):
         prev = cm.snapshot_as_of(rows, PLAYERS, season - 1)
-        storage.write_table(prev.select(*PLAYERS_TABLE.fieldNames()), table, ["current_season"])
-    load_season(spark, rows, table, season)
+        storage.replace_partition(prev.select(*PLAYERS_TABLE.fieldNames()), table, "current_season", season - 1)
+    load_season(spark, rows.where(F.col("season") == season), table, season)
     return storage.read_partition(spark, table, PLAYERS_TABLE, "current_season", season)
 
 
@@ -313,7 +313,7 @@ def players_scd_backfill(spark: SparkSession, data_dir: str, as_of: int = 2021,
     ``current_season = as_of``), checking its key, and return it."""
     path = storage.join(warehouse or storage.run_folder(spark, "players_scd_backfill"), "players_scd")
     dim = tb.require_unique_keys(scd_backfill(spark, data_dir, as_of), ["player_name", "start_season"], "players_scd")
-    storage.write_table(dim, path, ["current_season"])
+    storage.replace_table(dim, path, ["current_season"])
     return storage.read_table(spark, path, PLAYERS_SCD_TABLE).where(F.col("current_season") == F.lit(as_of))
 
 
@@ -341,9 +341,12 @@ def players_scd_increment(spark: SparkSession, data_dir: str, season: int = LAST
     players, dim = storage.join(folder, "players"), storage.join(folder, "players_scd")
     if warehouse is None:
         players, dim = _increment_inputs(spark, data_dir, season, folder)
+    for table, needed in ((dim, season - 1), (players, season)):
+        if str(needed) not in storage.written_partitions(spark, table, "current_season"):
+            raise ValueError(f"{table} has no partition for {needed}; store it before loading season {season}")
     nxt = scd_increment_from_tables(spark, players, dim, season)
     nxt = tb.require_unique_keys(nxt, ["player_name", "start_season"], "players_scd")
-    storage.write_table(nxt, dim, ["current_season"])
+    storage.replace_partition(nxt, dim, "current_season", season)
     return storage.read_table(spark, dim, PLAYERS_SCD_TABLE).where(F.col("current_season") == F.lit(season))
 
 

@@ -16,6 +16,7 @@ it arrives.  From the valid rows we build:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +72,13 @@ def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Store valid rows by event date (replacing the days loaded) and invalid
-    rows, with their original columns, in ``quarantine``.  Returns the path of
+    rows, with their original columns, in ``quarantine`` under an id of this load.  Returns the path of
     the valid table."""
     parsed = parse_events(tables.web_events(spark, data_dir))
     valid = storage.join(folder, "web_events_valid")
     storage.write_table(parsed.where(F.col("event_ts").isNotNull()), valid, ["event_date"])
     bad = parsed.where(F.col("event_ts").isNull()).select(*tables.WEB_EVENTS.fieldNames())
-    storage.write_table(bad.withColumn("load_id", F.lit(folder.rsplit("/", 1)[-1])), storage.join(folder, "quarantine"), ["load_id"])
+    storage.write_table(bad.withColumn("load_id", F.lit(uuid.uuid4().hex)), storage.join(folder, "quarantine"), ["load_id"])
     return valid
 
 
@@ -149,17 +150,28 @@ def day_hits(spark: SparkSession, hits_path: str, day: dt.date) -> DataFrame:
     return part if part is not None else spark.createDataFrame([], DAILY_HITS)
 
 
-def load_users_day(spark: SparkSession, hits_path: str, table: str, day: dt.date) -> None:
-    """One daily load: partition ``day - 1`` of ``users_cumulated`` (empty if
-    absent) and the users active on ``day`` give partition ``day``."""
+def load_users_day(spark: SparkSession, hits: DataFrame, table: str, day: dt.date, first: dt.date | None) -> None:
+    """One daily load: partition ``day - 1`` of ``users_cumulated`` and the
+    users active on ``day`` give partition ``day``.
+
+    Only the log's ``first`` day has no previous one.  For any later day a
+    missing partition means that loads were skipped, and the load fails.
+    """
     prev = storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day - dt.timedelta(days=1))
     if prev is None:
+        if first is not None and first < day:
+            raise ValueError(f"users_cumulated has no snapshot of the day before {day}; load the days in order")
         prev = spark.createDataFrame([], USERS_CUMULATED)
-    hits = day_hits(spark, hits_path, day).where(F.col("user_id").isNotNull())
-    today = hits.select(F.col("user_id").cast("string").alias("user_id"))
+    today = hits.where(F.col("user_id").isNotNull()).select(F.col("user_id").cast("string").alias("user_id")).distinct()
     snap = act.cumulate_dates(prev, today, "user_id", day)
     snap = tb.require_unique_keys(snap, ["user_id", "date_current"], "users_cumulated")
-    storage.write_table(snap, table, ["date_current"])
+    storage.replace_partition(snap, table, "date_current", day)
+
+
+def events_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """Valid requests per user on one day, read from the log itself."""
+    events = valid_events(spark, data_dir).where(F.col("event_date") == F.lit(day))
+    return events.groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def users_cumulated_daily_load(
@@ -167,18 +179,18 @@ def users_cumulated_daily_load(
 ) -> DataFrame:
     """Advance ``users_cumulated`` to ``day`` from the stored previous day.
 
-    Without a warehouse, the day's input is first staged and the previous
-    day's snapshot built in one pass and stored, in a folder of this run.
+    Reads that snapshot and the day's events.  Without a warehouse, the
+    previous snapshot is first built in one pass and stored in a folder of this run.
     """
     folder = warehouse or storage.run_folder(spark, "users_cumulated_daily_load")
     table = storage.join(folder, "users_cumulated")
-    hits = storage.join(folder, "daily_hits")
+    before = day - dt.timedelta(days=1)
     if warehouse is None:
-        hits = stage_daily_hits(spark, data_dir, folder)
-        stored = storage.read_table(spark, hits, DAILY_HITS)
-        prev = act.dates_snapshot(_signed_in(stored), "user_id", "event_date", day - dt.timedelta(days=1))
-        storage.write_table(prev, table, ["date_current"])
-    load_users_day(spark, hits, table, day)
+        storage.replace_partition(users_snapshot(spark, data_dir, before), table, "date_current", before)
+    first = None
+    if str(before) not in storage.written_partitions(spark, table, "date_current"):
+        first = valid_events(spark, data_dir).agg(F.min("event_date")).first()[0]
+    load_users_day(spark, events_of_day(spark, data_dir, day), table, day, first)
     return storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day)
 
 
@@ -201,11 +213,40 @@ def users_cumulated_backfill(
     else:
         start = first_day(spark, hits)
     if start is not None:
+        first = first_day(spark, hits)
         for day in _days(start, stop):
-            load_users_day(spark, hits, table, day)
+            load_users_day(spark, day_hits(spark, hits, day), table, day, first)
     return storage.read_table(spark, table, USERS_CUMULATED)
 
 
+def user_growth_accounting(spark: SparkSession, data_dir: str, stop: dt.date = LOG_END, warehouse: str | None = None) -> DataFrame:
+    """Per day: new, retained, churned and resurrected users against the day before.
+
+    Each day needs only its own stored snapshot, whose date lists tell who was
+    active on the day and on the one before.  Without a warehouse all
+    snapshots are first built in one pass.
+    """
+    folder = warehouse or storage.run_folder(spark, "user_growth_accounting")
+    table = storage.join(folder, "users_cumulated")
+    if warehouse is None:
+        last = users_snapshot(spark, data_dir, stop)
+        days = last.withColumn("date_current", F.explode(F.sequence(F.element_at("dates_active", 1), F.lit(stop))))
+        known = F.filter("dates_active", lambda d: d <= F.col("date_current"))
+        storage.replace_table(days.select("user_id", known.alias("dates_active"), "date_current"), table, ["date_current"])
+    today = F.array_contains("dates_active", F.col("date_current"))
+    before = F.array_contains("dates_active", F.date_sub("date_current", 1))
+    first = F.element_at("dates_active", 1) == F.col("date_current")
+    counts = storage.read_table(spark, table, USERS_CUMULATED).groupBy(F.col("date_current").alias("day")).agg(
+        F.count_if(first).alias("new_users"),
+        F.count_if(today & before).alias("retained_users"),
+        F.count_if(before & ~today).alias("churned_users"),
+        F.count_if(today & ~before & ~first).alias("resurrected_users"),
+    )
+    start = valid_events(spark, data_dir).where(F.col("event_date") <= F.lit(stop)).agg(F.min("event_date").alias("start"))
+    days = start.where("start is not null").select(F.explode(F.sequence("start", F.lit(stop))).alias("day"))
+    return days.join(counts, "day", "left").na.fill(0)
+
+
 def first_day(spark: SparkSession, hits_path: str) -> dt.date | None:
     """The first day of the staged input, from its partition folders."""
     days = storage.written_partitions(spark, hits_path, "event_date")
@@ -285,7 +326,7 @@ def append_metric_day(spark: SparkSession, data_dir: str, day: dt.date = METRIC_
     return mx.append_metric_day(prev, daily_counts(spark, data_dir, day), "user_id", day, SITE_HITS)
 
 
-def load_metric_day(spark: SparkSession, hits_path: str, table: str, day: dt.date, metric: str = SITE_HITS) -> None:
+def load_metric_day(spark: SparkSession, hits: DataFrame, table: str, day: dt.date, metric: str = SITE_HITS) -> None:
     """Upsert one day into ``array_metrics``: only the (month, metric)
     partition of ``day`` is read and rewritten, and replaying a day leaves it
     unchanged.  An update batch with a repeated key fails the job."""
@@ -294,8 +335,7 @@ def load_metric_day(spark: SparkSession, hits_path: str, table: str, day: dt.dat
     if prev is None:
         prev = spark.createDataFrame([], ARRAY_METRICS)
     prev = prev.where(F.col("metric_name") == F.lit(metric))
-    hits = day_hits(spark, hits_path, day).where(F.col("user_id").isNotNull())
-    daily = hits.select("user_id", F.col("hits").alias("num_hits"))
+    daily = hits.where(F.col("user_id").isNotNull()).select("user_id", F.col("hits").alias("num_hits"))
     merged = mx.upsert_metric_day(prev, daily, "user_id", day, metric)
     storage.write_table(merged.select(*ARRAY_METRICS.fieldNames()), table, ["month_start", "metric_name"])
 
@@ -303,31 +343,26 @@ def load_metric_day(spark: SparkSession, hits_path: str, table: str, day: dt.dat
 def array_metrics_daily_upsert(
     spark: SparkSession, data_dir: str, day: dt.date = METRIC_DAY, warehouse: str | None = None
 ) -> DataFrame:
-    """Load ``day`` into the stored ``array_metrics`` table by upsert and
-    return the whole table.  Without a warehouse the table as loaded through
+    """Load ``day`` of the log into the stored ``array_metrics`` table by
+    upsert and return the whole table.  Without a warehouse the table as loaded through
     the day before is first built in one pass and stored."""
     folder = warehouse or storage.run_folder(spark, "array_metrics_daily_upsert")
     table = storage.join(folder, "array_metrics")
-    hits = storage.join(folder, "daily_hits")
     if warehouse is None:
-        hits = stage_daily_hits(spark, data_dir, folder)
-        stored = storage.read_table(spark, hits, DAILY_HITS).where(F.col("user_id").isNotNull())
-        prior = mx.month_arrays(stored, "user_id", "event_date", day - dt.timedelta(days=1), SITE_HITS)
-        storage.write_table(prior, table, ["month_start", "metric_name"])
-    load_metric_day(spark, hits, table, day)
+        prior = metric_table(spark, data_dir, day - dt.timedelta(days=1))
+        storage.replace_table(prior, table, ["month_start", "metric_name"])
+    load_metric_day(spark, events_of_day(spark, data_dir, day), table, day)
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 
-def last_loaded_day(spark: SparkSession, table: str) -> dt.date | None:
-    """The last day loaded into ``array_metrics``: the latest month's start
-    plus its longest array, minus one."""
-    months = storage.written_partitions(spark, table, "month_start")
-    if not months:
+def last_loaded_day(spark: SparkSession, table: str, metric: str = SITE_HITS) -> dt.date | None:
+    """The last day of ``metric`` in ``array_metrics``: its latest month's
+    start plus the longest array there, minus one."""
+    if not storage.written_partitions(spark, table, "month_start"):
         return None
-    month = dt.date.fromisoformat(max(months))
-    stored = storage.read_partition(spark, table, ARRAY_METRICS, "month_start", month)
-    n = stored.agg(F.max(F.size("metric_array"))).first()[0]
-    return month + dt.timedelta(days=(n or 1) - 1)
+    stored = storage.read_table(spark, table, ARRAY_METRICS).where(F.col("metric_name") == F.lit(metric))
+    last = stored.agg(F.max(F.struct("month_start", F.size("metric_array").alias("days"))).alias("last")).first()["last"]
+    return last["month_start"] + dt.timedelta(days=max(last["days"], 1) - 1) if last else None
 
 
 def array_metrics_month_backfill(
@@ -342,7 +377,7 @@ def array_metrics_month_backfill(
     start = last + dt.timedelta(days=1) if last else first_day(spark, hits)
     if start is not None:
         for day in _days(start, stop):
-            load_metric_day(spark, hits, table, day)
+            load_metric_day(spark, day_hits(spark, hits, day), table, day)
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 

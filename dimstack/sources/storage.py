@@ -1,7 +1,9 @@
 """Where jobs keep their tables, and how they write and read them.
 
-Every job that stores a table writes Parquet with dynamic partition overwrite,
-so a re-run replaces exactly the partitions it produces and leaves the others.
+Tables are Parquet, and each write says what it replaces: the whole table
+(``replace_table``), one named partition even if nothing is left in it
+(``replace_partition``), or the partitions that the new rows fall into
+(``write_table``).
 Jobs called without an explicit warehouse get a fresh folder of their own under
 the session's checkpoint directory (``spark.checkpoint.dir``), which a cluster
 points at shared storage.  Only in local mode, when that setting is unset, do we
@@ -15,7 +17,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -57,10 +59,25 @@ def write_table(
     ``mode="overwrite"`` replaces only the partitions present in ``df``
     (dynamic partition overwrite); ``mode="append"`` adds files.
     """
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, partition_by).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
+    """Store ``df`` as the whole table: partitions it doesn't hold are gone afterwards."""
+    _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Store ``df`` as the partition ``column = value``, also when it is empty."""
+    df.drop(column).write.mode("overwrite").parquet(partition_path(path, column, value))
+
+
+def _writer(df: DataFrame, partition_by: list[str] | tuple[str, ...]) -> DataFrameWriter:
+    """A writer whose tasks each hold few partitions, so that files stay large;
+    the rebalance can still split a partition over several tasks."""
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -71,13 +88,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def written_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column`` for which the table at ``path`` holds data files.
 
-    Uses the file listing of the table (no job is run).  A missing table has
-    no partitions.
+    Uses the file listing of the table (no job is run).  A missing or empty
+    table has no partitions; a table that can't be read raises.
     """
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
+        raise
     prefix = f"{column}="
     values = set()
     for f in files:

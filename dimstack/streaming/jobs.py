@@ -6,14 +6,13 @@ neither loses nor repeats rows:
 
 * :func:`events_stream_ingest` parses and stores valid rows by event date and
   quarantines the rest, through the exactly-once Parquet file sink;
-* :func:`daily_active_stream` and :func:`site_hits_stream` keep a running
-  count per (day, user) in the state store, evicted by a watermark, and
-  upsert each micro-batch's counts into keyed tables.  The counts a batch
-  emits are totals, not deltas, so replaying a batch replaces the same rows
-  with the same values and never double counts.
-
-Late rows count for the day written in them as long as they arrive within
-the watermark delay (five days by default).
+* :func:`daily_active_stream` and :func:`site_hits_stream` store each
+  micro-batch's requests per (day, user) in partitions named by the day and
+  the batch, and sum them.  A batch that is replayed replaces its own
+  partitions, so it never counts twice.
+
+A row counts for the day written in it, however late it arrives and whatever
+dates other rows carry.
 """
 
 from __future__ import annotations
@@ -24,24 +23,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstack.operators import metrics as mx
-from dimstack.operators import tables as tb
 from dimstack.plans import weblog
 from dimstack.plans.weblog import ARRAY_METRICS, SITE_HITS, VALID_EVENTS, parse_events
 from dimstack.sources import storage, tables
 
 LOG_FILES = "web_events*.parquet"
 
-USER_DAY_HITS = tables.columns("event_date date, signed_in boolean, user_key bigint, hits bigint")
+USER_DAY_HITS = tables.columns("event_date date, batch bigint, user_id bigint, hits bigint")
 DAILY_ACTIVE = tables.columns("day date, active_users bigint, requests bigint")
 
 
-def event_stream(spark: SparkSession, source_dir: str, pattern: str = LOG_FILES, files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, source_dir: str, pattern: str = LOG_FILES, batch_size: int = 64 * 2**30) -> DataFrame:
     """The log files in ``source_dir`` matching ``pattern`` as a stream, in
-    file order, parsed (``event_ts``, ``event_date``)."""
+    file order, parsed (``event_ts``, ``event_date``); ``batch_size`` bounds the
+    bytes of a micro-batch."""
     raw = (
         spark.readStream.schema(tables.WEB_EVENTS)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_size)
         .parquet(source_dir)
     )
     return parse_events(raw)
@@ -54,13 +53,13 @@ def _run(query) -> None:
 
 
 def events_stream_ingest(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, pattern: str = LOG_FILES, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pattern: str = LOG_FILES, batch_size: int = 64 * 2**30
 ) -> DataFrame:
     """Store every valid row once, partitioned by event date, and every
     invalid row in ``quarantine``; process what has arrived and stop.  The
     file sink commits each batch with its offsets, so a restart resumes."""
     folder = warehouse or storage.run_folder(spark, "events_stream_ingest")
-    parsed = event_stream(spark, data_dir, pattern, files_per_batch)
+    parsed = event_stream(spark, data_dir, pattern, batch_size)
     valid_path = storage.join(folder, "web_events_valid")
     valid = (
         parsed.where(F.col("event_ts").isNotNull())
@@ -85,76 +84,40 @@ def events_stream_ingest(
     return storage.read_table(spark, valid_path, VALID_EVENTS)
 
 
-def user_day_hits(parsed: DataFrame, delay: str = "5 days") -> DataFrame:
-    """Running request count per (event date, user), anonymous rows under
-    ``signed_in = false``.  The watermark is on the event date, so the state of
-    a day is dropped once the stream is ``delay`` past it."""
-    valid = parsed.where(F.col("event_ts").isNotNull())
-    keyed = valid.select(
-        F.col("event_date").cast("timestamp").alias("day_ts"),
-        "event_date",
-        F.col("user_id").isNotNull().alias("signed_in"),
-        F.coalesce(F.col("user_id"), F.lit(0).cast("long")).alias("user_key"),
-    )
-    return (
-        keyed.withWatermark("day_ts", delay)
-        .groupBy("day_ts", "event_date", "signed_in", "user_key")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .select("event_date", "signed_in", "user_key", "hits")
-    )
+def user_day_hits(spark: SparkSession, data_dir: str, folder: str, pattern: str, batch_size: int) -> DataFrame:
+    """Process what has arrived, then return requests per (day, user) of each
+    batch so far; anonymous requests have a null user."""
+    table = storage.join(folder, "user_day_hits")
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where(F.col("event_ts").isNotNull()).groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
+        storage.write_table(counts.withColumn("batch", F.lit(batch_id).cast("long")), table, ["event_date", "batch"])
 
-def merge_user_day_hits(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Upsert a batch of running counts into the ``user_day_hits`` table:
-    only the batch's days are read and rewritten."""
-    days = batch.select("event_date").distinct()
-    if storage.written_partitions(spark, table, "event_date"):
-        stored = storage.read_table(spark, table, USER_DAY_HITS).join(days, "event_date", "left_semi")
-    else:
-        stored = spark.createDataFrame([], USER_DAY_HITS)
-    merged = tb.upsert(stored, batch.select(*USER_DAY_HITS.fieldNames()), ["event_date", "signed_in", "user_key"], ["hits"])
-    storage.write_table(merged, table, ["event_date"])
-
-
-def _stream_to_tables(spark: SparkSession, data_dir: str, folder: str, name: str, on_batch, pattern, files_per_batch, delay) -> None:
-    counts = user_day_hits(event_stream(spark, data_dir, pattern, files_per_batch), delay)
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", storage.join(folder, "_checkpoints", name))
-        .foreachBatch(on_batch)
+    _run(
+        event_stream(spark, data_dir, pattern, batch_size)
+        .writeStream.option("checkpointLocation", storage.join(folder, "_checkpoints", "user_day_hits"))
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    if not storage.written_partitions(spark, table, "event_date"):
+        return spark.createDataFrame([], USER_DAY_HITS)
+    return storage.read_table(spark, table, USER_DAY_HITS)
 
 
 def daily_active_stream(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    pattern: str = LOG_FILES,
-    files_per_batch: int = 1,
-    delay: str = "5 days",
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pattern: str = LOG_FILES, batch_size: int = 64 * 2**30
 ) -> DataFrame:
-    """Per day, the exact distinct signed-in users and valid requests, kept
-    up to date from the stream.  Each batch rewrites only its days."""
+    """Per day, the exact distinct signed-in users and valid requests of all
+    that has streamed in; also stored as ``daily_active``."""
     folder = warehouse or storage.run_folder(spark, "daily_active_stream")
-    hits_table = storage.join(folder, "user_day_hits")
-    daily_table = storage.join(folder, "daily_active")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_user_day_hits(spark, batch, hits_table)
-        days = batch.select("event_date").distinct()
-        stored = storage.read_table(spark, hits_table, USER_DAY_HITS).join(days, "event_date", "left_semi")
-        daily = stored.groupBy("event_date").agg(
-            F.count_if("signed_in").alias("active_users"), F.sum("hits").cast("long").alias("requests")
-        )
-        storage.write_table(daily.select(F.col("event_date").alias("day"), "active_users", "requests"), daily_table, ["day"])
-
-    _stream_to_tables(spark, data_dir, folder, "daily_active", on_batch, pattern, files_per_batch, delay)
-    if not storage.written_partitions(spark, daily_table, "day"):
-        return spark.createDataFrame([], DAILY_ACTIVE)
-    return storage.read_table(spark, daily_table, DAILY_ACTIVE)
+    users = user_day_hits(spark, data_dir, folder, pattern, batch_size).groupBy("event_date", "user_id").agg(F.sum("hits").alias("hits"))
+    daily = users.groupBy(F.col("event_date").alias("day")).agg(
+        F.count("user_id").alias("active_users"), F.sum("hits").cast("long").alias("requests")
+    )
+    path = storage.join(folder, "daily_active")
+    storage.replace_table(daily, path)
+    return storage.read_table(spark, path, DAILY_ACTIVE)
 
 
 def site_hits_stream(
@@ -162,50 +125,18 @@ def site_hits_stream(
     data_dir: str,
     warehouse: str | None = None,
     pattern: str = LOG_FILES,
-    files_per_batch: int = 1,
-    delay: str = "5 days",
+    batch_size: int = 64 * 2**30,
+    last_day: dt.date = weblog.LOG_END,
 ) -> DataFrame:
-    """The ``array_metrics`` site-hit arrays, kept up to date from the stream.
-
-    After each batch, the months it touched (and any month the last loaded
-    day moved through) are recomputed from the per-day counts and upserted
-    into their (month, metric) partitions; arrays run to the last loaded day.
-    """
+    """The ``array_metrics`` site-hit arrays of all that has streamed in, with
+    slots up to ``last_day``; also stored."""
     folder = warehouse or storage.run_folder(spark, "site_hits_stream")
-    hits_table = storage.join(folder, "user_day_hits")
-    metrics_table = storage.join(folder, "array_metrics")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        signed = batch.where(F.col("signed_in"))
-        before = storage.written_partitions(spark, hits_table, "event_date")
-        merge_user_day_hits(spark, signed, hits_table)
-        after = storage.written_partitions(spark, hits_table, "event_date")
-        if not after:
-            return
-        last = dt.date.fromisoformat(max(after))
-        prev_last = dt.date.fromisoformat(max(before)) if before else last
-        months = {r[0] for r in signed.select(F.trunc("event_date", "month")).distinct().collect()}
-        m = prev_last.replace(day=1)
-        while m <= last:
-            months.add(m)
-            m = (m + dt.timedelta(days=32)).replace(day=1)
-        month_list = sorted(months)
-        stored_hits = storage.read_table(spark, hits_table, USER_DAY_HITS).where(
-            F.trunc("event_date", "month").isin(month_list)
-        )
-        hits = stored_hits.select(F.col("user_key").alias("user_id"), "event_date", "hits")
-        updates = mx.month_arrays(hits, "user_id", "event_date", last, SITE_HITS)
-        if storage.written_partitions(spark, metrics_table, "month_start"):
-            target = storage.read_table(spark, metrics_table, ARRAY_METRICS).where(F.col("month_start").isin(month_list))
-        else:
-            target = spark.createDataFrame([], ARRAY_METRICS)
-        merged = tb.upsert(target, updates.select(*ARRAY_METRICS.fieldNames()), mx.METRIC_KEYS, ["metric_array"])
-        storage.write_table(merged, metrics_table, ["month_start", "metric_name"])
-
-    _stream_to_tables(spark, data_dir, folder, "site_hits", on_batch, pattern, files_per_batch, delay)
-    if not storage.written_partitions(spark, metrics_table, "month_start"):
-        return spark.createDataFrame([], ARRAY_METRICS)
-    return storage.read_table(spark, metrics_table, ARRAY_METRICS)
+    signed = user_day_hits(spark, data_dir, folder, pattern, batch_size).where(F.col("user_id").isNotNull())
+    hits = signed.groupBy("user_id", "event_date").agg(F.sum("hits").alias("hits"))
+    arrays = mx.month_arrays(hits, "user_id", "event_date", last_day, SITE_HITS).select(*ARRAY_METRICS.fieldNames())
+    path = storage.join(folder, "array_metrics")
+    storage.replace_table(arrays, path, ["month_start", "metric_name"])
+    return storage.read_table(spark, path, ARRAY_METRICS)
 
 
 __all__ = [
@@ -214,7 +145,6 @@ __all__ = [
     "daily_active_stream",
     "event_stream",
     "events_stream_ingest",
-    "merge_user_day_hits",
     "site_hits_stream",
     "user_day_hits",
 ]

@@ -15,16 +15,16 @@ def test_event_time_forms(spark):
     texts = [
         "2023-01-08 13:45:02.512000+00:00", "2023-01-08T13:45:02.512000+00:00", "2023-01-08 13:45:02.512000Z",
         "2023-01-08 13:45:02.512000", "2023-01-08 23:59:59", "2023-01-08 13:45:02-05:00",
-        "", "N/A", "1673196252", "08/01/2023 10:15", "2023-02-30 10:00:00", "2023-01-08 24:00:00", None,
-        " 2023-01-08 13:45:02", "2023-01-08 13:45",
+        "2023-01-08 13:45:02+23:00", "", "N/A", "1673196252", "08/01/2023 10:15", "2023-02-30 10:00:00", "2023-01-08 24:00:00", None,
+        " 2023-01-08 13:45:02", "2023-01-08 13:45", "2023-01-08 13:45:02\n",
     ]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(event_timestamp("t").alias("ts"), event_date("t").alias("d"))
     got = [(r.ts, r.d) for r in df.collect()]
     ts = dt.datetime(2023, 1, 8, 13, 45, 2, 512000)
     assert got[:4] == [(ts, dt.date(2023, 1, 8))] * 4
     assert got[4] == (dt.datetime(2023, 1, 8, 23, 59, 59), dt.date(2023, 1, 8))
-    assert got[5] == (dt.datetime(2023, 1, 8, 13, 45, 2), dt.date(2023, 1, 8))
-    assert all(g == (None, None) for g in got[6:])
+    assert got[5] == got[6] == (dt.datetime(2023, 1, 8, 13, 45, 2), dt.date(2023, 1, 8))
+    assert all(g == (None, None) for g in got[7:])
 
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -65,4 +65,4 @@ def test_snapshot_history_reads_need_no_shuffle(spark):
 def test_day_filter_prunes_the_staged_log(spark, scratch):
     path = weblog.stage_daily_hits(spark, data_dir("sf0.001"), scratch)
     plan = _plan(weblog.day_hits(spark, path, dt.date(2023, 1, 8)))
-    assert "event_date=2023-01-08" in plan or "PartitionFilters" in plan or "1 paths" in plan
+    assert "event_date=2023-01-08" in plan

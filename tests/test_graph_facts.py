@@ -112,7 +112,7 @@ def test_numbering_split_across_tasks_equals_the_window(spark, scratch):
     rows = [(1, "a")] * 7 + [(1, "b"), (1, None), (2, "c"), (None, "d"), (None, "d")]
     df = spark.createDataFrame(rows, "k int, v string").repartition(3)
     by_window = sorted((tuple(r) for r in tb.number_duplicates(df, ["k"]).collect()), key=repr)
-    split = tb.number_duplicates(df, ["k"], max_group_rows=0, folder=scratch, chunk=3).collect()
+    split = tb.number_duplicates(df, ["k"], folder=scratch, chunk=3).collect()
     assert sorted((tuple(r) for r in split), key=repr) == by_window
     ones = sorted((r for r in by_window if r[0] == 1), key=lambda r: r[2])
     assert ones == [(1, "a", i) for i in range(1, 8)] + [(1, "b", 8), (1, None, 9)]

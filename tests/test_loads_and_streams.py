@@ -6,7 +6,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from dimstack.plans import players, weblog
 from dimstack.sources import storage
@@ -29,7 +28,7 @@ def test_replay_resumes_without_rewriting(spark, scratch):
     folder = data_dir("sf0.001")
     players.players_cumulative_replay(spark, folder, stop=2000, warehouse=scratch)
     table = os.path.join(scratch, "players")
-    early = {f: os.path.getmtime(os.path.join(table, p, f))
+    early = {(p, f): os.path.getmtime(os.path.join(table, p, f))
              for p in os.listdir(table) if p.startswith("current_season=")
              for f in os.listdir(os.path.join(table, p))}
     resumed = players.players_cumulative_replay(spark, folder, stop=2003, warehouse=scratch)
@@ -37,8 +36,8 @@ def test_replay_resumes_without_rewriting(spark, scratch):
     assert normalised(resumed.collect()) == normalised(fresh.collect())
     for p in os.listdir(table):
         for f in os.listdir(os.path.join(table, p)):
-            if f in early:
-                assert os.path.getmtime(os.path.join(table, p, f)) == early[f]
+            if (p, f) in early:
+                assert os.path.getmtime(os.path.join(table, p, f)) == early[p, f]
 
 
 def test_daily_loads_resume_and_replay(spark, scratch):
@@ -54,7 +53,7 @@ def test_daily_loads_resume_and_replay(spark, scratch):
     fresh = weblog.array_metrics_month_backfill(spark, folder, stop=dt.date(2023, 2, 3))
     assert normalised(resumed.collect()) == normalised(fresh.collect())
     replayed = os.path.join(metrics, "daily_hits")
-    weblog.load_metric_day(spark, replayed, os.path.join(metrics, "array_metrics"), dt.date(2023, 2, 3))
+    weblog.load_metric_day(spark, weblog.day_hits(spark, replayed, dt.date(2023, 2, 3)), os.path.join(metrics, "array_metrics"), dt.date(2023, 2, 3))
     again = storage.read_table(spark, os.path.join(metrics, "array_metrics"), weblog.ARRAY_METRICS)
     assert normalised(again.collect()) == normalised(fresh.collect())
 
@@ -88,11 +87,6 @@ def test_streams_restart_without_loss_or_double_counting(spark, scratch):
         ingested = streams.events_stream_ingest(spark, incoming, warehouse=wh_ingest)
     expect_daily = weblog.daily_active_counts(spark, source)
     assert normalised(daily.collect()) == normalised(expect_daily.collect())
-    last = streams_last_day(ingested)
-    expect_hits = weblog.metric_table(spark, source, last)
+    expect_hits = weblog.metric_table(spark, source, weblog.LOG_END)
     assert normalised(hits.collect()) == normalised(expect_hits.collect())
     assert ingested.count() == weblog.valid_events(spark, source).count()
-
-
-def streams_last_day(df):
-    return df.agg(F.max("event_date")).first()[0]
