@@ -32,10 +32,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long strings that occur earlier; those with nothing left go."""
-    kept = suffixes.remove_repeats(docs, length=100, keep_text=True).where("n_removed > 0").select("doc_id", "kept")
-    text = F.when(F.col("kept").isNotNull(), F.col("kept")).otherwise(F.col("text"))
-    cut = docs.join(kept, "doc_id", "left").withColumn("text", text).where("kept is null or trim(kept) <> ''")
-    return cut.withColumn("n_chars", F.when(F.col("kept").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    kept = suffixes.remove_repeats(docs, length=100, keep_text=True).where("n_removed > 0")
+    kept = kept.select("doc_id", F.col("kept").alias("_left"))
+    cut = docs.join(kept, "doc_id", "left").where("_left is null or trim(_left) <> ''")
+    changed = F.col("_left").isNotNull()
+    cut = cut.withColumn("text", F.coalesce("_left", "text"))
+    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -192,6 +192,7 @@ def fit(
     and twice as many clean ones; the others set the threshold.  Returns
     ``None`` if either kind is missing.
     """
+    docs = docs.select(id_col, text_col)
     label = F.col(label_col).cast("int")
     picked = labels.where(F.col(id_col).isNotNull() & label.isin(0, 1)).select(
         F.col(id_col).alias("_id"), label.alias("_toxic"), F.xxhash64(F.lit(5), id_col).alias("_hash")
