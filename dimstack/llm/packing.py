@@ -10,8 +10,6 @@ are then matched to places by their number within their length.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -23,50 +21,42 @@ from pyspark.sql import functions as F
 
 from dimstack.llm.common import hashed_slice, numbered, staged
 
-_CUT = re.compile(r" (?=\S)")
-_ODD_SPACE = re.compile(r" (?:\s|\Z)")
+
+#: How the tokenizer splits text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_names() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: visible
+    Latin-1 characters for themselves, later characters for the others in order."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class ByteBpe:
     """Token ids of a byte-level BPE, as little-endian unsigned 32-bit bytes.
 
-    The tokenizer never joins text across a space that stands before a
-    non-space, so each such chunk is encoded once and remembered.
+    Reads a tokenizer file whose ids follow the order of its merges, and
+    treats special tokens in a text as the tokenizer does.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
-
-    def plain(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        tokenizer = Tokenizer.from_file(path)
+        specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        names = _byte_names()
+        ranks = {bytes(names[c] for c in word): i for word, i in tokenizer.get_vocab().items() if word not in specials}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=specials)
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.specials):
-            return self.plain([text])[0]
-        if _ODD_SPACE.search(text):
-            chunks = _CUT.split(text)
-        else:
-            chunks = text.split(" ")
-        head = self.plain([chunks[0]])[0]
-        rest = chunks[1:]
-        known = self.known
-        new = [c for c in set(rest) if c not in known]
-        if new:
-            if len(known) > self.remember:
-                known.clear()
-                new = list(set(rest))
-            known.update(zip(new, self.plain([" " + c for c in new]), strict=True))
-        return head + b"".join([known[c] for c in rest])
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
 def byte_bpe(path: str) -> ByteBpe:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ByteBpe(path)
 
 
