@@ -50,7 +50,7 @@ class LatentIndex:
         self.basis = (basis * self.idf[:, None]).astype(np.float32)
         raw = np.stack([self.basis[[self.terms[w] for w in item]].sum(axis=0) for item in items])
         self.vectors = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-9)
-        self.least = 0.4 * min(self.idf[[self.terms[w] for w in item]].sum() for item in items)
+        self.least = 0.3 * min((self.idf[[self.terms[w] for w in set(item)]] ** 2).sum() for item in items)
 
     def search(self, text: str | None, near: float, cover: float) -> Iterator[tuple[int, float, int]]:
         """Leaked items of a document: id, covered share, first word of the window."""
@@ -60,10 +60,10 @@ class LatentIndex:
         known = np.flatnonzero(codes >= 0)
         if not len(known):
             return
-        weight = np.concatenate([[0.0], np.cumsum(self.idf[codes[known]])])
+        weight = np.concatenate([[0.0], np.cumsum(self.idf[codes[known]] ** 2)])
         starts = np.arange(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)
         a, b = np.searchsorted(known, starts), np.searchsorted(known, starts + WINDOW)
-        # A window that holds an item has at least the item's weight in known words.
+        # A window that holds most of an item has a good part of the item's weight, and rare words make up the weight.
         full = np.flatnonzero(weight[b] - weight[a] >= self.least)
         best: dict[int, tuple[float, int]] = {}
         for at in range(0, len(full), 4096):
