@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimstack.llm.common import staged
@@ -109,10 +109,11 @@ def similar_groups(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, prefixes, counts = [], [], [], []
             for values in shingle_sets(batch.column(1).to_pylist(), width):
                 n = len(values)
                 sizes.append(n)
+                counts.append(np.minimum(np.bincount(values >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes())
                 keys.append((mix(values, 11).sum(dtype=np.uint64), mix(values, 23).sum(dtype=np.uint64)))
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 if len(known) and n:
@@ -125,11 +126,12 @@ def similar_groups(
             ends = np.cumsum([0] + [len(p) for p in prefixes])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))],
-                names=["id", "n", "key1", "key2", "prefix"],
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))),
+                 pa.array(counts, pa.binary())],
+                names=["id", "n", "key1", "key2", "prefix", "counts"],
             )
 
-    sets = staged(docs.mapInArrow(index, "id long, n long, key1 long, key2 long, prefix array<long>"), "jaccard")
+    sets = staged(docs.mapInArrow(index, "id long, n long, key1 long, key2 long, prefix array<long>, counts binary"), "jaccard")
     filled = sets.where("n > 0 and id is not null")
     classes = staged(filled.groupBy("key1", "key2").agg(F.min("id").alias("leader")), "jaccard")
     members = filled.select("id", "key1", "key2").join(classes, ["key1", "key2"])
@@ -142,11 +144,11 @@ def similar_groups(
 
     links = None
     tried = None
-    for turn in range(3):  # leaders chosen anew each time, so that nearly all copies meet one they link with
+    for turn, lists in enumerate((1, 4, 8)):  # more leaders each time, so that nearly all copies meet one they link with
         draw = F.struct(F.xxhash64(F.lit(turn), "value", "id").alias("draw"), "id", "n")
         seed = F.xxhash64(F.lit(turn), "value")
-        pick = entries.groupBy("id").agg(F.min(F.struct(seed.alias("s"), "value")).alias("p"), F.first("n").alias("n"))
-        pick = pick.select("id", "n", F.col("p.value").alias("value"))
+        own = F.row_number().over(Window.partitionBy("id").orderBy(seed, "value"))
+        pick = entries.withColumn("_own", own).where(F.col("_own") <= lists).select("id", "n", "value")
         if links is not None:
             pick = pick.join(groups, pick["id"] == groups["node"], "left").drop("node").withColumn("root", F.coalesce("root", "id"))
         leaders = pick.groupBy("value").agg(F.min(draw).alias("lead"))
@@ -157,7 +159,7 @@ def similar_groups(
             pairs = _apart(pairs, groups).join(tried, ["a", "b"], "left_anti")
         pairs = staged(pairs, "jaccard")
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = _linked(pairs, docs, width, percent)
+        found = _linked(pairs, sets, docs, width, percent)
         links = staged(found if links is None else links.unionByName(found), "jaccard")
         groups = connected(links)
 
@@ -174,7 +176,7 @@ def similar_groups(
     rest = rest.where(f"least(n - i, m - j) * {100 + percent} >= {percent} * (n + m)")
     rest = _in_reach(rest, percent).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "jaccard")
-    links = links.unionByName(_linked(rest, docs, width, percent)).unionByName(same)
+    links = links.unionByName(_linked(rest, sets, docs, width, percent)).unionByName(same)
     roots = connected(links)
     return (
         sets.select("id", "n").join(roots, sets["id"] == roots["node"], "left")
@@ -194,8 +196,19 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, compared in full."""
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough.
+
+    Where the sorted sets stand at 256 fixed values already tells how much they
+    differ at least; only pairs that pass this are compared in full.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in batch.columns[3:])
+            least = np.abs(one - other).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * least <= (100 - percent) * batch.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,6 +218,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
             hits = [100 * c >= percent * (len(x) + len(y) - c) for c, x, y in zip(common, one, other, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(hits, pa.bool_()))
 
+    first = sets.select(F.col("id").alias("a"), F.col("n"), F.col("counts").alias("one"))
+    second = sets.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("counts").alias("other"))
+    pairs = pairs.join(first, "a").join(second, "b").select("a", "b", F.col("n") + F.col("m"), "one", "other")
+    pairs = pairs.mapInArrow(bound, "a long, b long").distinct()
     texts = docs.where("id is not null")
     one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
