@@ -10,7 +10,8 @@ too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_LOWER).split()
 
 
-def common_subsequence(item: list[bytes], text: list[bytes]) -> int:
+def common_subsequence(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
     """Length of the longest common subsequence of words, one bit for each word of the item."""
-    places: dict[bytes, int] = {}
+    places: dict[Hashable, int] = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
     everything = (1 << len(item)) - 1
@@ -44,38 +45,45 @@ class LatentIndex:
     """Benchmark items in latent space."""
 
     def __init__(self, ids: list[int], items: list[list[bytes]], answers: list[list[bytes]], idf: dict[bytes, float], basis: np.ndarray):
-        self.ids, self.items, self.answers = ids, items, answers
+        self.ids, self.answers = ids, answers
         self.terms = {w: i for i, w in enumerate(idf)}
+        self.items = [np.array([self.terms[w] for w in item]) for item in items]
         self.idf = np.array([*idf.values()])
         self.basis = (basis * self.idf[:, None]).astype(np.float32)
-        raw = np.stack([self.basis[[self.terms[w] for w in item]].sum(axis=0) for item in items])
+        raw = np.stack([self.basis[item].sum(axis=0) for item in self.items])
         self.vectors = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-9)
-        self.least = 0.3 * min((self.idf[[self.terms[w] for w in set(item)]] ** 2).sum() for item in items)
+        self.sizes = np.array([len(item) for item in self.items])
+        self.flat = np.concatenate(self.items)
+        self.first = np.cumsum(self.sizes) - self.sizes
 
     def search(self, text: str | None, near: float, cover: float) -> Iterator[tuple[int, float, int]]:
         """Leaked items of a document: id, covered share, first word of the window."""
         words = words_of(text)
-        get = self.terms.get
-        codes = np.array([get(w, -1) for w in words], np.int64)
-        known = np.flatnonzero(codes >= 0)
-        if not len(known):
-            return
-        weight = np.concatenate([[0.0], np.cumsum(self.idf[codes[known]] ** 2)])
+        codes = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         starts = np.arange(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)
-        a, b = np.searchsorted(known, starts), np.searchsorted(known, starts + WINDOW)
-        # A window that holds most of an item has a good part of the item's weight, and rare words make up the weight.
-        full = np.flatnonzero(weight[b] - weight[a] >= self.least)
+        margin = self.sizes.max()
         best: dict[int, tuple[float, int]] = {}
-        for at in range(0, len(full), 4096):
-            some = full[at : at + 4096]
-            latent = np.stack([self.basis[codes[known[a[i] : b[i]]]].sum(axis=0) for i in some])
+        there = np.zeros(len(self.terms) + 1, bool)  # the last place takes all unknown words
+        for at in range(0, len(starts), 16):
+            some = starts[at : at + 16]
+            # Words that are missing can't be in a subsequence: most items are out of reach here.
+            part = codes[max(0, some[0] - margin) : some[-1] + WINDOW + margin]
+            there[part] = True
+            there[-1] = False
+            able = np.flatnonzero(np.add.reduceat(there[self.flat], self.first, dtype=np.int64) >= cover * self.sizes)
+            there[part] = False
+            if not len(able):
+                continue
+            windows = [codes[a : a + WINDOW] for a in some]
+            latent = np.stack([self.basis[w[w >= 0]].sum(axis=0) for w in windows])
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-            for row, item in zip(*np.nonzero(latent @ self.vectors.T >= near), strict=True):
-                target, first = self.items[item], int(starts[some[row]])
-                around = words[max(0, first - len(target)) : first + WINDOW + len(target)]
-                share = common_subsequence(target, around) / len(target)
+            for row, place in zip(*np.nonzero(latent @ self.vectors[able].T >= near), strict=True):
+                item, first = int(able[place]), int(some[row])
+                target = self.items[item]
+                around = slice(max(0, first - len(target)), first + WINDOW + len(target))
+                share = common_subsequence(target.tolist(), codes[around].tolist()) / len(target)
                 answer = self.answers[item]
-                if share >= cover and common_subsequence(answer, around) == len(answer) and share > best.get(item, (0, 0))[0]:
+                if share >= cover and share > best.get(item, (0, 0))[0] and common_subsequence(answer, words[around]) == len(answer):
                     best[item] = (share, first)
         for item, (share, first) in best.items():
             yield self.ids[item], share, first
