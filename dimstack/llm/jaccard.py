@@ -221,8 +221,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, perc
     first = sets.select(F.col("id").alias("a"), F.col("n"), F.col("counts").alias("one"))
     second = sets.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("counts").alias("other"))
     pairs = pairs.join(first, "a").join(second, "b").select("a", "b", F.col("n") + F.col("m"), "one", "other")
-    pairs = pairs.mapInArrow(bound, "a long, b long").distinct()
-    texts = docs.where("id is not null")
+    pairs = staged(pairs.mapInArrow(bound, "a long, b long").distinct(), "jaccard")
+    # Only texts that are still in question are shuffled: their ids are stored, so Spark knows whether they fit a broadcast.
+    asked = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "jaccard")
+    texts = docs.join(asked, "id", "left_semi")
     one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
