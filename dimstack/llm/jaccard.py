@@ -41,7 +41,7 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     at = 0
     while at < len(texts):
         raw, size = [], 0
-        while at < len(texts) and (not raw or size < 4_000_000):
+        while at < len(texts) and (not raw or size < 1_000_000):
             raw.append((texts[at] or "").encode("utf-8", "replace"))
             size += len(raw[-1]) + 1
             at += 1
@@ -211,12 +211,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, perc
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one = shingle_sets(batch.column(2).to_pylist(), width)
-            other = shingle_sets(batch.column(3).to_pylist(), width)
+        for part in (batch.slice(at, 128) for batch in batches for at in range(0, batch.num_rows, 128)):
+            one = shingle_sets(part.column(2).to_pylist(), width)
+            other = shingle_sets(part.column(3).to_pylist(), width)
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other, strict=True)]
             hits = [100 * c >= percent * (len(x) + len(y) - c) for c, x, y in zip(common, one, other, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(hits, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], names=["a", "b"]).filter(pa.array(hits, pa.bool_()))
 
     first = sets.select(F.col("id").alias("a"), F.col("n"), F.col("counts").alias("one"))
     second = sets.select(F.col("id").alias("b"), F.col("n").alias("m"), F.col("counts").alias("other"))
