@@ -216,11 +216,12 @@ def neighbour_report(
 
 def endpoint_violations(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per edge end whose (identifier, type) is not a vertex, with
-    ``missing_end`` 'subject' or 'object'.  Two anti-joins, no collect."""
-    v = vertices.select("identifier", "type")
-    out = []
-    for end in ("subject", "object"):
-        ids = v.select(F.col("identifier").alias(f"{end}_identifier"), F.col("type").alias(f"{end}_type"))
-        missing = edges.select(*EDGE_KEYS).join(ids, [f"{end}_identifier", f"{end}_type"], "left_anti")
-        out.append(missing.select(*EDGE_KEYS, F.lit(end).alias("missing_end")))
-    return out[0].unionByName(out[1])
+    ``missing_end`` 'subject' or 'object'.  Both ends become rows, so the
+    edges are read once and one anti-join finds all."""
+    ends = [
+        F.struct(F.lit(end).alias("missing_end"), F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"))
+        for end in ("subject", "object")
+    ]
+    rows = edges.select(*EDGE_KEYS, F.inline(F.array(*ends)))
+    missing = rows.join(vertices.select("identifier", "type"), ["identifier", "type"], "left_anti")
+    return missing.select(*EDGE_KEYS, "missing_end")

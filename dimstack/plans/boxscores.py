@@ -122,45 +122,45 @@ def fact_game_details_load(spark: SparkSession, data_dir: str, warehouse: str |
     return stored
 
 
-def stored_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The fact stored in ``warehouse``, or one stored now in a folder of this run."""
+def fact_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The fact stored in ``warehouse``, or one built now from the raw tables."""
     if warehouse is None:
-        return fact_game_details_load(spark, data_dir)
+        return build_fact(spark, data_dir)
     return storage.read_table(spark, storage.join(warehouse, "fact_game_details"), FACT_TABLE)
 
 
 def fact_season_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Games, points and minutes of each player and season, from the stored fact."""
-    return stored_fact(spark, data_dir, warehouse).groupBy("dim_player_id", "dim_season").agg(
+    """Games, points and minutes of each player and season."""
+    return fact_rows(spark, data_dir, warehouse).groupBy("dim_player_id", "dim_season").agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("m_pts").alias("total_points"),
         F.sum(F.col("m_minutes").cast("double")).alias("total_minutes"),
     )
 
 
-def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_key_collisions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rows of the fact whose declared primary key repeats."""
-    return fact_key_collisions_of(build_fact(spark, data_dir))
+    return fact_key_collisions_of(fact_rows(spark, data_dir, warehouse))
 
 
-def join_team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_team_dimension(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The fact widened with every column of the team table as given."""
-    fact = build_fact(spark, data_dir)
+    fact = fact_rows(spark, data_dir, warehouse)
     teams = tables.teams(spark, data_dir)
     return fx.join_dimension(fact, teams, teams["team_id"] == fact["dim_team_id"])
 
 
-def not_with_team_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_with_team_rate(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per player name: games, games away from the team and their share."""
     names = dict(rows="num_games", flagged="bailed_num", ratio="bailed_pct")
-    return fx.flag_rate(build_fact(spark, data_dir), ["dim_player_name"], "dim_not_with_team", names=names)
+    return fx.flag_rate(fact_rows(spark, data_dir, warehouse), ["dim_player_name"], "dim_not_with_team", names=names)
 
 
-def not_with_team_rate_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_with_team_rate_by_home(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """As :func:`not_with_team_rate`, split by home or away, with total points."""
     names = dict(rows="num_games", flagged="bailed_num", ratio="bailed_pct", total="total_points")
     out = fx.flag_rate_by_segment(
-        build_fact(spark, data_dir), ["dim_player_name"], "dim_is_playing_at_home", "dim_not_with_team", "m_pts", names
+        fact_rows(spark, data_dir, warehouse), ["dim_player_name"], "dim_is_playing_at_home", "dim_not_with_team", "m_pts", names
     )
     return out.select(
         "dim_player_name", "dim_is_playing_at_home", "num_games", F.col("total_points").cast("long").alias("total_points"),

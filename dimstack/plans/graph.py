@@ -126,7 +126,15 @@ def edges(spark: SparkSession, data_dir: str, detail: DataFrame | None = None) -
     return _participation(detail).unionByName(_cooccurrence(detail))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    schema = {"vertices": VERTICES_TABLE, "edges": EDGES_TABLE}[table]
+    return storage.read_table(spark, storage.join(warehouse, table), schema)
+
+
+def _graph(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Vertices and edges: those stored in ``warehouse``, or built now."""
+    if warehouse:
+        return _stored(spark, warehouse, "vertices"), _stored(spark, warehouse, "edges")
     detail = shared_detail(spark, data_dir)
     return vertices(spark, data_dir, detail), edges(spark, data_dir, detail)
 
@@ -170,33 +178,35 @@ def plays_on_edges(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return storage.read_partition(spark, path, EDGES_TABLE, "edge_type", "plays_on")
 
 
-def vertex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertex_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Vertices per type."""
-    return gr.vertex_counts(vertices(spark, data_dir))
+    return gr.vertex_counts(_stored(spark, warehouse, "vertices") if warehouse else vertices(spark, data_dir))
 
 
-def edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Edges per edge type."""
-    return gr.edge_counts(edges(spark, data_dir))
+    return gr.edge_counts(_stored(spark, warehouse, "edges") if warehouse else edges(spark, data_dir))
 
 
-def max_edge_property_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_edge_property_text(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per player name, the largest ``pts`` of an outgoing edge, as text."""
-    return gr.max_edge_property_text(*_graph(spark, data_dir), "player", "player_name", "pts", "player_name", "max_pts")
+    return gr.max_edge_property_text(
+        *_graph(spark, data_dir, warehouse), "player", "player_name", "pts", "player_name", "max_pts"
+    )
 
 
-def max_edge_property(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_edge_property(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per player name, the largest ``pts`` of an outgoing edge, as a number."""
     return gr.max_edge_property(
-        *_graph(spark, data_dir), "player", "player_name", "pts", "int", "player_name", "max_pts"
+        *_graph(spark, data_dir, warehouse), "player", "player_name", "pts", "int", "player_name", "max_pts"
     )
 
 
-def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per player-pair edge: subject name, career games per point, and the
     pair's points and games as text."""
     return gr.neighbour_report(
-        *_graph(spark, data_dir),
+        *_graph(spark, data_dir, warehouse),
         "player",
         "number_of_games",
         "total_points",
@@ -207,9 +217,9 @@ def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("subject_identifier", "object_identifier", "edge_type", "player_name", "games_per_point", "subject_points", "num_games")
 
 
-def edge_endpoint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_endpoint_violations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Edge ends whose vertex does not exist."""
-    return gr.endpoint_violations(*_graph(spark, data_dir))
+    return gr.endpoint_violations(*_graph(spark, data_dir, warehouse))
 
 
 # ---------------------------------------------------------------- expected-result SQL
@@ -255,7 +265,7 @@ _PAIRS = """SELECT CAST(a.player_id AS VARCHAR) AS subject_identifier, 'player'
        CASE WHEN a.team_abbreviation = b.team_abbreviation THEN 'shares_team' ELSE 'play_against' END AS edge_type,
        json_object('num_games', count(*), 'subject_points', sum(a.pts), 'object_points', sum(b.pts)) AS properties
 FROM graph_detail a JOIN graph_detail b ON a.game_id = b.game_id AND a.player_id > b.player_id
-GROUP BY a.player_id, b.player_id, 3 + 2"""
+GROUP BY a.player_id, b.player_id, edge_type"""
 
 GRAPH_CTE = f"""{_dedupe_sql("graph_detail", "game_details", "game_id, player_id", _LINE_ORDER)},
 {_dedupe_sql("teams_deduped", "teams", "team_id", _TEAM_ORDER)},
@@ -264,7 +274,7 @@ vertices AS (
   {_GAME_VERTEX.format(src="games_deduped")}
   UNION ALL {_PLAYER_VERTEX.format(src="graph_detail")}
   UNION ALL {_TEAM_VERTEX}),
-pair_edges AS ({_PAIRS.replace("3 + 2", "edge_type")}),
+pair_edges AS ({_PAIRS}),
 edges AS ({_PLAYS_IN} UNION ALL SELECT * FROM pair_edges)"""
 
 GAME_VERTICES_SQL = _GAME_VERTEX.format(src="games")

@@ -357,17 +357,31 @@ def scd2_classify(spark: SparkSession, data_dir: str, season: int = LAST_SEASON)
     return scd.scd2_classify(prev, snap, ["player_name"], TRACKED, season, start="start_season", end="end_season")
 
 
-def scd2_point_in_time(spark: SparkSession, data_dir: str, at: int = 2010, as_of: int = LAST_SEASON) -> DataFrame:
+def _stored_scd(spark: SparkSession, warehouse: str, season: int) -> DataFrame:
+    """The version of ``players_scd`` stored for ``season``."""
+    dim = storage.read_table(spark, storage.join(warehouse, "players_scd"), PLAYERS_SCD_TABLE)
+    return dim.where(F.col("current_season") == F.lit(season))
+
+
+def scd2_point_in_time(
+    spark: SparkSession, data_dir: str, at: int = 2010, as_of: int = LAST_SEASON, warehouse: str | None = None
+) -> DataFrame:
     """Each player's tier and activity as they stood in season ``at``."""
-    dim = scd_backfill(spark, data_dir, as_of)
+    dim = _stored_scd(spark, warehouse, as_of) if warehouse else scd_backfill(spark, data_dir, as_of)
     return scd.point_in_time(dim, ["player_name"], TRACKED, at, "start_season", "end_season")
 
 
-def scd_interval_violations(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
-    """Interval-rule breaches of the incrementally advanced dimension."""
-    prev = scd_backfill(spark, data_dir, season - 1)
-    snap = latest_snapshot(spark, data_dir, season)
-    dim = scd.scd2_increment(prev, snap, ["player_name"], TRACKED, season, **SCD_NAMES)
+def scd_interval_violations(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON, warehouse: str | None = None
+) -> DataFrame:
+    """Interval-rule breaches of the dimension's version for ``season``: the
+    one stored in ``warehouse``, or one advanced now from the season before."""
+    if warehouse:
+        dim = _stored_scd(spark, warehouse, season)
+    else:
+        prev = scd_backfill(spark, data_dir, season - 1)
+        snap = latest_snapshot(spark, data_dir, season)
+        dim = scd.scd2_increment(prev, snap, ["player_name"], TRACKED, season, **SCD_NAMES)
     return scd.interval_violations(dim, ["player_name"], "start_season", "end_season")
 
 

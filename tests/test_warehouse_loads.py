@@ -100,6 +100,38 @@ def test_a_row_dated_in_the_future_makes_no_other_row_late(spark, scratch):
     }
 
 
+def test_reports_read_stored_tables(spark, scratch):
+    raw, wh = os.path.join(scratch, "raw"), os.path.join(scratch, "wh")
+    write(spark, raw, "games", [{"game_id": 1, "game_date_est": dt.date(2002, 1, 5), "season": 2001, "home_team_id": 7}])
+    write(spark, raw, "teams", [{"team_id": 7, "abbreviation": "AAA"}])
+    write(spark, raw, "game_details", [
+        {"game_id": 1, "team_id": 7, "player_id": 50, "player_name": "x", "pts": 9},
+        {"game_id": 1, "team_id": 8, "player_id": 51, "player_name": "y", "comment": "NWT - made up"},
+    ])
+    graph.graph_vertices_build(spark, raw, wh)
+    graph.graph_edges_build(spark, raw, wh)
+    boxscores.fact_game_details_load(spark, raw, wh)
+    # The folder of raw tables is not read from here on.
+    assert {tuple(r) for r in graph.vertex_counts(spark, "none", wh).collect()} == {("player", 2), ("team", 1), ("game", 1)}
+    assert {tuple(r) for r in graph.edge_counts(spark, "none", wh).collect()} == {("plays_in", 2), ("play_against", 1)}
+    assert {tuple(r) for r in graph.max_edge_property(spark, "none", wh).collect()} == {("x", 9), ("y", None)}
+    assert [r.player_name for r in graph.neighbour_report(spark, "none", wh).collect()] == ["y"]
+    assert graph.edge_endpoint_violations(spark, "none", wh).count() == 0
+    graph.plays_on_edges(spark, raw, wh)  # no vertex stands for team 8
+    found = graph.edge_endpoint_violations(spark, "none", wh).collect()
+    assert [(r.subject_identifier, r.object_identifier, r.edge_type, r.missing_end) for r in found] == [("51", "8", "plays_on", "object")]
+    rates = {r.dim_player_name: (r.num_games, r.bailed_num) for r in boxscores.not_with_team_rate(spark, "none", wh).collect()}
+    assert rates == {"x": (1, 0), "y": (1, 1)}
+
+
+def test_a_repeated_interval_in_a_stored_dimension_is_found(spark, scratch):
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    dim = players.players_scd_backfill(spark, data_dir("sf0.001"), as_of=2003, warehouse=good)
+    assert players.scd_interval_violations(spark, "none", 2003, good).count() == 0
+    storage.replace_table(dim.unionByName(dim.limit(1)), storage.join(bad, "players_scd"), ["current_season"])
+    assert players.scd_interval_violations(spark, "none", 2003, bad).count() > 0
+
+
 def test_season_rollup_and_team_edges(spark, scratch):
     games = [(1, 5, 2001), (2, 6, 2001), (3, 7, 2002)]
     write(spark, scratch, "games", [{"game_id": g, "game_date_est": dt.date(2002, 1, d), "season": s, "home_team_id": 7} for g, d, s in games])
