@@ -129,7 +129,8 @@ def train(words: list[str], toxic: np.ndarray, landmarks: int = 256, cost: float
     for places, triples, weight in alphabet.subsequences(words):
         for at, row in zip(places, triples, strict=True):
             kernel[at] = maps[:, row] @ weight
-    among = maps.astype(np.float64) @ maps.T
+    parts = np.array_split(maps, 64, axis=1)  # sums are in double precision, a part at a time to save memory
+    among = sum(p.astype(np.float64) @ p.T.astype(np.float64) for p in parts)
     values, vectors = np.linalg.eigh(among)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     x = np.hstack([kernel @ root, np.ones((len(words), 1))])
@@ -145,7 +146,8 @@ def train(words: list[str], toxic: np.ndarray, landmarks: int = 256, cost: float
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return Model(alphabet, ((root @ w[:-1]) @ maps).astype(np.float32), float(w[-1]))
+    side = root @ w[:-1]
+    return Model(alphabet, np.concatenate([side @ p for p in parts]).astype(np.float32), float(w[-1]))
 
 
 def _word_evidence(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
