@@ -173,24 +173,6 @@ def enum_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.enum_violations(tables.game_details(spark, data_dir), "start_position", POSITIONS, "rows")
 
 
-def upsert(
-    spark: SparkSession, data_dir: str, target_until: int = 2010, updates_from: int = 2005
-) -> DataFrame:
-    """Merge revised games into a game table on ``game_id``.
-
-    Target: deduplicated games up to season ``target_until``.  Updates:
-    deduplicated games from season ``updates_from``, with one more home point
-    and status ``Revised``.  Only ``pts_home`` and ``game_status_text`` of
-    existing games are replaced; new games are inserted whole.
-    """
-    games = tb.dedupe(tables.games(spark, data_dir), ["game_id"])
-    target = games.where(F.col("season") <= F.lit(target_until))
-    updates = games.where(F.col("season") >= F.lit(updates_from)).withColumns(
-        {"pts_home": F.col("pts_home") + 1, "game_status_text": F.lit("Revised")}
-    )
-    return tb.upsert(target, updates, ["game_id"], ["pts_home", "game_status_text"])
-
-
 # ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB statements over the raw tables that state what the jobs return.
@@ -276,10 +258,3 @@ _GAME_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.GAMES.fieldNames()
 GAMES_DEDUPED_CTE = f"""games_deduped AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY {_GAME_ORDER}) AS rn FROM games) WHERE rn = 1)"""
-
-UPSERT_SQL = f"""WITH {GAMES_DEDUPED_CTE},
-target AS (SELECT * FROM games_deduped WHERE season <= 2010),
-updates AS (SELECT * REPLACE (pts_home + 1 AS pts_home, 'Revised' AS game_status_text) FROM games_deduped WHERE season >= 2005)
-SELECT * FROM updates
-UNION ALL
-SELECT * FROM target WHERE game_id NOT IN (SELECT game_id FROM updates)"""

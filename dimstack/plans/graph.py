@@ -8,7 +8,7 @@ from a player to each game they have a line in, and ``shares_team`` /
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimstack.operators import graph as gr
@@ -217,6 +217,53 @@ def neighbour_report(spark: SparkSession, data_dir: str, warehouse: str | None =
     ).select("subject_identifier", "object_identifier", "edge_type", "player_name", "games_per_point", "subject_points", "num_games")
 
 
+def closest_teammates(spark: SparkSession, data_dir: str, warehouse: str | None = None, most: int = 5) -> DataFrame:
+    """Per player, the ``most`` teammates they shared the most games with.
+
+    Reads the stored graph; without a warehouse it is first built and stored.
+    An edge counts for both of its players.  Players of one name are not
+    paired, since they may be one person under two ids.  Ties go to the
+    smaller id.
+    """
+    if warehouse is None:
+        warehouse = storage.run_folder(spark, "closest_teammates")
+        graph_vertices_build(spark, data_dir, warehouse)
+        graph_edges_build(spark, data_dir, warehouse)
+    players = _stored(spark, warehouse, "vertices").where("type = 'player'").select(
+        "identifier", F.get_json_object("properties", "$.player_name").alias("name")
+    )
+    ends = [
+        players.select(F.col("identifier").alias(f"{end}_identifier"), F.struct("identifier", "name").alias(end))
+        for end in ("subject", "object")
+    ]
+    pairs = (
+        _stored(spark, warehouse, "edges")
+        .where("edge_type = 'shares_team'")
+        .select(
+            "subject_identifier",
+            "object_identifier",
+            F.get_json_object("properties", "$.num_games").cast("long").alias("num_games"),
+        )
+        .join(ends[0], "subject_identifier")
+        .join(ends[1], "object_identifier")
+        .where(~F.col("subject.name").eqNullSafe(F.col("object.name")))
+    )
+    both = F.array(
+        F.struct(F.col("subject").alias("player"), F.col("object").alias("mate")),
+        F.struct(F.col("object").alias("player"), F.col("subject").alias("mate")),
+    )
+    seen = pairs.select(F.explode(both).alias("p"), "num_games").select("p.*", "num_games")
+    order = Window.partitionBy("player.identifier").orderBy(F.desc("num_games"), F.col("mate.identifier").cast("long"))
+    return seen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        F.col("player.identifier").alias("player_identifier"),
+        F.col("player.name").alias("player_name"),
+        "rank",
+        F.col("mate.identifier").alias("teammate_identifier"),
+        F.col("mate.name").alias("teammate_name"),
+        "num_games",
+    )
+
+
 def edge_endpoint_violations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Edge ends whose vertex does not exist."""
     return gr.endpoint_violations(*_graph(spark, data_dir, warehouse))
@@ -316,3 +363,16 @@ FROM edges e WHERE NOT EXISTS (SELECT 1 FROM vertices v WHERE v.identifier = e.s
 UNION ALL
 SELECT subject_identifier, subject_type, object_identifier, object_type, edge_type, 'object' AS missing_end
 FROM edges e WHERE NOT EXISTS (SELECT 1 FROM vertices v WHERE v.identifier = e.object_identifier AND v.type = e.object_type)"""
+
+CLOSEST_TEAMMATES_SQL = f"""WITH {GRAPH_CTE},
+names AS (SELECT identifier, json_extract_string(properties, '$.player_name') AS name FROM vertices WHERE type = 'player'),
+mates AS (SELECT subject_identifier AS p, object_identifier AS m, properties FROM pair_edges WHERE edge_type = 'shares_team'
+          UNION ALL
+          SELECT object_identifier, subject_identifier, properties FROM pair_edges WHERE edge_type = 'shares_team')
+SELECT p AS player_identifier, a.name AS player_name,
+       row_number() OVER (PARTITION BY p ORDER BY CAST(json_extract_string(properties, '$.num_games') AS BIGINT) DESC,
+                                                  CAST(m AS BIGINT)) AS rank,
+       m AS teammate_identifier, b.name AS teammate_name,
+       CAST(json_extract_string(properties, '$.num_games') AS BIGINT) AS num_games
+FROM mates JOIN names a ON a.identifier = p JOIN names b ON b.identifier = m
+WHERE a.name <> b.name QUALIFY rank <= 5"""

@@ -61,6 +61,10 @@ SEASON_INPUT = tables.columns(
     " draft_round string, draft_number string, season int, gp int, pts float, reb float, ast float"
 )
 
+SEASON_TIERS = tables.columns(
+    "player_name string, gp int, pts float, reb float, ast float, scoring_class string, season int"
+)
+
 PLAYERS_TABLE = T.StructType(
     [T.StructField("player_name", T.StringType())]
     + [T.StructField(a, T.StringType()) for a in ATTRIBUTES]
@@ -131,6 +135,17 @@ def write_table(
     return storage.read_table(spark, path, tables.PLAYER_SEASONS)
 
 
+def replace_table(spark: SparkSession, data_dir: str, until: int = 2010, warehouse: str | None = None) -> DataFrame:
+    """Store the season input as given, then rebuild the table in its place
+    with fewer columns, a scoring tier and only the seasons up to ``until``."""
+    path = storage.join(warehouse or storage.run_folder(spark, "replace_table"), "player_seasons")
+    raw = tables.player_seasons(spark, data_dir)
+    storage.replace_table(raw, path, ["season"])
+    rows = cm.classify_tier(raw.where(F.col("season") <= F.lit(until)), "pts", "scoring_class")
+    storage.replace_table(rows.select(*SEASON_TIERS.fieldNames()), path, ["season"])
+    return storage.read_table(spark, path, SEASON_TIERS)
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """(player_name, season) values that repeat or hold a null."""
     return tb.primary_key_violations(tables.player_seasons(spark, data_dir), ["player_name", "season"])
@@ -236,6 +251,32 @@ def players_cumulative_replay(
     return storage.read_table(spark, table, PLAYERS_TABLE)
 
 
+def restate_season(
+    spark: SparkSession, data_dir: str, corrected: DataFrame, season: int, warehouse: str
+) -> DataFrame:
+    """Replace what is known of one past season in the stored ``players`` table.
+
+    ``corrected`` holds all rows of the season as they should have been; a
+    player without a row did not play in it.  Snapshots before ``season``
+    stay as they are.  That season and every later stored one are loaded
+    again in order, each from the snapshot before it, so a run that stopped
+    half-way can simply be repeated.  Returns the whole table.
+    """
+    table = storage.join(warehouse, "players")
+    stored = [int(v) for v in storage.written_partitions(spark, table, "current_season")]
+    if season not in stored:
+        raise ValueError(f"{table} has no snapshot of season {season} to correct")
+    rows = season_rows(spark, data_dir)
+    later = rows.where(F.col("season") > F.lit(season))
+    fixed = cm.period_rows(corrected, PLAYERS).where(F.col("season") == F.lit(season))
+    path = storage.join(storage.run_folder(spark, "restated_rows"), "season_rows")
+    storage.write_table(later.unionByName(fixed.select(*later.columns)), path, ["season"])
+    staged = spark.read.schema(later.schema).parquet(path)
+    for s in range(season, max(stored) + 1):
+        load_season(spark, staged, table, s)
+    return storage.read_table(spark, table, PLAYERS_TABLE)
+
+
 def players_season_snapshot(spark: SparkSession, data_dir: str, season: int = 2001) -> DataFrame:
     """The incremental dimension's snapshot for ``season``, in closed form."""
     return cm.snapshot_as_of(season_rows(spark, data_dir), PLAYERS, season)
@@ -363,11 +404,16 @@ def _stored_scd(spark: SparkSession, warehouse: str, season: int) -> DataFrame:
     return dim.where(F.col("current_season") == F.lit(season))
 
 
+def scd_rows(spark: SparkSession, data_dir: str, as_of: int, warehouse: str | None = None) -> DataFrame:
+    """The ``players_scd`` version for ``as_of``: the stored one, or one built now."""
+    return _stored_scd(spark, warehouse, as_of) if warehouse else scd_backfill(spark, data_dir, as_of)
+
+
 def scd2_point_in_time(
     spark: SparkSession, data_dir: str, at: int = 2010, as_of: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:
     """Each player's tier and activity as they stood in season ``at``."""
-    dim = _stored_scd(spark, warehouse, as_of) if warehouse else scd_backfill(spark, data_dir, as_of)
+    dim = scd_rows(spark, data_dir, as_of, warehouse)
     return scd.point_in_time(dim, ["player_name"], TRACKED, at, "start_season", "end_season")
 
 
@@ -584,3 +630,6 @@ marked AS (
               THEN 'gap' END AS problem
   FROM scd a)
 SELECT * FROM marked WHERE problem IS NOT NULL"""
+
+REPLACE_TABLE_SQL = f"""SELECT player_name, gp, pts, reb, ast, {_TIER_SQL.format(x="pts")} AS scoring_class, season
+FROM player_seasons WHERE season <= 2010"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,6 +219,66 @@ def users_cumulated_backfill(
     return storage.read_table(spark, table, USERS_CUMULATED)
 
 
+def users_snapshots(spark: SparkSession, data_dir: str, stop: dt.date = LOG_END) -> DataFrame:
+    """Every ``users_cumulated`` snapshot through ``stop``, in one pass over the log."""
+    last = users_snapshot(spark, data_dir, stop)
+    days = last.withColumn("date_current", F.explode(F.sequence(F.element_at("dates_active", 1), F.lit(stop))))
+    known = F.filter("dates_active", lambda d: d <= F.col("date_current"))
+    return days.select("user_id", known.alias("dates_active"), "date_current")
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str, stop: dt.date = LOG_END, warehouse: str | None = None) -> DataFrame:
+    """Users grouped by their first active day: how many of them were active
+    on each later day through ``stop``, and their share.
+
+    The snapshot of ``stop`` lists every active day of every user, so it is
+    all that is read.  Without a warehouse it is first built and stored.
+    """
+    table = storage.join(warehouse or storage.run_folder(spark, "user_retention_cohorts"), "users_cumulated")
+    if warehouse is None:
+        storage.replace_partition(users_snapshot(spark, data_dir, stop), table, "date_current", stop)
+    snapshot = storage.read_partition(spark, table, USERS_CUMULATED, "date_current", stop)
+    if snapshot is None:
+        raise ValueError(f"{table} has no snapshot of {stop}; load that day first")
+    active = (
+        snapshot.select(F.element_at("dates_active", 1).alias("cohort_day"), F.explode("dates_active").alias("day"))
+        .groupBy("cohort_day", "day")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    cohorts = active.where("day = cohort_day").select("cohort_day", F.col("active_users").alias("cohort_users"))
+    days = cohorts.withColumn("day", F.explode(F.sequence("cohort_day", F.lit(stop))))
+    found = F.coalesce("active_users", F.lit(0))
+    return days.join(active, ["cohort_day", "day"], "left").select(
+        "cohort_day",
+        F.date_diff("day", "cohort_day").alias("days_since"),
+        "cohort_users",
+        found.alias("active_users"),
+        (found / F.col("cohort_users")).alias("retention"),
+    )
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signed-in user's visits: requests with no pause of more than 30
+    minutes between them.
+
+    Requests of one half hour always belong together, so they are combined
+    before anything is ordered: a user's requests never meet in one task,
+    only their half hours do.
+    """
+    half_hour = ["user_id", "event_date", F.hour("event_ts"), F.minute("event_ts") < 30]
+    parts = valid_events(spark, data_dir).where(F.col("user_id").isNotNull()).groupBy(*half_hour).agg(
+        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    by_time = Window.partitionBy("user_id").orderBy("first")
+    pause = F.col("first") > F.lag("last").over(by_time) + F.expr("interval 30 minutes")
+    numbered = parts.withColumn("starts", F.coalesce(pause, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("starts").over(by_time)
+    )
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests")
+    ).drop("session")
+
+
 def user_growth_accounting(spark: SparkSession, data_dir: str, stop: dt.date = LOG_END, warehouse: str | None = None) -> DataFrame:
     """Per day: new, retained, churned and resurrected users against the day before.
 
@@ -229,10 +289,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str, stop: dt.date = L
     folder = warehouse or storage.run_folder(spark, "user_growth_accounting")
     table = storage.join(folder, "users_cumulated")
     if warehouse is None:
-        last = users_snapshot(spark, data_dir, stop)
-        days = last.withColumn("date_current", F.explode(F.sequence(F.element_at("dates_active", 1), F.lit(stop))))
-        known = F.filter("dates_active", lambda d: d <= F.col("date_current"))
-        storage.replace_table(days.select("user_id", known.alias("dates_active"), "date_current"), table, ["date_current"])
+        storage.replace_table(users_snapshots(spark, data_dir, stop), table, ["date_current"])
     today = F.array_contains("dates_active", F.col("date_current"))
     before = F.array_contains("dates_active", F.date_sub("date_current", 1))
     first = F.element_at("dates_active", 1) == F.col("date_current")
@@ -355,6 +412,21 @@ def array_metrics_daily_upsert(
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 
+def metric_daily_totals(spark: SparkSession, data_dir: str, stop: dt.date = LOG_END, warehouse: str | None = None) -> DataFrame:
+    """Per metric and day, the total over all users and the users above zero,
+    from the stored monthly arrays.  Without a warehouse the arrays through
+    ``stop`` are first built in one pass and stored."""
+    table = storage.join(warehouse or storage.run_folder(spark, "metric_daily_totals"), "array_metrics")
+    if warehouse is None:
+        storage.replace_table(metric_table(spark, data_dir, stop), table, ["month_start", "metric_name"])
+    slots = storage.read_table(spark, table, ARRAY_METRICS).select(
+        "metric_name", "month_start", F.posexplode("metric_array").alias("slot", "value")
+    )
+    return slots.groupBy("metric_name", F.date_add("month_start", F.col("slot")).alias("day")).agg(
+        F.sum(F.col("value").cast("double")).alias("total"), F.count_if(F.col("value") > 0).alias("active_users")
+    )
+
+
 def last_loaded_day(spark: SparkSession, table: str, metric: str = SITE_HITS) -> dt.date | None:
     """The last day of ``metric`` in ``array_metrics``: its latest month's
     start plus the longest array there, minus one."""
@@ -479,3 +551,27 @@ APPEND_METRIC_DAY_SQL = _month_arrays_sql("2023-01-08") + " HAVING s.month_start
 ARRAY_METRICS_DAILY_UPSERT_SQL = _month_arrays_sql("2023-01-08")
 
 ARRAY_METRICS_MONTH_BACKFILL_SQL = _month_arrays_sql("2023-02-28")
+
+USER_SESSIONS_SQL = f"""WITH {VALID_EVENTS_CTE},
+marked AS (SELECT user_id, event_ts,
+                  CASE WHEN event_ts <= lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTE
+                       THEN 0 ELSE 1 END AS starts
+           FROM valid_events WHERE user_id IS NOT NULL),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_ts, starts DESC ROWS UNBOUNDED PRECEDING) AS s FROM marked)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS requests
+FROM numbered GROUP BY user_id, s"""
+
+USER_RETENTION_COHORTS_SQL = f"""WITH {VALID_EVENTS_CTE},
+firsts AS (SELECT user_id, min(event_date) AS c FROM active WHERE event_date <= DATE '2023-02-28' GROUP BY user_id),
+sizes AS (SELECT c, count(*) AS n FROM firsts GROUP BY c),
+days AS (SELECT c, n, CAST(unnest(range(0, DATE '2023-02-28' - c + 1)) AS INTEGER) AS i FROM sizes),
+seen AS (SELECT f.c, a.event_date - f.c AS i, count(*) AS k FROM firsts f JOIN active a USING (user_id) GROUP BY ALL)
+SELECT d.c AS cohort_day, d.i AS days_since, d.n AS cohort_users, coalesce(s.k, 0) AS active_users,
+       coalesce(s.k, 0) / d.n AS retention
+FROM days d LEFT JOIN seen s ON s.c = d.c AND s.i = d.i"""
+
+METRIC_DAILY_TOTALS_SQL = f"""WITH {VALID_EVENTS_CTE},
+months AS (SELECT DISTINCT CAST(date_trunc('month', event_date) AS DATE) AS m FROM hits WHERE event_date <= DATE '2023-02-28'),
+days AS (SELECT CAST(unnest(generate_series(m, last_day(m), INTERVAL 1 DAY)) AS DATE) AS day FROM months)
+SELECT 'site_hits' AS metric_name, d.day, coalesce(sum(h.h), 0) AS total, count(h.h) AS active_users
+FROM days d LEFT JOIN hits h ON h.event_date = d.day WHERE d.day <= DATE '2023-02-28' GROUP BY d.day"""

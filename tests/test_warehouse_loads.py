@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dimstack.plans import boxscores, graph, players, weblog
+from dimstack.plans import boxscores, graph, players, warehouse, weblog
 from dimstack.sources import storage, tables
 from dimstack.streaming import jobs as streams
 from support import data_dir, normalised
@@ -145,3 +145,36 @@ def test_season_rollup_and_team_edges(spark, scratch):
     assert {(e.subject_identifier, e.object_identifier, e.properties) for e in edges} == {
         ("50", "7", '{"seasons":[2001,2002]}'), ("50", "8", '{"seasons":[2001]}'),
     }
+
+
+def test_visits_end_after_a_long_pause(spark, scratch):
+    times = ["23:50:00", "23:20:00", "22:49:59.999999", "23:50:00"]  # made up, out of order
+    rows = [{"user_id": 1, "event_time": f"2023-01-01 {t}", "url": "/", "host": "a"} for t in times]
+    rows += [{"user_id": u, "event_time": "2023-01-02T00:20:00Z", "url": "/", "host": "a"} for u in (1, None)]
+    write(spark, scratch, "web_events", rows)
+    found = {(str(r.session_start)[8:], str(r.session_end)[8:], r.requests) for r in weblog.user_sessions(spark, scratch).collect()}
+    assert found == {("01 22:49:59.999999", "01 22:49:59.999999", 1), ("01 23:20:00", "02 00:20:00", 4)}
+
+
+def test_tiers_as_they_stood_in_the_season_of_the_game(spark, scratch):
+    write(spark, scratch, "player_seasons", [{"player_name": "x", "season": s, "gp": 9, "pts": p} for s, p in ((2001, 25.0), (2002, 5.0))])
+    write(spark, scratch, "games", [{"game_id": g, "game_date_est": dt.date(2002, 1, g), "season": s, "home_team_id": 7} for g, s in ((1, 2001), (2, 2002), (3, 2002))])
+    write(spark, scratch, "game_details", [
+        {"game_id": g, "team_id": 7, "player_id": p, "player_name": n, "pts": pts}
+        for g, p, n, pts in ((1, 50, "x", 30), (2, 50, "x", 4), (3, 50, "x", None), (3, 51, "unknown", None))
+    ])
+    found = {tuple(r) for r in warehouse.fact_points_by_tier(spark, scratch).collect()}
+    assert found == {(2001, "star", 1, 1, 30), (2002, "bad", 2, 1, 4), (2002, None, 1, 1, None)}
+
+
+def test_audit_finds_faults_in_stored_tables(spark, scratch):
+    folder = data_dir("sf0.001")
+    warehouse.build_warehouse(spark, folder, scratch)
+    report = lambda: {r.table_name: (r.row_count, r.bad_keys, r.bad_labels) for r in warehouse.warehouse_audit(spark, "none", scratch).collect()}
+    before = report()
+    assert len(before) == 7 and all(n > 0 for n, _, _ in before.values())
+    assert all(bad == (0, 0) for name, (_, *bad) in before.items() if name != "fact_game_details" for bad in [tuple(bad)])
+    path = os.path.join(scratch, "vertices")
+    wrong = [("1", "arena", "{}"), ("2", "arena", "{}"), ("2", "arena", "{}"), (None, "arena", "{}")]
+    storage.write_table(spark.createDataFrame(wrong, graph.VERTICES_TABLE), path, ["type"])
+    assert report() == before | {"vertices": (before["vertices"][0] + 4, 2, 4)}
