@@ -109,11 +109,12 @@ def similar_groups(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes, counts = [], [], [], []
+            sizes, keys, prefixes, counts, odd = [], [], [], [], []
             for values in shingle_sets(batch.column(1).to_pylist(), width):
                 n = len(values)
                 sizes.append(n)
                 counts.append(np.minimum(np.bincount(values >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes())
+                odd.append(np.packbits(np.bincount(values >> np.uint64(57), minlength=128) % 2 == 1))
                 keys.append((mix(values, 11).sum(dtype=np.uint64), mix(values, 23).sum(dtype=np.uint64)))
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 if len(known) and n:
@@ -123,15 +124,17 @@ def similar_groups(
                     values = np.concatenate([values[~frequent], late])
                 prefixes.append(values[:keep].view(np.int64))
             keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
+            odd = np.array(odd, np.uint8).reshape(-1, 16).view(np.int64)
             ends = np.cumsum([0] + [len(p) for p in prefixes])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))),
-                 pa.array(counts, pa.binary())],
-                names=["id", "n", "key1", "key2", "prefix", "counts"],
+                 pa.array(counts, pa.binary()), pa.array(odd[:, 0]), pa.array(odd[:, 1])],
+                names=["id", "n", "key1", "key2", "prefix", "counts", "odd1", "odd2"],
             )
 
-    sets = staged(docs.mapInArrow(index, "id long, n long, key1 long, key2 long, prefix array<long>, counts binary"), "jaccard")
+    columns = "id long, n long, key1 long, key2 long, prefix array<long>, counts binary, odd1 long, odd2 long"
+    sets = staged(docs.mapInArrow(index, columns), "jaccard")
     filled = sets.where("n > 0 and id is not null")
     classes = staged(filled.groupBy("key1", "key2").agg(F.min("id").alias("leader")), "jaccard")
     members = filled.select("id", "key1", "key2").join(classes, ["key1", "key2"])
@@ -167,13 +170,17 @@ def similar_groups(
     rooted = rooted.withColumn("root", F.coalesce("root", "id"))
     open_values = rooted.groupBy("value").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("value")
     rooted = staged(rooted.join(open_values, "value"), "jaccard")
+    # In 128 buckets of hashes, those with an odd number of values in one set and an even number in
+    # the other each hold a value that the sets don't share.
+    rooted = rooted.join(sets.select("id", "n", "odd1", "odd2"), ["id", "n"])
     # Lists are cut into blocks by size: a set only meets its own block and the next smaller one.
     block = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9).cast("int")
-    left = rooted.select("value", F.explode(F.array(block, block - 1)).alias("block"), F.col("id").alias("a"), F.col("n"), F.col("place").alias("i"), F.col("root").alias("r"))
-    right = rooted.select("value", block.alias("block"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("place").alias("j"), F.col("root").alias("q"))
+    left = rooted.select("value", F.explode(F.array(block, block - 1)).alias("block"), F.col("id").alias("a"), F.col("n"), F.col("place").alias("i"), F.col("root").alias("r"), "odd1", "odd2")
+    right = rooted.select("value", block.alias("block"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("place").alias("j"), F.col("root").alias("q"), F.col("odd1").alias("other1"), F.col("odd2").alias("other2"))
     rest = left.join(right, ["value", "block"]).where("r <> q and (n > m or (n = m and a > b))")
     # Values before the meeting place are not shared, so the overlap is at most what follows it.
     rest = rest.where(f"least(n - i, m - j) * {100 + percent} >= {percent} * (n + m)")
+    rest = rest.where(f"(bit_count(odd1 ^ other1) + bit_count(odd2 ^ other2)) * {100 + percent} <= {100 - percent} * (n + m)")
     rest = _in_reach(rest, percent).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "jaccard")
     links = links.unionByName(_linked(rest, sets, docs, width, percent)).unionByName(same)
