@@ -10,6 +10,9 @@ Sets in one list are often copies of each other.  Each is first compared with
 one leader of its list, and what is found there answers for the others: pairs
 already known to be in one group are not compared again.  The rest are
 compared one by one, so no link between groups is lost.
+
+Links are counted afterwards, inside the groups: a group is cut into blocks of
+sets, and each pair of blocks is compared as a whole by a matrix product.
 """
 
 from __future__ import annotations
@@ -69,6 +72,29 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     return out
 
 
+def _key(values: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two sums that tell sets apart."""
+    return mix(values, 11).sum(dtype=np.uint64), mix(values, 23).sum(dtype=np.uint64)
+
+
+def overlaps(sets: list[np.ndarray], split: int) -> np.ndarray:
+    """How many values each set before ``split`` shares with each from there on; with 0, all with all."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, cols, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    held = shared[cols]
+    rows, cols = rows[held], (np.cumsum(shared) - 1)[cols[held]]
+    order = np.argsort(cols)
+    rows, cols = rows[order], cols[order]
+    out = np.zeros((split or len(sets), len(sets) - split), np.int64)
+    for start in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(cols, [start, start + 4096])
+        held = np.zeros((len(sets), cols[b - 1] - start + 1), np.float32)
+        held[rows[a:b], cols[a:b] - start] = 1
+        out += (held[: split or None] @ held[split:].T).astype(np.int64)
+    return out
+
+
 def _frequent(docs: DataFrame, text_col: str, width: int, sample: int) -> np.ndarray:
     """Values common in a bounded sample of documents, the most common last.
 
@@ -94,13 +120,16 @@ def similar_groups(
     width: int = 4,
     percent: int = 85,
     sample: int = 5_000,
+    count_links: bool = False,
 ) -> DataFrame:
-    """``n_shingles`` and ``component_id`` of every document.
+    """``n_shingles`` and ``component_id`` of every document, and with ``count_links`` also ``n_links``.
 
     Two documents link when ``100 * intersection >= percent * union`` of their
     sets; the component is the smallest id reachable by links.  Null, empty
     and blank texts link with nothing.  Ids must be integers; a repeated id
     stands for one node, and a null id is kept with a null component.
+    ``n_links`` is the number of other rows that a row links with, equal ones
+    included; it is null where the id is.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     common = _frequent(docs, "text", width, sample)
@@ -114,7 +143,7 @@ def similar_groups(
                 n = len(values)
                 sizes.append(n)
                 counts.append(np.minimum(np.bincount(values >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes())
-                keys.append((mix(values, 11).sum(dtype=np.uint64), mix(values, 23).sum(dtype=np.uint64)))
+                keys.append(_key(values))
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, values), len(known) - 1)
@@ -133,8 +162,8 @@ def similar_groups(
 
     sets = staged(docs.mapInArrow(index, "id long, n long, key1 long, key2 long, prefix array<long>, counts binary"), "jaccard")
     filled = sets.where("n > 0 and id is not null")
-    classes = staged(filled.groupBy("key1", "key2").agg(F.min("id").alias("leader")), "jaccard")
-    members = filled.select("id", "key1", "key2").join(classes, ["key1", "key2"])
+    classes = staged(filled.groupBy("key1", "key2").agg(F.min("id").alias("leader"), F.count("id").alias("copies"), F.first("n").alias("n")), "jaccard")
+    members = filled.select("id", "key1", "key2").join(classes.select("key1", "key2", "leader"), ["key1", "key2"])
     same = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
     entries = filled.join(classes.select(F.col("leader").alias("id")), "id", "left_semi").dropDuplicates(["id"])
@@ -178,10 +207,56 @@ def similar_groups(
     rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "jaccard")
     links = links.unionByName(_linked(rest, sets, docs, width, percent)).unionByName(same)
     roots = connected(links)
-    return (
-        sets.select("id", "n").join(roots, sets["id"] == roots["node"], "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id"))
-    )
+    out = [F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")]
+    sets = sets.select("id", "n", "key1", "key2")
+    if count_links:
+        sets = sets.join(_link_counts(classes, roots, docs, width, percent), ["key1", "key2"], "left")
+        out.append(F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).cast("long").alias("n_links"))
+    return sets.join(roots, sets["id"] == roots["node"], "left").select(*out)
+
+
+def _link_counts(classes: DataFrame, roots: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``links`` of each set that has any: the rows with an equal or a similar set, without the row itself.
+
+    Linked sets are always in one group, so only sets of one group are compared.
+    """
+    rooted = classes.join(roots, classes["leader"] == roots["node"], "left").withColumn("root", F.coalesce("root", "leader"))
+    blocks = F.ceil(F.greatest(F.count("n") / 256, F.sum("n") / 400_000)).alias("blocks")
+    several = rooted.groupBy("root").agg(F.count("n").alias("sets"), blocks).where("sets > 1").select("root", "blocks")
+    placed = rooted.join(several, "root").withColumn("block", F.pmod(F.xxhash64("key1", "key2"), "blocks"))
+    placed = staged(placed.select("leader", "key1", "key2", "n", "copies", "root", "block", "blocks"), "jaccard")
+    asked = staged(placed.select(F.col("leader").alias("id")).distinct(), "jaccard")
+    texts = docs.join(asked, "id", "left_semi").withColumnRenamed("id", "leader")
+    # Each block meets every block of its group, itself included.
+    tiles = placed.join(texts, "leader").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    tiles = tiles.select("root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "key1", "key2", "copies", "text")
+
+    def count(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("block")
+        keys = np.stack([tile[k].to_numpy() for k in ("key1", "key2")], axis=1)
+        found = shingle_sets(tile["text"].to_pylist(), width)
+        # A repeated id brings all its texts: each set is taken once, from a text that has it.
+        own = {tuple(k): i for i, (k, s) in enumerate(zip(keys.tolist(), found, strict=True)) if np.array_equal(np.array(_key(s)).view(np.int64), k)}
+        at = np.array(sorted(own.values()))
+        found = [found[i] for i in at]
+        sizes, copies, block = np.array([len(s) for s in found]), tile["copies"].to_numpy()[at], tile["block"].to_numpy()[at]
+        one_block = tile["x"][0] == tile["y"][0]
+        split = 0 if one_block else int(np.searchsorted(block, tile["y"][0].as_py()))
+        if one_block or 0 < split < len(found):
+            common = overlaps(found, split)
+            near = 100 * common >= percent * (sizes[: split or None, None] + sizes[None, split:] - common)
+            if one_block:
+                np.fill_diagonal(near, False)
+            links = near @ copies[split:]
+            if not one_block:
+                links = np.concatenate([links, copies[:split] @ near])
+        else:
+            links = np.zeros(len(found), np.int64)
+        return pa.table({"key1": keys[at, 0], "key2": keys[at, 1], "more": links})
+
+    more = tiles.groupBy("root", "x", "y").applyInArrow(count, "key1 long, key2 long, more long").groupBy("key1", "key2").agg(F.sum("more").alias("more"))
+    links = classes.join(more, ["key1", "key2"], "left").select("key1", "key2", (F.col("copies") - 1 + F.coalesce("more", F.lit(0))).alias("links"))
+    return staged(links.where("links > 0"), "jaccard")
 
 
 def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:

@@ -55,8 +55,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
-    return jaccard.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles, and each one's number of links."""
+    return jaccard.similar_groups(table(spark, folder, "documents"), width=4, percent=85, count_links=True)
 
 
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,21 @@ def test_similar_groups(spark, texts):
     assert jaccard.similar_groups(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_every_link_is_counted(spark):
+    """Also between documents already known to be in one group, and across the blocks of a large one."""
+    rng = random.Random(5)
+    base = words(rng, 300).split()
+    family = [" ".join([*base[:at], "changed", *base[at + 1 :]]) for at in rng.sample(range(300), 290)]
+    far = [" ".join([*base[:at], *words(rng, 30).split(), *base[at + 30 :]]) for at in range(0, 250, 50)]
+    texts = [*family, *far, *family[:3], family[0], "alone", None, "", words(rng, 50)]
+    sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set() for w in ((t or "").split() for t in texts)]
+    want = [sum(i != j and 100 * len(x & y) >= 85 * len(x | y) for j, y in enumerate(sets) if x and y) for i, x in enumerate(sets)]
+    got = jaccard.similar_groups(frame(spark, texts), count_links=True).collect()
+    assert [r.n_links for r in sorted(got, key=lambda r: r.doc_id)] == want
+    assert max(want) > 256
+    assert jaccard.similar_groups(frame(spark, texts).limit(0), count_links=True).count() == 0
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(1)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(120, 6)).round(1)]
