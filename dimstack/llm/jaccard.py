@@ -95,9 +95,11 @@ def overlaps(sets: list[np.ndarray], split: int) -> np.ndarray:
     return out
 
 
-def _frequent(docs: DataFrame, text_col: str, width: int, sample: int) -> np.ndarray:
+def _frequent(docs: DataFrame, width: int, sample: int) -> np.ndarray:
     """Values common in a bounded sample of documents, the most common last.
 
+    Only hashes of ids are sorted to choose the sample; texts stay where they are.
+
     They only decide the order of values, which may be any: a poor sample
     costs time, never a link.
     """
@@ -107,7 +109,9 @@ def _frequent(docs: DataFrame, text_col: str, width: int, sample: int) -> np.nda
             sets = shingle_sets(batch.column(0).to_pylist(), width)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["gram"])
 
-    some = docs.select(text_col).orderBy(F.xxhash64(text_col)).limit(sample)
+    docs = docs.where("id is not null")
+    last = docs.select(F.xxhash64("id").alias("hash")).orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    some = docs.where(F.xxhash64("id") <= F.lit(last).cast("long")).select("text")
     often = some.mapInArrow(grams, "gram long").groupBy("gram").count().where(f"count > {max(3, sample // 500)}")
     rows = often.orderBy(F.desc("count"), "gram").limit(50_000).collect()
     return np.array([r["gram"] for r in reversed(rows)], np.int64).view(np.uint64)
@@ -132,7 +136,7 @@ def similar_groups(
     included; it is null where the id is.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    common = _frequent(docs, "text", width, sample)
+    common = _frequent(docs, width, sample)
     ranked = np.argsort(common)
     known = common[ranked]
 

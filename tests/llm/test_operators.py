@@ -94,6 +94,21 @@ def test_every_link_is_counted(spark):
     assert jaccard.similar_groups(frame(spark, texts).limit(0), count_links=True).count() == 0
 
 
+def test_sampled_texts_are_not_gathered(monkeypatch, spark):
+    df = frame(spark, ["one two three four five"] * 40)
+    plans, run = [], type(df).mapInArrow
+
+    def noted(self, *args, **kwargs):
+        plans.append((self.count(), self._jdf.queryExecution().executedPlan().toString()))
+        return run(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(df), "mapInArrow", noted)
+    jaccard.similar_groups(df, sample=10)
+    rows, plan = plans[0]
+    assert rows == 10
+    assert "TakeOrdered" not in plan and "SinglePartition" not in plan
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(1)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(120, 6)).round(1)]
