@@ -5,12 +5,13 @@ decomposition gives the latent space they span.  Overlapping windows of each
 document are folded into that space; windows close to an item are candidates.
 A candidate counts as a leak when the longest common subsequence of words
 covers most of the item, and, if the item has an answer, the answer is there
-too.
+too.  Items of a few words count only where all their words stand together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WINDOW = 64  # words
+SHORT = 8  # items with fewer words are searched as phrases
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -89,6 +91,28 @@ class LatentIndex:
             yield self.ids[item], share, first
 
 
+class PhraseIndex:
+    """Short benchmark items, by their first word."""
+
+    def __init__(self, ids: list[int], items: list[list[bytes]], answers: list[list[bytes]]):
+        self.starting: dict[bytes, list[tuple[int, list[bytes], list[bytes]]]] = {}
+        for id_, item, answer in zip(ids, items, answers, strict=True):
+            self.starting.setdefault(item[0], []).append((id_, item, answer))
+
+    def search(self, text: str | None) -> Iterator[tuple[int, float, int]]:
+        """Items whose words all follow each other in a document: id, covered share, first word."""
+        words = words_of(text)
+        done = set()
+        for at, word in enumerate(words):
+            for place, (id_, item, answer) in enumerate(self.starting.get(word, ())):
+                if (word, place) in done or words[at : at + len(item)] != item:
+                    continue
+                around = words[max(0, at - WINDOW) : at + len(item) + WINDOW]
+                if common_subsequence(answer, around) == len(answer):
+                    done.add((word, place))
+                    yield id_, 1.0, at
+
+
 def _document_frequency(docs: DataFrame, text_col: str, terms: list[bytes]) -> tuple[int, np.ndarray]:
     """Number of documents, and in how many each benchmark word occurs."""
     places = {w: i for i, w in enumerate(terms)}
@@ -152,10 +176,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and benchmark item found in it: id, ``item_id``,
     ``overlap`` (share of the item's words found in order) and ``first_word``.
+    Items with fewer than eight words must be there word for word.
 
     Items are searched in blocks of at most ``block``, so what each task holds
-    is bounded.  Items with fewer than eight words say too little and are not
-    searched; null and empty texts have no leaks.
+    is bounded.  Null and empty texts have no leaks.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
@@ -166,18 +190,22 @@ def find_leaks(
     for number in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number)
         rows = [(r["id"], words_of(r["text"]), words_of(r["answer"])) for r in part.collect()]
-        rows = [r for r in rows if len(r[1]) >= 8]
-        if not rows:
+        searches = []
+        if short := [r for r in rows if 0 < len(r[1]) < SHORT]:
+            searches.append(PhraseIndex(*(list(c) for c in zip(*short, strict=True))).search)
+        if rows := [r for r in rows if len(r[1]) >= SHORT]:
+            terms = sorted({w for _, words, _ in rows for w in words})
+            total, seen = _document_frequency(docs, text_col, terms)
+            idf = dict(zip(terms, np.log((total + 1) / (seen + 1)) + 0.01, strict=True))
+            basis = latent_basis(part, idf, min(rank, len(terms)))
+            index = LatentIndex(*(list(c) for c in zip(*rows, strict=True)), idf, basis)
+            searches.append(partial(index.search, near=near, cover=cover))
+        if not searches:
             continue
-        terms = sorted({w for _, words, _ in rows for w in words})
-        total, seen = _document_frequency(docs, text_col, terms)
-        idf = dict(zip(terms, np.log((total + 1) / (seen + 1)) + 0.01, strict=True))
-        basis = latent_basis(part, idf, min(rank, len(terms)))
-        index = LatentIndex(*(list(c) for c in zip(*rows, strict=True)), idf, basis)
 
-        def search(batches: Iterator[pa.RecordBatch], index: LatentIndex = index) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], searches: list[Callable] = searches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = [(i, *hit) for i, text in enumerate(batch.column(1)) for hit in index.search(text.as_py(), near, cover)]
+                hits = [(i, *hit) for i, text in enumerate(batch.column(1)) for find in searches for hit in find(text.as_py())]
                 rows, items, shares, firsts = zip(*hits, strict=True) if hits else ((),) * 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()), pa.array(shares, pa.float64()),

@@ -189,10 +189,20 @@ def test_leaks(spark):
     texts = [f"{words(rng, 300)} {items[1]}. {words(rng, 50)}", " ".join(reworded).upper().replace("É", "é"), words(rng, 500), None, "", "too short"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontaminate.find_leaks(frame(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 0)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 0), (5, 3)}
     assert decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up questions and answers.
+    items = [(0, "Who painted the blue barn?", "Orla Venn"), (1, "!?", None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    texts = ["So: who painted  the blue barn? It was Orla Venn.", "who painted the blue barn", "who painted the old blue barn? Orla Venn", None]
+    found = lambda **more: {(r.doc_id, r.item_id, r.overlap, r.first_word) for r in decontaminate.find_leaks(frame(spark, texts), benchmark, **more).collect()}
+    assert found() == {(0, 0, 1.0, 1), (1, 0, 1.0, 0)}
+    assert found(answer_col="answer") == {(0, 0, 1.0, 1)}
+
+
 def test_toxic_words_are_learnt_and_found_when_altered(spark):
     # An invented insult, so that the labels decide what is toxic.
     rng = random.Random(7)
