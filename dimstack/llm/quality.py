@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 GOOD, BAD, NONE = "1", "0", "-"
 SIZE = 1 << 16
+LONGEST = 40  # characters of a word that share one outline
 
 _LETTERS = bytes([*range(65, 91), *range(97, 123), *range(128, 256)])
 _UPPER = bytes(range(65, 91))
@@ -97,9 +98,17 @@ def estimate(patterns: dict[str, int], rounds: int = 60) -> LabelModel:
     return model
 
 
+def pieces(text: str) -> list[str]:
+    """The words of a text, long ones cut into parts, so that text without spaces is judged by all of it."""
+    words = text.split()
+    if max(map(len, words), default=0) > LONGEST:
+        return [w[at : at + LONGEST] for w in words for at in range(0, len(w), LONGEST)]
+    return words
+
+
 def shape(word: str) -> int:
     """Hash of a word's outline: letter case, digits and other characters, runs shortened."""
-    outline = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word[:40])
+    outline = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word)
     return zlib.crc32(_RUN.sub(r"\1\1", outline).encode("utf-8", "replace")) % SIZE
 
 
@@ -113,7 +122,7 @@ class Scorer:
         return {**self.__dict__, "known": {}}
 
     def score(self, text: str, remember: int = 500_000) -> float:
-        words = text.split()
+        words = pieces(text)
         known = self.known
         if len(known) > remember:
             known.clear()
@@ -162,7 +171,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(posterior[votes(t)], Counter(map(shape, t.split()))) for t in batch.column(0).to_pylist()]
+            found = [(posterior[votes(t)], Counter(map(shape, pieces(t)))) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p for p, _ in found], pa.float64()), pa.array([list(s) for _, s in found], pa.list_(pa.int32())),
                  pa.array([list(s.values()) for _, s in found], pa.list_(pa.int32()))], names=["good", "shapes", "times"],

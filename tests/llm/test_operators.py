@@ -226,3 +226,10 @@ def test_quality_without_labels(spark):
     assert sum(rows[i] == (i not in bad) for i in range(300)) >= 295
     assert rows[300] == rows[301] == 0
     assert quality.judge_quality(frame(spark, texts).limit(0)).count() == 0
+
+
+def test_long_words_are_judged_to_their_end():
+    scorer = quality.Scorer(np.zeros(quality.SIZE), 0.0)
+    scorer.weights[quality.shape("%9" * 20)] = -5
+    assert scorer.score("a" * 40) == 0.5
+    assert scorer.score("a" * 40 + "%9" * 20) < 0.1
