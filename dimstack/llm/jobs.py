@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstack.llm import decontaminate, jaccard, licenses, packing, quality, sharding, suffixes, tokencount, topk, toxicity
+from dimstack.llm import (
+    alignment,
+    decontaminate,
+    infilling,
+    jaccard,
+    licenses,
+    packing,
+    quality,
+    sharding,
+    suffixes,
+    tokencount,
+    topk,
+    toxicity,
+)
 from dimstack.llm.common import table
 
 
@@ -67,3 +80,19 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage's id."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece BPE cover every document."""
+    paths = [_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokens(table(spark, folder, "documents"), *paths)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that."""
+    rows = infilling.fill_in_middle(table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text, 256)
+    text = infilling.restored(F.col("output"), F.col("form"))
+    return rows.withColumn("restored_sha256", digest(text)).withColumn("output", digest(F.col("output"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("output").alias("output_sha256"), "restored_sha256"
+    )

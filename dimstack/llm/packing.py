@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,27 @@ class ByteBpe:
         import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self.tokenizer = Tokenizer.from_file(path)
+        specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         names = _byte_names()
-        ranks = {bytes(names[c] for c in word): i for word, i in tokenizer.get_vocab().items() if word not in specials}
+        vocabulary = self.tokenizer.get_vocab().items()
+        ranks = {bytes(names[c] for c in word): i for word, i in vocabulary if word not in specials}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=specials)
 
+    def tokens(self) -> list[bytes]:
+        """The bytes of every id."""
+        return [self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)]
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """Token ids; unless ``special``, the strings of special tokens are ordinary text."""
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+        except ValueError:  # the faster encoder gives up on white space of about a million characters
+            self.tokenizer.encode_special_tokens = not special
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return self.ids(text).astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
