@@ -224,9 +224,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
             for row, text, own in zip(rows, group_hashes(written, groups.tolist()), np.split(pairs, np.cumsum(size)[:-1]), strict=True):
                 hashes[row], links[row] = text, own
         items, codes, totals = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-        codes = codes.astype(np.int32).tobytes()
-        ends = 4 * np.cumsum(numbers[:, 3])
-        linked = pa.array([codes[e - 4 * n : e] for e, n in zip(ends.tolist(), numbers[:, 3].tolist(), strict=True)], pa.binary())
+        codes = codes.astype(np.min_scalar_type(len(items)))
+        linked = pa.array([x.tobytes() for x in np.split(codes, np.cumsum(numbers[:-1, 3]))], pa.binary())
         columns = [batch.column(0), *(pa.array(c) for c in numbers.T), pa.array(hashes), linked]
         return columns, pa.array(items), pa.array(totals)
 
@@ -244,7 +243,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
         place = answers["place"].to_numpy()
         total, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
         total[place], best[place] = answers["total"].to_numpy(), answers["best"].to_numpy()
-        codes = [np.frombuffer(x.as_py(), np.int32) for x in rows["links"]]
+        number = np.min_scalar_type(len(place))
+        codes = [np.frombuffer(x.as_py(), number) for x in rows["links"]]
         new = [pa.array([int(side[c].sum()) for c in codes], pa.int64()) for side in (best, total)]
         out = rows.select([id_col, "n_a", "n_b", "n_groups", "n_links"])
         return out.append_column("n_best", new[0]).append_column("count_sum", new[1]).append_column("groups_sha256", rows["groups_sha256"])

@@ -15,6 +15,7 @@ from dimstack.llm import (
     licenses,
     packing,
     quality,
+    recurrent,
     sharding,
     suffixes,
     tokencount,
@@ -96,3 +97,11 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("restored_sha256", digest(text)).withColumn("output", digest(F.col("output"))).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("output").alias("output_sha256"), "restored_sha256"
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10-probability of every document, by a model trained on six documents in seven."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return recurrent.score_texts(table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
