@@ -60,7 +60,7 @@ def encoded_blocks(
 
     full = f"block long, {schema}, items array<{item}>, numbers array<long>"
     names = docs.sparkSession.createDataFrame([], full).columns
-    both = staged(docs.mapInArrow(run, full), job)
+    both = staged(docs.mapInArrow(run, full), job, "zstd")
     listed = both.select("block", F.posexplode(F.arrays_zip("items", "numbers")).alias("place", "_item"))
     return both.drop("items", "numbers"), listed.select(
         "block", "place", F.col("_item.items").alias("item"), F.col("_item.numbers").alias("number")

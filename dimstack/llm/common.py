@@ -14,11 +14,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.join(folder, f"{name}.parquet"))
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, so
     that several later steps can use it and survive the loss of an executor."""
     path = storage.run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

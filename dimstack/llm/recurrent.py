@@ -113,44 +113,49 @@ def _gates(w: dict, before: np.ndarray, starts: np.ndarray, h: np.ndarray, keep:
     return states, h
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
+def _shares(logits: np.ndarray) -> np.ndarray:
+    """Softmax of every row."""
+    np.exp(np.minimum(logits, 80, out=logits), out=logits)
+    logits *= (1 / (logits @ np.ones(logits.shape[1], logits.dtype)))[:, None]
     return logits
 
 
 def _output(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each target, class first and then symbol; with ``grads``, also the gradient of the states."""
     classes = len(w["class_bias"])
-    of_class, place = np.divmod(target, classes)
-    every = np.arange(len(target))
-    p = _softmax(states @ w["class"] + w["class_bias"])
-    logs = np.log(p[every, of_class])
-    back = None
+    of_class = (target // classes).astype(np.int16)
+    order = np.argsort(of_class, kind="stable")  # so that each class is one slice
+    states, place, of_class = states[order], target[order] % classes, of_class[order]
+    every = np.arange(len(order))
+    p = _shares(states @ w["class"] + w["class_bias"])
+    chance, back = p[every, of_class], None
     if grads is not None:
         p[every, of_class] -= 1
         grads["class"] += states.T @ p
-        grads["class_bias"] += p.sum(0)
+        grads["class_bias"] += np.ones(len(p), p.dtype) @ p
         back = p @ w["class"].T
-    order = np.argsort(of_class, kind="stable")
-    ends = np.cumsum(np.bincount(of_class, minlength=classes))
+    ends = np.cumsum(np.bincount(of_class, minlength=classes)).tolist()
     for c, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
         if start == end:
             continue
-        rows = order[start:end]
-        own, right = states[rows], place[rows]
-        q = _softmax(own @ w["symbols"][c] + w["symbol_bias"][c])
-        logs[rows] += np.log(q[every[: end - start], right])
+        own, rows, right = states[start:end], every[: end - start], place[start:end]
+        q = _shares(own @ w["symbols"][c] + w["symbol_bias"][c])
+        chance[start:end] *= q[rows, right]
         if grads is not None:
-            q[every[: end - start], right] -= 1
+            q[rows, right] -= 1
             grads["symbols"][c] += own.T @ q
-            grads["symbol_bias"][c] += q.sum(0)
-            back[rows] += q @ w["symbols"][c].T
+            grads["symbol_bias"][c] += np.ones(len(q), q.dtype) @ q
+            back[start:end] += q @ w["symbols"][c].T
+    logs = np.empty_like(chance)
+    logs[order] = np.log(np.maximum(chance, 1e-30))
+    if grads is not None:
+        unsorted = np.empty_like(back)
+        unsorted[order] = back
+        back = unsorted
     return logs, back
 
 
-def log_probabilities(model: Model, texts: list[np.ndarray], width: int = 256, window: int = 32) -> np.ndarray:
+def log_probabilities(model: Model, texts: list[np.ndarray], width: int = 1024, window: int = 16) -> np.ndarray:
     """Natural log-probability of every text; the state runs through each from its start to its end."""
     out = np.zeros(len(texts))
     if not texts:
@@ -189,8 +194,9 @@ def gradient(model: Model, before: np.ndarray, starts: np.ndarray, target: np.nd
         later = np.where(starts[t][:, None], np.float32(0), d * z + to_state[t] @ w["state"].T)
     grads["state"] += np.concatenate(kept["h"]).T @ to_state.reshape(-1, 3 * size)
     grads["state_bias"] += to_state[:, :, 2 * size :].sum((0, 1))
-    order = np.argsort(before.ravel(), kind="stable")
-    symbols, first = np.unique(before.ravel()[order], return_index=True)
+    came = before.ravel().astype(np.uint16)
+    order = np.argsort(came, kind="stable")
+    symbols, first = np.unique(came[order], return_index=True)
     grads["inputs"][symbols] += np.add.reduceat(to_inputs.reshape(-1, 3 * size)[order], first)
     flat /= max(1, here.sum())
     return flat, after, -float(logs.mean()) if len(logs) else 0.0
@@ -199,7 +205,7 @@ def gradient(model: Model, before: np.ndarray, starts: np.ndarray, target: np.nd
 class Trainer:
     """Improves its own copy of a model, window by window (Adam steps)."""
 
-    def __init__(self, model: Model, rate: float, width: int = 128, window: int = 16, longest: int = 2048):
+    def __init__(self, model: Model, rate: float, width: int = 512, window: int = 8, longest: int = 1024):
         self.model = Model(model.classes, model.size, model.values.copy())
         self.rate, self.width, self.window, self.longest = rate, width, window, longest
         self.mean, self.square, self.steps = np.zeros_like(model.values), np.zeros_like(model.values), 0
@@ -226,11 +232,14 @@ class Trainer:
             self.model.values -= rate * self.mean / (np.sqrt(self.square) + 1e-6)
 
 
-def train(texts: DataFrame, model: Model, rounds: int = 4, rate: float = 0.01, at_once: int = 1 << 19) -> Model:
+def train(texts: DataFrame, model: Model, tokens: int, rounds: int = 4, rate: float = 0.015, at_once: int = 1 << 20) -> Model:
     """Train on the ``symbols`` (binary, two bytes each) of all rows, each in one round.
 
-    Only the averaged weights reach the driver, whatever the number of tasks.
+    Every task gets about ``at_once`` of the ``tokens`` or more, so that
+    weights are few beside texts.  Only their averages reach the driver,
+    whatever the number of tasks.
     """
+    tasks = max(1, tokens // rounds // at_once)
     for step in range(rounds):
         start = Trainer(model, rate * (1 - step / rounds))
 
@@ -246,7 +255,7 @@ def train(texts: DataFrame, model: Model, rounds: int = 4, rate: float = 0.01, a
             trainer.learn(held)
             seen += size
             if seen:
-                parts = [trainer.model.values[at : at + CHUNK] * np.float64(seen) for at in range(0, len(model.values), CHUNK)]
+                parts = [trainer.model.values[at : at + CHUNK] for at in range(0, len(model.values), CHUNK)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64()), pa.array([p.tobytes() for p in parts])],
                     names=["chunk", "tokens", "weights"],
@@ -256,7 +265,7 @@ def train(texts: DataFrame, model: Model, rounds: int = 4, rate: float = 0.01, a
             sums, tokens = {}, {}
             for batch in batches:
                 for chunk, seen, weights in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    sums[chunk] = sums.get(chunk, 0) + np.frombuffer(weights, np.float64)
+                    sums[chunk] = sums.get(chunk, 0) + np.frombuffer(weights, np.float32) * np.float64(seen)
                     tokens[chunk] = tokens.get(chunk, 0) + seen
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sums), pa.int32()), pa.array(list(tokens.values()), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
@@ -264,7 +273,7 @@ def train(texts: DataFrame, model: Model, rounds: int = 4, rate: float = 0.01, a
             )
 
         schema = "chunk int, tokens long, weights binary"
-        some = texts.where(F.col("_round") % rounds == step).select("symbols")
+        some = texts.where(F.col("_round") % rounds == step).select("symbols").coalesce(tasks)
         sums = some.mapInArrow(improve, schema).repartition(8, "chunk").mapInArrow(add, schema).collect()
         if sums:
             chunks = [np.frombuffer(r["weights"], np.float64) / r["tokens"] for r in sorted(sums, key=lambda r: r["chunk"])]
@@ -293,9 +302,9 @@ def _encode(batch: pa.RecordBatch) -> tuple[list[pa.Array], pa.Array, pa.Array]:
 def score_texts(
     docs: DataFrame,
     learn: Column,
-    classes: int = 48,
-    groups: int = 256,
-    size: int = 32,
+    classes: int = 40,
+    groups: int = 600,
+    size: int = 24,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -316,7 +325,7 @@ def score_texts(
         _encode, f"`{id_col}` {kind}, learnt boolean, words binary", "binary", "language-model",
     )
     group = F.pmod(F.xxhash64(F.substring("word", -3, 3)), F.lit(groups)).cast("int")
-    words = staged(items.groupBy(F.col("item").alias("word")).agg(F.sum("number").alias("count")).withColumn("group", group), "words")
+    words = staged(items.groupBy(F.col("item").alias("word")).agg(F.sum("number").alias("count")).withColumn("group", group), "words", "zstd")
     single = classes * classes - groups
     common = words.where("count > 0").orderBy(F.desc("count"), "word").limit(single).select("word").collect()
     common = docs.sparkSession.createDataFrame([(r["word"], i) for i, r in enumerate(common)], "_word binary, place int")
@@ -324,26 +333,23 @@ def score_texts(
     counts = np.zeros(classes * classes)
     known = F.count_if(F.col("count") > 0)
     rare = words.where("place is null").groupBy("group").agg(F.sum("count").alias("tokens"), known.alias("words")).collect()
+    mass = np.ones(classes * classes)  # of all words of a group, with one more for those that training texts lack
     for r in rare:
         counts[single + r["group"]] = r["tokens"]
+        mass[single + r["group"]] += r["tokens"] + r["words"]
     for r in words.where("place is not null").select("place", "count").collect():
         counts[r["place"]] = r["count"]
     total, distinct = int(counts.sum()), common.count() + sum(r["words"] for r in rare)
-    rare = docs.sparkSession.createDataFrame([(r["group"], r["tokens"] + r["words"] + 1) for r in rare], "group int, _mass long")
-    answers = (
-        items.select(F.col("block").alias("_block"), F.col("place").alias("at"), "item")
-        .join(words.join(F.broadcast(rare), "group", "left"), F.col("item") == F.col("word"))
-        .select(
-            "_block", "at", "count",
-            F.coalesce("place", single + F.col("group")).alias("symbol"),
-            F.when(F.col("place").isNull(), F.log10((F.col("count") + 1) / F.col("_mass"))).otherwise(0.0).alias("share"),
-        )
-    )
+    words = words.select("word", "count", F.coalesce("place", single + F.col("group")).alias("symbol"))
+    answers = items.select(F.col("block").alias("_block"), F.col("place").alias("at"), F.col("item").alias("word"))
+    answers = answers.join(words, "word").select("_block", "at", "count", "symbol")
 
     def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         order = np.argsort(answers["at"].to_numpy())
-        count, symbol, share = (answers[c].to_numpy()[order] for c in ("count", "symbol", "share"))
-        base, symbol = np.log10((count + 1) / (total + distinct + 1)), symbol.astype(np.uint16)
+        count, symbol = (answers[c].to_numpy()[order] for c in ("count", "symbol"))
+        base = np.log10((count + 1) / (total + distinct + 1))
+        share = np.where(symbol < single, 0.0, np.log10((count + 1) / mass[symbol]))
+        symbol = symbol.astype(np.uint16)
         texts = [np.frombuffer(w.as_py(), np.int32) for w in rows["words"]]
         new = {
             "n_tokens": pa.array([len(t) for t in texts], pa.int64()),
@@ -356,8 +362,8 @@ def score_texts(
 
     counted = f"`{id_col}` {kind}, learnt boolean, n_tokens long, n_known long, base_score double, "
     found = rows.groupBy("block").cogroup(answers.groupBy("_block")).applyInArrow(look_up, counted + "share double, symbols binary")
-    found = staged(found.withColumn("_round", hashed_slice([id_col])), "language-model-texts")
-    model = train(found.where("learnt"), Model.fresh(counts, classes, size))
+    found = staged(found.withColumn("_round", hashed_slice([id_col])), "language-model-texts", "zstd")
+    model = train(found.where("learnt"), Model.fresh(counts, classes, size), total)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
