@@ -304,7 +304,7 @@ def score_texts(
     learn: Column,
     classes: int = 40,
     groups: int = 600,
-    size: int = 24,
+    size: int = 16,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
