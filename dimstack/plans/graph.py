@@ -126,7 +126,7 @@ def edges(spark: SparkSession, data_dir: str, detail: DataFrame | None = None) -
     return _participation(detail).unionByName(_cooccurrence(detail))
 
 
-def _stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+def stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     schema = {"vertices": VERTICES_TABLE, "edges": EDGES_TABLE}[table]
     return storage.read_table(spark, storage.join(warehouse, table), schema)
 
@@ -134,7 +134,7 @@ def _stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 def _graph(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Vertices and edges: those stored in ``warehouse``, or built now."""
     if warehouse:
-        return _stored(spark, warehouse, "vertices"), _stored(spark, warehouse, "edges")
+        return stored(spark, warehouse, "vertices"), stored(spark, warehouse, "edges")
     detail = shared_detail(spark, data_dir)
     return vertices(spark, data_dir, detail), edges(spark, data_dir, detail)
 
@@ -180,12 +180,12 @@ def plays_on_edges(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 def vertex_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Vertices per type."""
-    return gr.vertex_counts(_stored(spark, warehouse, "vertices") if warehouse else vertices(spark, data_dir))
+    return gr.vertex_counts(stored(spark, warehouse, "vertices") if warehouse else vertices(spark, data_dir))
 
 
 def edge_counts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Edges per edge type."""
-    return gr.edge_counts(_stored(spark, warehouse, "edges") if warehouse else edges(spark, data_dir))
+    return gr.edge_counts(stored(spark, warehouse, "edges") if warehouse else edges(spark, data_dir))
 
 
 def max_edge_property_text(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -229,7 +229,7 @@ def closest_teammates(spark: SparkSession, data_dir: str, warehouse: str | None
         warehouse = storage.run_folder(spark, "closest_teammates")
         graph_vertices_build(spark, data_dir, warehouse)
         graph_edges_build(spark, data_dir, warehouse)
-    players = _stored(spark, warehouse, "vertices").where("type = 'player'").select(
+    players = stored(spark, warehouse, "vertices").where("type = 'player'").select(
         "identifier", F.get_json_object("properties", "$.player_name").alias("name")
     )
     ends = [
@@ -237,7 +237,7 @@ def closest_teammates(spark: SparkSession, data_dir: str, warehouse: str | None
         for end in ("subject", "object")
     ]
     pairs = (
-        _stored(spark, warehouse, "edges")
+        stored(spark, warehouse, "edges")
         .where("edge_type = 'shares_team'")
         .select(
             "subject_identifier",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstack.operators import cumulative as cm
-from dimstack.operators import scd
+from dimstack.operators import matching, scd
 from dimstack.operators import tables as tb
 from dimstack.operators.activity import approx_quantiles_by
 from dimstack.sources import storage, tables
@@ -409,6 +409,13 @@ def scd_rows(spark: SparkSession, data_dir: str, as_of: int, warehouse: str | No
     return _stored_scd(spark, warehouse, as_of) if warehouse else scd_backfill(spark, data_dir, as_of)
 
 
+def likely_same_player(seasons: DataFrame, lines: DataFrame) -> DataFrame:
+    """Names of box-score ``lines`` that the season feed lacks, each with the
+    feed's closest name that no line has, up to two edits away."""
+    names = lambda rows, name: rows.select(F.col("player_name").alias(name))
+    return matching.closest_names(names(lines, "box_name"), names(seasons, "season_name"))
+
+
 def scd2_point_in_time(
     spark: SparkSession, data_dir: str, at: int = 2010, as_of: int = LAST_SEASON, warehouse: str | None = None
 ) -> DataFrame:

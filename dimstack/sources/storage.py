@@ -85,6 +85,24 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, or no rows if nothing was stored at ``path`` yet."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once into a folder of this run and read it back, so that
+    later steps neither repeat its work nor depend on the executors that did it."""
+    path = run_folder(df.sparkSession, job)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column`` for which the table at ``path`` holds data files.
 
@@ -119,6 +137,8 @@ def read_partition(spark: SparkSession, table: str, schema: StructType, column:
             .option("basePath", table)
             .parquet(partition_path(table, column, value))
         )
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df.select(*schema.fieldNames())

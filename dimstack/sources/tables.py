@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 
 _TYPES = {
+    "binary": T.BinaryType(),
     "string": T.StringType(),
     "int": T.IntegerType(),
     "bigint": T.LongType(),
