@@ -18,3 +18,8 @@ def json_member(col: Column | str, name: str) -> Column:
     """A member of a JSON object text as text (numbers as written), or null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.get_json_object(c, f"$.{name}")
+
+
+def json_members(col: str, *names: str) -> Column:
+    """Several members of a JSON object text, each as text or null, read in one pass."""
+    return F.from_json(col, ", ".join(f"`{n}` string" for n in dict.fromkeys(names)))

@@ -30,14 +30,14 @@ def number_members(members: DataFrame, known: DataFrame, member: str, slices: in
     )
 
 
-def presence_bitmaps(rows: DataFrame, numbers: DataFrame, member: str, period: str) -> DataFrame:
-    """Per period and group of up to 32,768 members, the bitmap of those with a row.
+def presence_bitmaps(rows: DataFrame, numbers: DataFrame, member: str, *periods: str) -> DataFrame:
+    """Per value of ``periods`` and group of up to 32,768 members, the bitmap of those with a row.
 
     Rows without a member keep their period: it gets a row with null ``slice`` and ``bucket``.
     """
-    present = rows.select(period, member).distinct().join(numbers, member, "left")
+    present = rows.select(*periods, member).distinct().join(numbers, member, "left")
     bucket = F.bitmap_bucket_number("position").alias("bucket")
-    return present.groupBy(period, "slice", bucket).agg(
+    return present.groupBy(*periods, "slice", bucket).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("members")
     )
 
@@ -46,8 +46,10 @@ def rolling_distinct(bitmaps: DataFrame, period: str, windows: Sequence[int]) ->
     """Distinct members of the last n days, for every day between the first
     and last period (a date) and every n in ``windows``: day, window_days, members.
 
-    Each group of members is ordered by day once, for all windows.
+    Several bitmaps of a day are combined, and each group of members is
+    ordered by day once, for all windows.
     """
+    bitmaps = bitmaps.groupBy(period, "slice", "bucket").agg(F.bitmap_or_agg("members").alias("members"))
     first, last = bitmaps.agg(F.min(period), F.max(period)).first()
     groups = bitmaps.select("slice", "bucket").distinct()  # one without members keeps the days that had none
     days = groups.withColumn("day", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))))

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.functions.json import json_member, json_object
+from dimstack.functions.json import json_member, json_members, json_object
 from dimstack.operators.tables import dedupe
 
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
@@ -197,11 +197,15 @@ def neighbour_report(
     v = vertices.select(
         F.col("identifier").alias("subject_identifier"),
         F.col("type").alias("subject_type"),
-        json_member("properties", label_member).alias(label),
-        json_member("properties", numerator).cast("double").alias("_num"),
-        json_member("properties", denominator).cast("double").alias("_den"),
+        json_members("properties", label_member, numerator, denominator).alias("_v"),
+    ).select(
+        "subject_identifier",
+        "subject_type",
+        F.col("_v")[label_member].alias(label),
+        F.col("_v")[numerator].cast("double").alias("_num"),
+        F.col("_v")[denominator].cast("double").alias("_den"),
     )
-    e = edges.where(F.col("object_type") == F.lit(object_type))
+    e = edges.where(F.col("object_type") == F.lit(object_type)).withColumn("_e", json_members("properties", *edge_members.values()))
     j = e.join(v, ["subject_identifier", "subject_type"])
     den = F.when(F.col("_den") == 0, F.lit(1.0)).otherwise(F.col("_den"))
     return j.select(
@@ -210,7 +214,7 @@ def neighbour_report(
         "edge_type",
         label,
         (F.col("_num") / den).alias(ratio),
-        *[json_member("properties", m).alias(alias) for alias, m in edge_members.items()],
+        *[F.col("_e")[m].alias(alias) for alias, m in edge_members.items()],
     )
 
 

@@ -1,14 +1,13 @@
 """Distinct users of the web log over rolling windows, from stored daily bitmaps.
 
 ``user_numbers`` gives every signed-in user a number for good, and
-``daily_users`` holds, for each day, the bitmap of the users with a request.
-A day is loaded once; afterwards any window is answered from the bitmaps.
+``daily_users`` holds, for each load and day of the log, the bitmap of the
+users with a request.  A load is summarised once; afterwards any window is
+answered from the bitmaps.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +15,20 @@ from dimstack.operators import bitmaps as bm
 from dimstack.plans import weblog
 from dimstack.sources import storage, tables
 
+LOADED_EVENTS = tables.columns("event_date date, load_id string, user_id bigint")
 USER_NUMBERS = tables.columns("user_id bigint, slice int, position bigint")
-DAILY_USERS = tables.columns("event_date date, slice int, bucket bigint, members binary")
+DAILY_USERS = tables.columns("event_date date, load_id string, slice int, bucket bigint, members binary")
 
 
 def load_daily_users(spark: SparkSession, events: DataFrame, folder: str, users_per_slice: int = 1_000_000) -> None:
-    """Number the new users of ``events`` and store the bitmaps of its days, replacing those days."""
-    events = events.select("event_date", "user_id").distinct()
+    """Number the new users of ``events`` and store the bitmaps of its loads and days, replacing those."""
+    events = events.select("event_date", "load_id", "user_id").distinct()
     numbers = storage.join(folder, "user_numbers")
     known = storage.read_if_stored(spark, numbers, USER_NUMBERS)
     slices = 1 + events.agg(F.approx_count_distinct("user_id")).first()[0] // users_per_slice
     storage.write_table(bm.number_members(events, known, "user_id", slices), numbers, mode="append")
-    days = bm.presence_bitmaps(events, storage.read_table(spark, numbers, USER_NUMBERS), "user_id", "event_date")
-    storage.write_table(days, storage.join(folder, "daily_users"), ["event_date"])
+    days = bm.presence_bitmaps(events, storage.read_table(spark, numbers, USER_NUMBERS), "user_id", "event_date", "load_id")
+    storage.write_table(days, storage.join(folder, "daily_users"), ["event_date", "load_id"])
 
 
 def rolling_users_exact(
@@ -36,20 +36,20 @@ def rolling_users_exact(
 ) -> DataFrame:
     """Per day of the log, the distinct signed-in users of each window of 1 to ``longest`` days ending that day.
 
-    With a warehouse, days of its ``web_events_valid`` that have no bitmaps
-    yet are loaded first, and nothing else of the log is read; call
-    ``load_daily_users`` to load a day again.  Without one, the raw log is.
+    With a warehouse, loads of its ``web_events_valid`` that have no bitmaps
+    yet are summarised first, and nothing else of the log is read.  Without
+    one, the raw log is.
     """
     folder = warehouse or storage.run_folder(spark, "rolling_users_exact")
     path = storage.join(folder, "daily_users")
     if warehouse is None:
-        load_daily_users(spark, weblog.valid_events(spark, data_dir), folder)
+        load_daily_users(spark, weblog.valid_events(spark, data_dir).withColumn("load_id", F.lit("all")), folder)
     else:
-        log = storage.join(folder, "web_events_valid")
-        new = set(storage.written_partitions(spark, log, "event_date")) - set(storage.written_partitions(spark, path, "event_date"))
+        log, loads = storage.join(folder, "web_events_valid"), lambda table: set(storage.written_partitions(spark, table, "load_id"))
+        new = loads(log) - loads(path)
         if new:
-            days = [dt.date.fromisoformat(d) for d in new]
-            load_daily_users(spark, weblog.stored_events(spark, log).where(F.col("event_date").isin(days)), folder)
+            events = storage.read_table(spark, log, LOADED_EVENTS)
+            load_daily_users(spark, events.where(F.col("load_id").isin(list(new))), folder)
     stored = storage.read_if_stored(spark, path, DAILY_USERS)
     return bm.rolling_distinct(stored, "event_date", range(1, longest + 1)).withColumnRenamed("members", "users")
 

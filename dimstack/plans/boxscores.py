@@ -130,8 +130,10 @@ def fact_rows(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 
 
 def fact_season_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Games, points and minutes of each player and season."""
-    return fact_rows(spark, data_dir, warehouse).groupBy("dim_player_id", "dim_season").agg(
+    """Games, points and minutes of each player and season, from the stored
+    fact; without a warehouse it is first built and stored."""
+    fact = fact_rows(spark, data_dir, warehouse) if warehouse else fact_game_details_load(spark, data_dir)
+    return fact.groupBy("dim_player_id", "dim_season").agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("m_pts").alias("total_points"),
         F.sum(F.col("m_minutes").cast("double")).alias("total_minutes"),

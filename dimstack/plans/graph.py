@@ -151,9 +151,10 @@ def graph_vertices_build(spark: SparkSession, data_dir: str, warehouse: str | No
 def graph_edges_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check and store ``edges`` partitioned by edge type, replacing it."""
     path = storage.join(warehouse or storage.run_folder(spark, "graph_edges_build"), "edges")
-    e = tb.require_unique_keys(edges(spark, data_dir), gr.EDGE_KEYS, "edges")
-    e = tb.require_labels(e, "edge_type", EDGE_TYPES, "edges")
-    storage.replace_table(e, path, ["edge_type"])
+    built = storage.staged(edges(spark, data_dir), "edges_to_check")
+    if not tb.primary_key_violations(built, gr.EDGE_KEYS).isEmpty():  # reads only the keys
+        raise ValueError(f"edges: key ({', '.join(gr.EDGE_KEYS)}) is repeated or null")
+    storage.replace_table(tb.require_labels(built, "edge_type", EDGE_TYPES, "edges"), path, ["edge_type"])
     return storage.read_table(spark, path, EDGES_TABLE)
 
 

@@ -16,7 +16,7 @@ it arrives.  From the valid rows we build:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ USERS_CUMULATED = T.StructType(
         T.StructField("date_current", T.DateType()),
     ]
 )
+INGESTED_FILES = tables.columns("path string, modified bigint")
 DAILY_HITS = tables.columns("user_id bigint, hits bigint, event_date date")
 ARRAY_METRICS = T.StructType(
     [
@@ -71,14 +72,30 @@ def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Store valid rows by event date (replacing the days loaded) and invalid
-    rows, with their original columns, in ``quarantine`` under an id of this load.  Returns the path of
-    the valid table."""
-    parsed = parse_events(tables.web_events(spark, data_dir))
-    valid = storage.join(folder, "web_events_valid")
-    storage.write_table(parsed.where(F.col("event_ts").isNotNull()), valid, ["event_date"])
-    bad = parsed.where(F.col("event_ts").isNull()).select(*tables.WEB_EVENTS.fieldNames())
-    storage.write_table(bad.withColumn("load_id", F.lit(uuid.uuid4().hex)), storage.join(folder, "quarantine"), ["load_id"])
+    """Store the rows of log files that are new since the last call: valid
+    rows by event date in ``web_events_valid``, and invalid ones, with their
+    original columns, in ``quarantine``.  Returns the path of the valid table.
+
+    ``ingested_files`` lists the files read so far.  The id of a load follows
+    from its files, so a load that failed half way is replaced when it is
+    repeated.  Log files are written once: a changed one fails the load.
+    """
+    raw, valid, ledger = tables.web_events(spark, data_dir), storage.join(folder, "web_events_valid"), storage.join(folder, "ingested_files")
+    files = raw.select(
+        F.col("_metadata.file_path").alias("path"), F.unix_millis(F.col("_metadata.file_modification_time")).alias("modified")
+    ).distinct()
+    known = storage.read_if_stored(spark, ledger, INGESTED_FILES)
+    new = sorted(map(tuple, files.join(known, ["path", "modified"], "left_anti").collect()))
+    if not new:
+        return valid
+    paths, load = [path for path, _ in new], hashlib.sha1(repr(new).encode()).hexdigest()
+    if not known.where(F.col("path").isin(paths)).isEmpty():
+        raise ValueError(f"a file of {data_dir} changed after it was ingested")
+    parsed = parse_events(raw.where(F.col("_metadata.file_path").isin(paths))).withColumn("load_id", F.lit(load))
+    storage.write_table(parsed.where(F.col("event_ts").isNotNull()), valid, ["event_date", "load_id"])
+    bad = parsed.where(F.col("event_ts").isNull()).select(*tables.WEB_EVENTS.fieldNames(), "load_id")
+    storage.write_table(bad, storage.join(folder, "quarantine"), ["load_id"])
+    storage.write_table(spark.createDataFrame(new, INGESTED_FILES), ledger, mode="append")
     return valid
 
 
@@ -168,9 +185,11 @@ def load_users_day(spark: SparkSession, hits: DataFrame, table: str, day: dt.dat
     storage.replace_partition(snap, table, "date_current", day)
 
 
-def events_of_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
-    """Valid requests per user on one day, read from the log itself."""
-    events = valid_events(spark, data_dir).where(F.col("event_date") == F.lit(day))
+def events_of_day(spark: SparkSession, valid: str, day: dt.date) -> DataFrame:
+    """Valid requests per user on one day, from its partition of the stored log."""
+    events = storage.read_partition(spark, valid, VALID_EVENTS, "event_date", day)
+    if events is None:
+        events = spark.createDataFrame([], VALID_EVENTS)
     return events.groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -179,18 +198,17 @@ def users_cumulated_daily_load(
 ) -> DataFrame:
     """Advance ``users_cumulated`` to ``day`` from the stored previous day.
 
-    Reads that snapshot and the day's events.  Without a warehouse, the
+    New log files are ingested first; then only the previous snapshot and the
+    day's partition of the stored log are read.  Without a warehouse, the
     previous snapshot is first built in one pass and stored in a folder of this run.
     """
     folder = warehouse or storage.run_folder(spark, "users_cumulated_daily_load")
-    table = storage.join(folder, "users_cumulated")
+    table, valid = storage.join(folder, "users_cumulated"), ingest(spark, data_dir, folder)
     before = day - dt.timedelta(days=1)
     if warehouse is None:
-        storage.replace_partition(users_snapshot(spark, data_dir, before), table, "date_current", before)
-    first = None
-    if str(before) not in storage.written_partitions(spark, table, "date_current"):
-        first = valid_events(spark, data_dir).agg(F.min("event_date")).first()[0]
-    load_users_day(spark, events_of_day(spark, data_dir, day), table, day, first)
+        prior = act.dates_snapshot(_signed_in(stored_events(spark, valid)), "user_id", "event_date", before)
+        storage.replace_partition(prior, table, "date_current", before)
+    load_users_day(spark, events_of_day(spark, valid, day), table, day, first_day(spark, valid))
     return storage.read_partition(spark, table, USERS_CUMULATED, "date_current", day)
 
 
@@ -290,6 +308,9 @@ def user_growth_accounting(spark: SparkSession, data_dir: str, stop: dt.date = L
     table = storage.join(folder, "users_cumulated")
     if warehouse is None:
         storage.replace_table(users_snapshots(spark, data_dir, stop), table, ["date_current"])
+        start = valid_events(spark, data_dir).where(F.col("event_date") <= F.lit(stop)).agg(F.min("event_date")).first()[0]
+    else:  # the loads store a snapshot for every day from the first one on
+        start = min(storage.written_partitions(spark, table, "date_current"), default=None)
     today = F.array_contains("dates_active", F.col("date_current"))
     before = F.array_contains("dates_active", F.date_sub("date_current", 1))
     first = F.element_at("dates_active", 1) == F.col("date_current")
@@ -299,8 +320,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str, stop: dt.date = L
         F.count_if(before & ~today).alias("churned_users"),
         F.count_if(today & ~before & ~first).alias("resurrected_users"),
     )
-    start = valid_events(spark, data_dir).where(F.col("event_date") <= F.lit(stop)).agg(F.min("event_date").alias("start"))
-    days = start.where("start is not null").select(F.explode(F.sequence("start", F.lit(stop))).alias("day"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(stop))).alias("day"))
     return days.join(counts, "day", "left").na.fill(0)
 
 
@@ -401,17 +421,39 @@ def array_metrics_daily_upsert(
     spark: SparkSession, data_dir: str, day: dt.date = METRIC_DAY, warehouse: str | None = None
 ) -> DataFrame:
     """Load ``day`` of the log into the stored ``array_metrics`` table by
-    upsert and return the whole table.  Without a warehouse the table as loaded through
-    the day before is first built in one pass and stored."""
+    upsert and return the whole table.  New log files are ingested first, and
+    the load reads only its day of the stored log; it fails if days before it
+    were skipped.  Without a warehouse the table as loaded through the day
+    before is first built in one pass and stored."""
     folder = warehouse or storage.run_folder(spark, "array_metrics_daily_upsert")
     table = storage.join(folder, "array_metrics")
+    valid = ingest(spark, data_dir, folder)
     if warehouse is None:
-        prior = metric_table(spark, data_dir, day - dt.timedelta(days=1))
+        hits = mx.daily_hits(stored_events(spark, valid), "user_id", "event_date")
+        prior = mx.month_arrays(hits, "user_id", "event_date", day - dt.timedelta(days=1), SITE_HITS)
         storage.replace_table(prior, table, ["month_start", "metric_name"])
-    load_metric_day(spark, events_of_day(spark, data_dir, day), table, day)
+    else:
+        _require_no_gap(spark, valid, table, day)
+    load_metric_day(spark, events_of_day(spark, valid, day), table, day)
     return storage.read_table(spark, table, ARRAY_METRICS)
 
 
+def _require_no_gap(spark: SparkSession, valid: str, table: str, day: dt.date) -> None:
+    """Fail if a day before ``day`` was not loaded into ``array_metrics``.
+
+    Loading a day on which nobody signed in leaves no trace at the start of
+    the log or of a month, so such days may be missing there.
+    """
+    last = last_loaded_day(spark, table)
+    start = last + dt.timedelta(days=1) if last else first_day(spark, valid)
+    if start is None or start >= day:
+        return
+    missed = stored_events(spark, valid).where(F.col("event_date").between(F.lit(start), F.lit(day - dt.timedelta(days=1))))
+    within_month = last is not None and start.month == last.month
+    if within_month or not missed.where(F.col("user_id").isNotNull()).isEmpty():
+        raise ValueError(f"array_metrics was last loaded through {last}; load the days before {day} first")
+
+
 def metric_daily_totals(spark: SparkSession, data_dir: str, stop: dt.date = LOG_END, warehouse: str | None = None) -> DataFrame:
     """Per metric and day, the total over all users and the users above zero,
     from the stored monthly arrays.  Without a warehouse the arrays through

@@ -80,12 +80,37 @@ def test_growth_of_users(spark, scratch):
     assert [tuple(r)[1:] for r in rows] == [(0, 0, 0, 0), (2, 0, 0, 0), (0, 1, 1, 0), (1, 0, 1, 1), (0, 0, 2, 0)]
 
 
-def test_each_load_keeps_its_own_bad_rows(spark, scratch):
+def test_each_file_is_ingested_once(spark, scratch):
     log, wh = os.path.join(scratch, "log"), os.path.join(scratch, "wh")
-    write(spark, log, "web_events", [{"event_time": "N/A", "url": "/", "host": "a"}, *hits((1, 1))])
+    bad = {"event_time": "N/A", "url": "/", "host": "a"}
+    write(spark, log, "web_events", [bad, *hits((1, 1))])
+    stored = lambda: (weblog.events_ingest(spark, log, warehouse=wh).count(), spark.read.parquet(os.path.join(wh, "quarantine")).count())
+    assert stored() == stored() == (1, 1)
+    write(spark, log, "web_events", [bad, *hits((1, 1), (2, 3))])  # one row is late
+    assert stored() == (3, 2)
+    file = next(os.path.join(at, f) for at, _, names in os.walk(log) for f in names if f.endswith(".parquet"))
+    os.utime(file, (1, 1))
+    with pytest.raises(ValueError, match="changed"):
+        weblog.events_ingest(spark, log, warehouse=wh)
+
+
+def test_metric_loads_refuse_gaps_and_read_one_stored_day(spark, scratch):
+    log, wh = os.path.join(scratch, "log"), os.path.join(scratch, "wh")
+    write(spark, log, "web_events", hits((1, 1), (1, 2), (1, 2), (None, 3), (1, 4)))
+    day = lambda n: weblog.array_metrics_daily_upsert(spark, log, dt.date(2023, 1, n), warehouse=wh)
+    values = lambda df: {r.user_id: r.metric_array for r in df.collect()}
+    with pytest.raises(ValueError, match="2023-01-02"):
+        day(2)
+    assert values(day(1)) == {1: [1.0]}
+    with pytest.raises(ValueError, match="2023-01-03"):
+        day(3)
+    write(spark, log, "web_events", hits((2, 2)))  # arrives before the next load
     for _ in range(2):
-        assert weblog.events_ingest(spark, log, warehouse=wh).count() == 1
-    assert spark.read.parquet(os.path.join(wh, "quarantine")).count() == 2
+        assert values(day(2)) == {1: [1.0, 2.0], 2: [0.0, 1.0]}
+    assert values(day(3)) == {1: [1.0, 2.0, 0.0], 2: [0.0, 1.0, 0.0]}
+    assert values(day(4)) == {1: [1.0, 2.0, 0.0, 1.0], 2: [0.0, 1.0, 0.0, 0.0]}
+    read = weblog.events_of_day(spark, os.path.join(wh, "web_events_valid"), dt.date(2023, 1, 2)).inputFiles()
+    assert read and all("event_date=2023-01-02" in f for f in read)
 
 
 def test_a_row_dated_in_the_future_makes_no_other_row_late(spark, scratch):
