@@ -91,7 +91,7 @@ class Vocabulary:
 class Tokenizers:
     """A byte-level BPE (a) and a SentencePiece model (b), applied to a text after a space."""
 
-    def __init__(self, path_a: str, path_b: str, room: int = 100_000_000):
+    def __init__(self, path_a: str, path_b: str, room: int = 40_000_000):
         import sentencepiece
 
         self.encode_a = byte_bpe(path_a)
@@ -231,7 +231,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
 
     rows, items = encoded_blocks(
         docs.select(id_col, F.col(text_col).cast("string")), encode,
-        f"`{id_col}` {kind}, {counts}, groups_sha256 string, links binary", "long", "alignment",
+        f"`{id_col}` {kind}, {counts}, groups_sha256 string, links binary", "long", "alignment", most_bytes=8 << 20,
     )
     totals = items.groupBy("item").agg(F.sum("number").alias("total"))
     side_b = F.shiftright("item", 32)
