@@ -1,4 +1,5 @@
-"""Distinct users of the web log over rolling windows, from stored daily bitmaps.
+"""Who uses the site: distinct users over rolling windows, from stored daily
+bitmaps, and the likely owners of anonymous requests.
 
 ``user_numbers`` gives every signed-in user a number for good, and
 ``daily_users`` holds, for each load and day of the log, the bitmap of the
@@ -8,7 +9,7 @@ answered from the bitmaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimstack.operators import bitmaps as bm
@@ -54,9 +55,40 @@ def rolling_users_exact(
     return bm.rolling_distinct(stored, "event_date", range(1, longest + 1)).withColumnRenamed("members", "users")
 
 
+def anonymous_request_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request without a user, with the user last signed in on its device
+    up to then (the smallest id of several at that time) and when that was.
+
+    A device's requests are ordered day by day only, and each day starts with
+    what the days before it leave, so one busy device never fills a task.
+    """
+    events = weblog.valid_events(spark, data_dir).select("device_id", "url", "event_ts", "event_date", "user_id")
+    user = F.col("user_id")
+    sign_in = F.when(user.isNotNull(), F.struct("event_ts", F.bitwise_not(user).alias("id")))  # so that the greatest is the smallest id
+    known = events.where(F.col("device_id").isNotNull())
+    before = Window.partitionBy("device_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = known.groupBy("device_id", "event_date").agg(F.max(sign_in).alias("_last"))
+    days = days.select("device_id", "event_date", F.max("_last").over(before).alias("_earlier"))
+    so_far = Window.partitionBy("device_id", "event_date").orderBy("event_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = known.withColumn("_today", F.max(sign_in).over(so_far)).where(user.isNull())
+    owner = F.coalesce("_today", "_earlier")
+    found = seen.join(days, ["device_id", "event_date"], "left").select(
+        "device_id", "url", "event_ts", F.bitwise_not(owner["id"]).alias("owner_id"), owner["event_ts"].alias("owner_seen")
+    )
+    rest = events.where(F.col("device_id").isNull() & user.isNull()).select("device_id", "url", "event_ts")
+    return found.unionByName(rest, allowMissingColumns=True)
+
+
 ROLLING_USERS_EXACT_SQL = f"""WITH {weblog.VALID_EVENTS_CTE},
 days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS day FROM valid_events),
 windows AS (SELECT day, CAST(unnest(generate_series(1, 31)) AS INTEGER) AS window_days FROM days)
 SELECT day, window_days, count(DISTINCT user_id) AS users
 FROM windows LEFT JOIN active ON event_date <= day AND event_date > day - window_days
 GROUP BY ALL"""
+
+
+ANONYMOUS_REQUEST_OWNERS_SQL = f"""WITH {weblog.VALID_EVENTS_CTE},
+signed AS (SELECT device_id, event_ts, min(user_id) AS user_id FROM valid_events WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT e.device_id, e.url, e.event_ts, s.user_id AS owner_id, s.event_ts AS owner_seen
+FROM (SELECT * FROM valid_events WHERE user_id IS NULL) e
+ASOF LEFT JOIN signed s ON e.device_id = s.device_id AND e.event_ts >= s.event_ts"""

@@ -277,11 +277,11 @@ def edge_endpoint_violations(spark: SparkSession, data_dir: str, warehouse: str
 _LINE_ORDER = ", ".join(
     f'"{c}" ASC NULLS LAST' for c in tables.GAME_DETAILS.fieldNames() if c not in ("game_id", "player_id")
 )
-_TEAM_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.TEAMS.fieldNames() if c != "team_id")
+TEAM_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.TEAMS.fieldNames() if c != "team_id")
 _GAME_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in tables.GAMES.fieldNames() if c != "game_id")
 
 
-def _dedupe_sql(name: str, table: str, keys: str, order: str) -> str:
+def dedupe_sql(name: str, table: str, keys: str, order: str) -> str:
     return f"""{name} AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn FROM {table}) WHERE rn = 1)"""
@@ -315,9 +315,9 @@ _PAIRS = """SELECT CAST(a.player_id AS VARCHAR) AS subject_identifier, 'player'
 FROM graph_detail a JOIN graph_detail b ON a.game_id = b.game_id AND a.player_id > b.player_id
 GROUP BY a.player_id, b.player_id, edge_type"""
 
-GRAPH_CTE = f"""{_dedupe_sql("graph_detail", "game_details", "game_id, player_id", _LINE_ORDER)},
-{_dedupe_sql("teams_deduped", "teams", "team_id", _TEAM_ORDER)},
-{_dedupe_sql("games_deduped", "games", "game_id", _GAME_ORDER)},
+GRAPH_CTE = f"""{dedupe_sql("graph_detail", "game_details", "game_id, player_id", _LINE_ORDER)},
+{dedupe_sql("teams_deduped", "teams", "team_id", TEAM_ORDER)},
+{dedupe_sql("games_deduped", "games", "game_id", _GAME_ORDER)},
 vertices AS (
   {_GAME_VERTEX.format(src="games_deduped")}
   UNION ALL {_PLAYER_VERTEX.format(src="graph_detail")}
@@ -327,7 +327,7 @@ edges AS ({_PLAYS_IN} UNION ALL SELECT * FROM pair_edges)"""
 
 GAME_VERTICES_SQL = _GAME_VERTEX.format(src="games")
 PLAYER_VERTICES_SQL = _PLAYER_VERTEX.format(src="game_details")
-TEAM_VERTICES_SQL = f"WITH {_dedupe_sql('teams_deduped', 'teams', 'team_id', _TEAM_ORDER)} {_TEAM_VERTEX}"
+TEAM_VERTICES_SQL = f"WITH {dedupe_sql('teams_deduped', 'teams', 'team_id', TEAM_ORDER)} {_TEAM_VERTEX}"
 GRAPH_VERTICES_BUILD_SQL = f"WITH {GRAPH_CTE} SELECT * FROM vertices"
 PARTICIPATION_EDGES_SQL = f"WITH {GRAPH_CTE} {_PLAYS_IN}"
 COOCCURRENCE_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT * FROM pair_edges"

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimstack.operators import changes, matching, scd
 from dimstack.operators import cumulative as cm
-from dimstack.operators import matching, scd
 from dimstack.operators import tables as tb
 from dimstack.operators.activity import approx_quantiles_by
 from dimstack.sources import storage, tables
@@ -409,6 +409,30 @@ def scd_rows(spark: SparkSession, data_dir: str, as_of: int, warehouse: str | No
     return _stored_scd(spark, warehouse, as_of) if warehouse else scd_backfill(spark, data_dir, as_of)
 
 
+def scd_of_snapshots(snapshots: DataFrame, as_of: int) -> DataFrame:
+    """The type 2 dimension that the ``players`` snapshots up to ``as_of`` give."""
+    states = snapshots.where(F.col("current_season") <= as_of).select("player_name", F.col("current_season").alias("season"), *TRACKED)
+    return scd.scd2_backfill(states, ["player_name"], "season", TRACKED, as_of, **SCD_NAMES)
+
+
+def restate_intervals(
+    spark: SparkSession, data_dir: str, corrected: DataFrame, season: int, warehouse: str, as_of: int = LAST_SEASON
+) -> DataFrame:
+    """Carry a corrected past season (see :func:`restate_season`) into the
+    stored ``players_scd``, and return the intervals that this inserts, drops or changes."""
+    path = storage.join(warehouse, "players_scd")
+
+    def store(snapshots: DataFrame) -> DataFrame:
+        dim = tb.require_unique_keys(scd_of_snapshots(snapshots, as_of), ["player_name", "start_season"], "players_scd")
+        storage.replace_table(dim, path, ["current_season"])
+        return storage.read_table(spark, path, PLAYERS_SCD_TABLE)
+
+    snapshots = storage.read_table(spark, storage.join(warehouse, "players"), PLAYERS_TABLE)
+    before = storage.staged(store(snapshots), "intervals_before")  # outlives the table's replacement
+    after = store(restate_season(spark, data_dir, corrected, season, warehouse))
+    return changes.table_changes(before, after, ["player_name", "start_season"], [*TRACKED, "end_season"])
+
+
 def likely_same_player(seasons: DataFrame, lines: DataFrame) -> DataFrame:
     """Names of box-score ``lines`` that the season feed lacks, each with the
     feed's closest name that no line has, up to two edits away."""
