@@ -132,7 +132,7 @@ def scan(text: str) -> tuple:
     words = text.encode("utf-8", "replace").translate(_LOWER).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     starts, base, labels, score = [], set(), set(), 0.0
-    counted, at = 0, 0
+    counted, at, tagged = 0, 0, False
     for end, phrase in _automaton().iter(line):
         start = end - len(phrase)
         if phrase in BASE_PHRASES:
@@ -145,14 +145,15 @@ def scan(text: str) -> tuple:
                 starts.append(counted - line.count(" ", start, at) - 1)
             base.add(BASE_PHRASES[phrase])
         if phrase == TAG:
-            for expression in _TAGGED.findall(text):
-                more, restriction = evaluate(expression)
-                labels |= more
-                score = max(score, restriction)
+            tagged = True
         else:
             label = BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase]
             labels.add(label)
             score = max(score, RESTRICTION[label])
+    for expression in _TAGGED.findall(text) if tagged else ():  # one search finds all tags
+        more, restriction = evaluate(expression)
+        labels |= more
+        score = max(score, restriction)
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
         ",".join(sorted(base)), ",".join(sorted(labels)), score,

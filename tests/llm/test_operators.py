@@ -181,6 +181,19 @@ def test_licenses(spark):
     assert licenses.evaluate(") OR") == (set(), 0.0)
 
 
+def test_many_tags_are_searched_for_once(monkeypatch):
+    class Counting:
+        searches = 0
+
+        def findall(self, text, tags=licenses._TAGGED):
+            self.searches += 1
+            return tags.findall(text)
+
+    monkeypatch.setattr(licenses, "_TAGGED", counting := Counting())
+    assert licenses.scan("SPDX-License-Identifier: MIT\n" * 5000)[5:] == ("mit", 0.1)
+    assert counting.searches == 1
+
+
 def test_leaks(spark):
     rng = random.Random(5)
     items = [words(rng, 40), words(rng, 30), None, "too short"]
