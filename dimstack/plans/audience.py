@@ -55,6 +55,23 @@ def rolling_users_exact(
     return bm.rolling_distinct(stored, "event_date", range(1, longest + 1)).withColumnRenamed("members", "users")
 
 
+def rolling_users_sketch(spark: SparkSession, data_dir: str, longest: int = 31, warehouse: str | None = None) -> DataFrame:
+    """Estimates for the windows of :func:`rolling_users_exact`, within a few
+    percent, from one small sketch per day; windows without any user are left out.
+
+    The sketches are made anew from the log and replace the stored ones.
+    """
+    path = storage.join(warehouse or storage.run_folder(spark, "rolling_users_sketch"), "daily_user_sketches")
+    events = weblog.valid_events(spark, data_dir)
+    storage.replace_table(events.groupBy("event_date").agg(F.hll_sketch_agg("user_id", 14).alias("users")), path)
+    days = storage.read_table(spark, path, tables.columns("event_date date, users binary"))
+    last = days.agg(F.max("event_date")).first()[0]
+    ages = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
+    windows = ages.withColumn("window_days", F.explode(F.sequence(F.col("age") + 1, F.lit(longest))))
+    merged = windows.groupBy(F.date_add("event_date", F.col("age")).alias("day"), "window_days").agg(F.hll_union_agg("users").alias("users"))
+    return merged.where(F.col("day") <= F.lit(last)).select("day", "window_days", F.hll_sketch_estimate("users").alias("users_estimate"))
+
+
 def anonymous_request_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request without a user, with the user last signed in on its device
     up to then (the smallest id of several at that time) and when that was.

@@ -74,6 +74,26 @@ def absence_rates_all_levels(spark: SparkSession, data_dir: str, warehouse: str
     )
 
 
+def points_quantiles_by_span(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Median and 90th percentile of players' points per game over every span
+    of seasons, with a rank error of at most one percent.
+
+    Each season's values are summarised once in a stored sketch; a span merges
+    the sketches of its seasons and reads no player rows.
+    """
+    path = storage.join(warehouse or storage.run_folder(spark, "points_quantiles_by_span"), "season_points_sketches")
+    rows = tables.player_seasons(spark, data_dir).where("pts is not null").distinct()
+    storage.replace_table(rows.groupBy("season").agg(F.kll_sketch_agg_double(F.col("pts").cast("double"), 400).alias("points")), path)
+    sketches = storage.read_table(spark, path, tables.columns("season int, points binary"))
+    first, last = sketches.agg(F.min("season"), F.max("season")).first()
+    to = lambda a, b: F.explode(F.sequence(a, b))
+    spans = sketches.withColumn("first_season", to(F.lit(first).cast("int"), F.col("season")))
+    spans = spans.withColumn("last_season", to(F.col("season"), F.lit(last).cast("int")))
+    merged = spans.groupBy("first_season", "last_season").agg(F.kll_merge_agg_double("points", 400).alias("points"))
+    at = lambda rank: F.kll_sketch_get_quantile_double("points", F.lit(rank))
+    return merged.select("first_season", "last_season", at(0.5).alias("p50_pts"), at(0.9).alias("p90_pts"))
+
+
 TEAM_STANDINGS_SQL = f"""WITH {boxscores.GAMES_DEDUPED_CTE},
 {graph.dedupe_sql("teams_deduped", "teams", "team_id", graph.TEAM_ORDER)},
 sides AS (SELECT season, home_team_id AS team_id, pts_home AS a, pts_away AS b FROM games_deduped

@@ -3,7 +3,8 @@
 import numpy as np
 import pandas as pd
 
-from dimstack.plans import players, weblog
+from dimstack.plans import audience, players, seasons, weblog
+from dimstack.sources import tables
 from support import data_dir
 
 
@@ -44,3 +45,23 @@ def test_season_point_quantiles_between_exact_ranks(spark):
         p50, p90 = got[season]
         assert _within_ranks(group["pts"].values, p50, 0.49, 0.51)
         assert _within_ranks(group["pts"].values, p90, 0.89, 0.91)
+
+
+def test_rolling_users_from_sketches(spark):
+    folder = data_dir("sf0.01")
+    exact = {(r.day, r.window_days): r.users for r in audience.rolling_users_exact(spark, folder).collect()}
+    found = {(r.day, r.window_days): r.users_estimate for r in audience.rolling_users_sketch(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_quantiles_of_every_span(spark):
+    folder = data_dir("sf0.01")
+    rows = tables.player_seasons(spark, folder).where("pts is not null").distinct().select("season", "pts").collect()
+    found = seasons.points_quantiles_by_span(spark, folder).collect()
+    assert len(found) == 27 * 28 // 2
+    for r in found[::17]:
+        values = sorted(x.pts for x in rows if r.first_season <= x.season <= r.last_season)
+        for value, rank in ((r.p50_pts, 0.5), (r.p90_pts, 0.9)):
+            below, upto = (sum(v < value for v in values), sum(v <= value for v in values))
+            assert below / len(values) - 0.01 <= rank <= upto / len(values) + 0.01
