@@ -149,12 +149,18 @@ def graph_vertices_build(spark: SparkSession, data_dir: str, warehouse: str | No
 
 
 def graph_edges_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Check and store ``edges`` partitioned by edge type, replacing it."""
+    """Check and store ``edges`` partitioned by edge type, replacing it.
+
+    Pairs of players are grouped by their key, so only a repeated or null
+    (game, player) could break the table's key; checking those two columns
+    first spares sorting all edges.
+    """
     path = storage.join(warehouse or storage.run_folder(spark, "graph_edges_build"), "edges")
-    built = storage.staged(edges(spark, data_dir), "edges_to_check")
-    if not tb.primary_key_violations(built, gr.EDGE_KEYS).isEmpty():  # reads only the keys
-        raise ValueError(f"edges: key ({', '.join(gr.EDGE_KEYS)}) is repeated or null")
-    storage.replace_table(tb.require_labels(built, "edge_type", EDGE_TYPES, "edges"), path, ["edge_type"])
+    detail = shared_detail(spark, data_dir)
+    if not tb.primary_key_violations(detail, ["game_id", "player_id"]).isEmpty():
+        raise ValueError(f"edges: key ({', '.join(gr.EDGE_KEYS)}) would be repeated or null")
+    e = tb.require_labels(edges(spark, data_dir, detail), "edge_type", EDGE_TYPES, "edges")
+    storage.replace_table(e, path, ["edge_type"])
     return storage.read_table(spark, path, EDGES_TABLE)
 
 
