@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dimstack.llm.common import staged
@@ -17,16 +17,22 @@ def connected(edges: DataFrame) -> DataFrame:
     gathered.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, seen = staged(links, "components"), None
-    while True:
-        state = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == seen or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    links, state = _stored(links)
+    seen = None
+    while state != seen and state[0]:
         seen = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = staged(larger.distinct(), "components")
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = staged(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct(), "components")
+        links, state = _stored(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct())
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _stored(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links, written once, with their number and a sum that tells whether they changed."""
+    state = Observation()
+    hashes = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))
+    links = staged(links.observe(state, F.count("a").alias("rows"), hashes.alias("hashes")), "components")
+    return links, (state.get["rows"], state.get["hashes"])

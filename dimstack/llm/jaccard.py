@@ -7,8 +7,8 @@ all candidates.  Its lists are kept in blocks by set size and by position in
 the prefix; blocks whose sizes or positions rule a link out are skipped.
 
 Sets in one list are often copies of each other.  Each is first compared with
-one leader of its list, and what is found there answers for the others: pairs
-already known to be in one group are not compared again.  The rest are
+the leaders of some of its lists, and what is found there answers for the
+others: pairs already known to be in one group are not compared again.  The rest are
 compared one by one, so no link between groups is lost.
 
 Links are counted afterwards, inside the groups: a group is cut into blocks of
@@ -171,30 +171,22 @@ def similar_groups(
     same = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
     entries = filled.join(classes.select(F.col("leader").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    entries = entries.select("id", "n", F.posexplode("prefix").alias("place", "value"))
+    entries = entries.select("id", "n", F.size("prefix").alias("reach"), F.posexplode("prefix").alias("place", "value"))
     shared = entries.groupBy("value").agg(F.count("id").alias("times")).where("times > 1").select("value")
     entries = staged(entries.join(shared, "value"), "jaccard")
 
-    links = None
-    tried = None
-    for turn, lists in enumerate((1, 4, 8)):  # more leaders each time, so that nearly all copies meet one they link with
-        draw = F.struct(F.xxhash64(F.lit(turn), "value", "id").alias("draw"), "id", "n")
-        seed = F.xxhash64(F.lit(turn), "value")
-        own = F.row_number().over(Window.partitionBy("id").orderBy(seed, "value"))
-        pick = entries.withColumn("_own", own).where(F.col("_own") <= lists).select("id", "n", "value")
-        if links is not None:
-            pick = pick.join(groups, pick["id"] == groups["node"], "left").drop("node").withColumn("root", F.coalesce("root", "id"))
-        leaders = pick.groupBy("value").agg(F.min(draw).alias("lead"))
-        pairs = pick.join(leaders, "value").where("id <> lead.id")
-        pairs = pairs.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b"), F.col("n"), F.col("lead.n").alias("m"))
-        pairs = _in_reach(pairs, percent).select("a", "b").distinct()
-        if tried is not None:
-            pairs = _apart(pairs, groups).join(tried, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "jaccard")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = _linked(pairs, sets, docs, width, percent)
-        links = staged(found if links is None else links.unionByName(found), "jaccard")
-        groups = connected(links)
+    # Values that no other set has come from edits, so the set with the fewest of them is closest to all of its
+    # copies and leads.  A second leader, drawn by chance, serves the lists where that one belongs elsewhere.
+    order = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("value"), "value"))
+    edits = 1 - F.count("value").over(Window.partitionBy("id")) / F.col("reach")
+    pick = entries.select("id", "n", "value", edits.alias("edits"), order.alias("order")).where("order <= 12")
+    closest, drawn = (F.min(F.struct(by.alias("by"), "id", "n")) for by in (F.col("edits"), F.xxhash64("value", "id").cast("double")))
+    leaders = pick.groupBy("value").agg(F.array(closest, drawn).alias("leads")).select("value", F.explode("leads").alias("lead"))
+    pairs = pick.join(leaders, "value").where("id <> lead.id")
+    pairs = pairs.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b"), F.col("n"), F.col("lead.n").alias("m"))
+    tried = staged(_in_reach(pairs, percent).select("a", "b").distinct(), "jaccard")
+    links = staged(_linked(tried, sets, docs, width, percent), "jaccard")
+    groups = connected(links)
 
     rooted = entries.join(groups, entries["id"] == groups["node"], "left").drop("node")
     rooted = rooted.withColumn("root", F.coalesce("root", "id"))
@@ -268,13 +260,6 @@ def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs not yet known to be in one group."""
-    one, other = (groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    joined = pairs.join(one, "a", "left").join(other, "b", "left")
-    return joined.where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough.
 

@@ -21,7 +21,7 @@ entry for each shard.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -302,27 +302,35 @@ def repeated_runs(docs: DataFrame, length: int = 100, buckets: int = 256) -> Dat
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, keep_text: bool = False
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 100,
+    keep_text: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove each byte that lies in a ``length``-byte string which also starts
     earlier: in a document with a smaller id, or before in the same document.
 
     Returns ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every
     document, with ``kept`` (the remaining text; a cut character is dropped)
-    if asked for.  A null text is empty.  Ids must be integers that don't
-    repeat; documents with a null id are left as they are.
+    if asked for.  The columns named in ``carry`` come back as they are, in a
+    struct ``carried``.  A null text is empty, and stays null in ``kept``.  Ids
+    must be integers that don't repeat; documents with a null id are left as
+    they are.
     """
-    raw = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), raw.alias("raw"))
-    runs = repeated_runs(docs.where("id is not null"), length)
+    raw = F.col(text_col).cast("string").cast("binary").alias("raw")
+    carried = [F.struct(*(F.col(f"`{c}`") for c in carry)).alias("carried")] if carry else []
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), raw, *carried)
+    runs = repeated_runs(docs.where("id is not null").select("id", F.coalesce("raw", F.lit(b"")).alias("raw")), length)
     runs = runs.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
-    names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * keep_text]
+    names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * keep_text, *["carried"] * bool(carry)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts, windows in zip(*batch.columns[1:], strict=True):
-                text, spans, removed = text.as_py(), 0, 0
+            for raw, starts, windows in zip(*batch.columns[1:4], strict=True):
+                text, spans, removed = raw.as_py() or b"", 0, 0
                 if starts.is_valid:
                     level = np.zeros(len(text) + 1, np.int32)
                     begin = np.array(starts.as_py())
@@ -333,10 +341,13 @@ def remove_repeats(
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 else:
                     kept = text
-                rows.append((len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+                rows.append((len(text), removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if raw.is_valid else None))
             columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)] + [pa.array([r[3] for r in rows], pa.string())]
             kept = [pa.array([r[4] for r in rows], pa.string())] * keep_text
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *kept], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *kept, *batch.columns[4:]], names=names)
 
     schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * keep_text
-    return docs.join(runs, "id", "left").select("id", "raw", "starts", "windows").mapInArrow(cut, schema)
+    if carry:
+        schema += f", carried {docs.schema['carried'].dataType.simpleString()}"
+    columns = ["id", "raw", "starts", "windows", *["carried"] * bool(carry)]
+    return docs.join(runs, "id", "left").select(*columns).mapInArrow(cut, schema)
