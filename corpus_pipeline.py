@@ -32,12 +32,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long strings that occur earlier; those with nothing left go."""
-    kept = suffixes.remove_repeats(docs, length=100, keep_text=True).where("n_removed > 0")
-    kept = kept.select("doc_id", F.col("kept").alias("_left"))
-    cut = docs.join(kept, "doc_id", "left").where("_left is null or trim(_left) <> ''")
-    changed = F.col("_left").isNotNull()
-    cut = cut.withColumn("text", F.coalesce("_left", "text"))
-    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = suffixes.remove_repeats(docs, length=100, keep_text=True, carry=others)
+    cut = cut.where("n_removed = 0 or trim(kept) <> ''").select("doc_id", F.col("kept").alias("text"), "n_removed", "carried.*")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
