@@ -39,7 +39,8 @@ def test_toxic_documents_go(spark, scratch, rng):
 
 def test_one_document_of_each_group_stays(spark, scratch, rng):
     base = words(rng, 120)
-    texts = [words(rng, 120), base, base, base.replace(base.split()[60], "changed"), words(rng, 120), None, ""]
+    near = " ".join("changed" if i == 60 else word for i, word in enumerate(base.split()))
+    texts = [words(rng, 120), base, base, near, words(rng, 120), None, ""]
     assert kept(pipeline.one_of_each_group(spark, documents(spark, texts), scratch)).keys() == {0, 1, 4, 5, 6}
 
 
