@@ -15,14 +15,9 @@ from dimstack.sources import storage
 TIERS = [label for _, label in DEFAULT_TIERS] + [DEFAULT_LABEL]
 
 # Per stored table: its schema, its primary key and the label sets of its columns.
-# players_scd keeps one version per season it was advanced to, hence current_season in its key.
 DECLARED = {
     "players": (players.PLAYERS_TABLE, ["player_name", "current_season"], {"scoring_class": TIERS}),
-    "players_scd": (
-        players.PLAYERS_SCD_TABLE,
-        ["player_name", "start_season", "current_season"],
-        {"scoring_class": TIERS},
-    ),
+    "players_scd": (players.PLAYERS_SCD_TABLE, ["player_name", "start_season"], {"scoring_class": TIERS}),
     "fact_game_details": (boxscores.FACT_TABLE, boxscores.FACT_KEY, {}),
     "vertices": (graph.VERTICES_TABLE, ["identifier", "type"], {"type": graph.VERTEX_TYPES}),
     "edges": (
@@ -67,16 +62,23 @@ def audit_table(df: DataFrame, name: str, keys: list[str], labels: dict[str, lis
     ).select(F.lit(name).alias("table_name"), "*")
 
 
-def warehouse_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def warehouse_audit(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, scd_season: int | None = None
+) -> DataFrame:
     """One row per stored table: rows, bad keys and bad labels.  Faults are
-    reported and never fail the job.  Without a warehouse one is built first."""
+    reported and never fail the job.  Without a warehouse one is built first.
+
+    A warehouse whose ``players_scd`` was advanced season by season holds one
+    version of it per season; ``scd_season`` names the one to audit.  Otherwise
+    all of its rows are taken as one version.
+    """
     folder = warehouse or storage.run_folder(spark, "warehouse_audit")
     if warehouse is None:
         build_warehouse(spark, data_dir, folder)
-    reports = [
-        audit_table(storage.read_table(spark, storage.join(folder, name), schema), name, keys, labels)
-        for name, (schema, keys, labels) in DECLARED.items()
-    ]
+    stored = {name: storage.read_table(spark, storage.join(folder, name), schema) for name, (schema, _, _) in DECLARED.items()}
+    if scd_season is not None:
+        stored["players_scd"] = stored["players_scd"].where(F.col("current_season") == scd_season)
+    reports = [audit_table(stored[name], name, keys, labels) for name, (_, keys, labels) in DECLARED.items()]
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -18,6 +18,7 @@ dates other rows carry.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,26 @@ def events_stream_ingest(
     return storage.read_table(spark, valid_path, VALID_EVENTS)
 
 
-def user_day_hits(spark: SparkSession, data_dir: str, folder: str, pattern: str, batch_size: int) -> DataFrame:
+def user_day_hits(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    pattern: str,
+    batch_size: int,
+    stored: Callable[[int], None] | None = None,
+) -> DataFrame:
     """Process what has arrived, then return requests per (day, user) of each
-    batch so far; anonymous requests have a null user."""
+    batch so far; anonymous requests have a null user.
+
+    ``stored`` is called with the number of each batch once its counts are
+    stored, and again if the batch is replayed."""
     table = storage.join(folder, "user_day_hits")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         counts = batch.where(F.col("event_ts").isNotNull()).groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("hits"))
         storage.write_table(counts.withColumn("batch", F.lit(batch_id).cast("long")), table, ["event_date", "batch"])
+        if stored is not None:
+            stored(batch_id)
 
     _run(
         event_stream(spark, data_dir, pattern, batch_size)
@@ -129,14 +142,33 @@ def site_hits_stream(
     last_day: dt.date = weblog.LOG_END,
 ) -> DataFrame:
     """The ``array_metrics`` site-hit arrays of all that has streamed in, with
-    slots up to ``last_day``; also stored."""
+    slots up to ``last_day``; also stored.
+
+    Each micro-batch replaces only the months that it has requests of.  The
+    newest month of the run before is replaced too, as its arrays get longer
+    when ``last_day`` has moved on; ``last_day`` must not move back.
+    """
     folder = warehouse or storage.run_folder(spark, "site_hits_stream")
-    signed = user_day_hits(spark, data_dir, folder, pattern, batch_size).where(F.col("user_id").isNotNull())
-    hits = signed.groupBy("user_id", "event_date").agg(F.sum("hits").alias("hits"))
-    arrays = mx.month_arrays(hits, "user_id", "event_date", last_day, SITE_HITS).select(*ARRAY_METRICS.fieldNames())
     path = storage.join(folder, "array_metrics")
-    storage.replace_table(arrays, path, ["month_start", "metric_name"])
-    return storage.read_table(spark, path, ARRAY_METRICS)
+    month = F.trunc("event_date", "month")
+
+    def replace_months(months: list[dt.date]) -> None:
+        counts = storage.read_table(spark, storage.join(folder, "user_day_hits"), USER_DAY_HITS)
+        signed = counts.where(month.isin(months) & F.col("user_id").isNotNull())
+        hits = signed.groupBy("user_id", "event_date").agg(F.sum("hits").alias("hits"))
+        arrays = mx.month_arrays(hits, "user_id", "event_date", last_day, SITE_HITS).select(*ARRAY_METRICS.fieldNames())
+        storage.write_table(arrays, path, ["month_start", "metric_name"])
+
+    def merge(batch_id: int) -> None:
+        counts = storage.read_table(spark, storage.join(folder, "user_day_hits"), USER_DAY_HITS)
+        touched = counts.where(F.col("batch") == batch_id).select(month.alias("month")).distinct()
+        replace_months([r["month"] for r in touched.collect()])
+
+    newest = storage.written_partitions(spark, path, "month_start")[-1:]
+    if newest:
+        replace_months([dt.date.fromisoformat(newest[0])])
+    user_day_hits(spark, data_dir, folder, pattern, batch_size, merge)
+    return storage.read_if_stored(spark, path, ARRAY_METRICS)
 
 
 __all__ = [

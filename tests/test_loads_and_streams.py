@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dimstack.plans import players, weblog
@@ -90,3 +91,32 @@ def test_streams_restart_without_loss_or_double_counting(spark, scratch):
     expect_hits = weblog.metric_table(spark, source, weblog.LOG_END)
     assert normalised(hits.collect()) == normalised(expect_hits.collect())
     assert ingested.count() == weblog.valid_events(spark, source).count()
+
+
+def test_site_hits_replace_only_the_months_that_new_requests_touch(spark, scratch):
+    incoming, wh = os.path.join(scratch, "incoming"), os.path.join(scratch, "wh")
+    os.makedirs(incoming)
+
+    def arrive(name, *requests):  # made-up requests: user and day
+        users, days = zip(*requests, strict=True)
+        some = pa.table({"user_id": pa.array(users, pa.int64()), "event_time": [f"{day} 10:00:00" for day in days]})
+        pq.write_table(some, os.path.join(incoming, f"web_events-{name}.parquet"))
+
+    def arrays(last_day):
+        rows = streams.site_hits_stream(spark, incoming, warehouse=wh, last_day=last_day).collect()
+        return {(r.user_id, r.month_start.month): r.metric_array for r in rows}
+
+    def files(month):
+        folder = os.path.join(wh, "array_metrics", f"month_start={month}", "metric_name=site_hits")
+        return {f for f in os.listdir(folder) if f.endswith(".parquet")}
+
+    arrive("1", (1, "2022-12-02"), (1, "2023-01-01"), (2, "2023-01-03"))
+    assert arrays(dt.date(2023, 1, 3)) == {(1, 12): [0, 1] + [0] * 29, (1, 1): [1, 0, 0], (2, 1): [0, 0, 1]}
+    december = files("2022-12-01")
+    arrive("2", (1, "2023-02-01"), (None, "2023-02-01"))
+    found = arrays(dt.date(2023, 2, 2))
+    assert found == {(1, 12): [0, 1] + [0] * 29, (1, 1): [1] + [0] * 30, (2, 1): [0, 0, 1] + [0] * 28, (1, 2): [1, 0]}
+    assert files("2022-12-01") == december
+    arrive("3", (1, "2022-12-02"))  # late
+    assert arrays(dt.date(2023, 2, 2)) == found | {(1, 12): [0, 2] + [0] * 29}
+    assert files("2022-12-01") != december

@@ -6,6 +6,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dimstack.plans import boxscores, graph, players, warehouse, weblog
@@ -203,3 +204,10 @@ def test_audit_finds_faults_in_stored_tables(spark, scratch):
     wrong = [("1", "arena", "{}"), ("2", "arena", "{}"), ("2", "arena", "{}"), (None, "arena", "{}")]
     storage.write_table(spark.createDataFrame(wrong, graph.VERTICES_TABLE), path, ["type"])
     assert report() == before | {"vertices": (before["vertices"][0] + 4, 2, 4)}
+    # A second version of one interval, as a season's load stores it.
+    dim = os.path.join(scratch, "players_scd")
+    interval = spark.read.schema(players.PLAYERS_SCD_TABLE).parquet(dim).limit(1).withColumn("current_season", F.lit(2050))
+    storage.write_table(interval, dim, ["current_season"])
+    assert report()["players_scd"] == (before["players_scd"][0] + 1, 1, 0)
+    one = warehouse.warehouse_audit(spark, "none", scratch, scd_season=2021).where("table_name = 'players_scd'").first()
+    assert tuple(one)[1:] == before["players_scd"]
