@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimstack.functions.json import json_member, json_members, json_object
@@ -20,6 +20,10 @@ VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_KEYS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
 EDGE_COLUMNS = [*EDGE_KEYS, "properties"]
 
+# Co-occurring members: most members in one list, and pairs counted in one partition.
+ROSTER = 1_000
+PAIRS = 300_000
+
 
 def row_vertices(df: DataFrame, id_col: str, vertex_type: str, props: Mapping[str, Column]) -> DataFrame:
     """One vertex per input row, with the given JSON members."""
@@ -91,21 +95,30 @@ def cooccurrence_edges(
     Per (subject, object, edge type): ``num_games`` (groups shared) and the
     sums of each side's ``measure``.
 
-    Planned as a self equi-join on ``group`` with a ``>`` residual (no
-    Cartesian product), followed by a map-side-combined aggregate.  The output
-    is inherently one row per co-occurring pair; adaptive execution splits a
-    skewed group across tasks.
+    Each member is sent the list of its group once, not a row per pair, so the
+    shuffle carries a few bytes a pair.  Groups beyond ``ROSTER`` members are
+    listed in parts.  Pairs are then counted where their subject is, in
+    partitions of about ``PAIRS`` pairs, which fit in memory.
     """
-    lines = df.select(group, member, side, measure)
-    a = lines.select(
+    lines = df.where(F.col(group).isNotNull()).select(
         F.col(group).alias("_g"), F.col(member).alias("_s"), F.col(side).alias("_s_side"), F.col(measure).alias("_s_m")
     )
-    b = lines.select(
-        F.col(group).alias("_g"), F.col(member).alias("_o"), F.col(side).alias("_o_side"), F.col(measure).alias("_o_m")
+    size = F.count(F.lit(1))
+    pairs = lines.groupBy("_g").agg(size.cast("double").alias("n")).agg(F.sum(F.expr("n * (n - 1) / 2"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("_s"), F.ceil(size.over(Window.partitionBy("_g")) / ROSTER))
+    rosters = lines.withColumn("_part", part).groupBy("_g", "_part").agg(
+        F.collect_list(F.struct(F.col("_s").alias("o"), F.col("_s_side").alias("side"), F.col("_s_m").alias("m"))).alias("_all")
+    )
+    smaller = F.filter("_all", lambda x: x["o"] < F.col("_s"))
+    lists = lines.join(rosters, "_g").withColumn("_all", smaller).where(F.size("_all") > 0).select(
+        "_s",
+        "_s_m",
+        F.transform("_all", lambda x: x["o"]).alias("_o"),
+        F.transform("_all", lambda x: x["m"]).alias("_o_m"),
+        F.transform("_all", lambda x: F.coalesce(x["side"] == F.col("_s_side"), F.lit(False))).alias("_same"),
     )
-    pairs = a.join(b, "_g").where(F.col("_s") > F.col("_o"))
-    edge_type = F.when(F.col("_s_side") == F.col("_o_side"), F.lit(same_side)).otherwise(F.lit(other_side))
-    agg = pairs.groupBy("_s", "_o", edge_type.alias("_t")).agg(
+    met = lists.repartition(int(pairs // PAIRS) + 1, "_s").select("_s", "_s_m", F.inline(F.arrays_zip("_o", "_o_m", "_same")))
+    agg = met.groupBy("_s", "_o", "_same").agg(
         F.count(F.lit(1)).alias("num_games"),
         F.sum("_s_m").alias("subject_points"),
         F.sum("_o_m").alias("object_points"),
@@ -116,7 +129,7 @@ def cooccurrence_edges(
         node_type,
         "_o",
         node_type,
-        F.col("_t"),
+        F.when(F.col("_same"), F.lit(same_side)).otherwise(F.lit(other_side)),
         {"num_games": F.col("num_games"), "subject_points": F.col("subject_points"), "object_points": F.col("object_points")},
     )
 
