@@ -160,7 +160,7 @@ def graph_edges_build(spark: SparkSession, data_dir: str, warehouse: str | None
     if not tb.primary_key_violations(detail, ["game_id", "player_id"]).isEmpty():
         raise ValueError(f"edges: key ({', '.join(gr.EDGE_KEYS)}) would be repeated or null")
     e = tb.require_labels(edges(spark, data_dir, detail), "edge_type", EDGE_TYPES, "edges")
-    storage.replace_table(e, path, ["edge_type"])
+    storage.replace_table(e, path, ["edge_type"], rebalance=False)
     return storage.read_table(spark, path, EDGES_TABLE)
 
 

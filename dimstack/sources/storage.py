@@ -62,9 +62,16 @@ def write_table(
     _writer(df, partition_by).mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
-    """Store ``df`` as the whole table: partitions it doesn't hold are gone afterwards."""
-    _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+def replace_table(
+    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (), rebalance: bool = True
+) -> None:
+    """Store ``df`` as the whole table: partitions it doesn't hold are gone afterwards.
+
+    ``rebalance=False`` writes rows where they are, without a shuffle: right for
+    a large ``df`` whose tasks each hold much of only a few partitions.
+    """
+    writer = _writer(df, partition_by) if rebalance else df.write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value) -> None:

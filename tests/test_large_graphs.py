@@ -1,6 +1,7 @@
 """The graph jobs move little data and keep their results when groups are large."""
 
 from dimstack.operators import graph as gr
+from dimstack.sources import storage
 
 
 def plan(df) -> str:
@@ -24,3 +25,9 @@ def test_group_longer_than_one_list(spark, monkeypatch):
     assert {r.properties for r in found.where("subject_identifier = '7' and object_identifier = '3'").collect()} == {
         '{"num_games":2,"subject_points":14,"object_points":6}'
     }
+
+
+def test_large_table_is_written_where_its_rows_are(spark, scratch):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "'a' as kind")
+    storage.replace_table(rows, scratch + "/t", ["kind"], rebalance=False)
+    assert len(spark.read.parquet(scratch + "/t").inputFiles()) == 4
