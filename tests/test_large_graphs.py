@@ -1,6 +1,7 @@
 """The graph jobs move little data and keep their results when groups are large."""
 
 from dimstack.operators import graph as gr
+from dimstack.operators import network as nw
 from dimstack.sources import storage
 
 
@@ -31,3 +32,15 @@ def test_large_table_is_written_where_its_rows_are(spark, scratch):
     rows = spark.range(0, 400, 1, 4).selectExpr("id", "'a' as kind")
     storage.replace_table(rows, scratch + "/t", ["kind"], rebalance=False)
     assert len(spark.read.parquet(scratch + "/t").inputFiles()) == 4
+
+
+def test_influence_takes_no_more_steps_for_more_nodes(spark, monkeypatch):
+    staged, steps = storage.staged, []
+    monkeypatch.setattr(storage, "staged", lambda df, job: steps.append(job) or staged(df, job))
+    taken = []
+    for copies in (1, 500):  # of one small network
+        links = [(5 * c + a, 5 * c + b, 1 + a) for c in range(copies) for a, b in [(0, 1), (1, 2), (2, 0), (0, 3), (3, 4), (4, 0)]]
+        nw.influence(spark.range(5 * copies), spark.createDataFrame(links, "a long, b long, weight long"))
+        taken.append(steps.count("influence"))
+        steps.clear()
+    assert taken[0] == taken[1]
