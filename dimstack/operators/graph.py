@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dimstack.functions.json import json_member, json_members, json_object
 from dimstack.operators.tables import dedupe
+from dimstack.sources import storage
 
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_KEYS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
@@ -233,12 +234,15 @@ def neighbour_report(
 
 def endpoint_violations(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per edge end whose (identifier, type) is not a vertex, with
-    ``missing_end`` 'subject' or 'object'.  Both ends become rows, so the
-    edges are read once and one anti-join finds all."""
+    ``missing_end`` 'subject' or 'object'.  Every distinct end is looked up
+    once; only the edges of missing ones are then picked.  Reads ``edges``
+    twice, so store them first."""
     ends = [
         F.struct(F.lit(end).alias("missing_end"), F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"))
         for end in ("subject", "object")
     ]
     rows = edges.select(*EDGE_KEYS, F.inline(F.array(*ends)))
-    missing = rows.join(vertices.select("identifier", "type"), ["identifier", "type"], "left_anti")
-    return missing.select(*EDGE_KEYS, "missing_end")
+    known = vertices.select("identifier", "type")
+    missing = storage.staged(rows.select("identifier", "type").distinct().join(known, ["identifier", "type"], "left_anti"), "missing_ends")
+    same = rows["identifier"].eqNullSafe(missing["identifier"]) & rows["type"].eqNullSafe(missing["type"])
+    return rows.join(missing, same, "left_semi").select(*EDGE_KEYS, "missing_end")

@@ -272,7 +272,12 @@ def closest_teammates(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def edge_endpoint_violations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Edge ends whose vertex does not exist."""
+    """Edge ends whose vertex does not exist.  Reads the stored graph; without a
+    warehouse it is first built and stored."""
+    if warehouse is None:
+        warehouse = storage.run_folder(spark, "edge_endpoint_violations")
+        graph_vertices_build(spark, data_dir, warehouse)
+        graph_edges_build(spark, data_dir, warehouse)
     return gr.endpoint_violations(*_graph(spark, data_dir, warehouse))
 
 
