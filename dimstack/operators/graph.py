@@ -220,7 +220,8 @@ def neighbour_report(
         F.col("_v")[denominator].cast("double").alias("_den"),
     )
     e = edges.where(F.col("object_type") == F.lit(object_type)).withColumn("_e", json_members("properties", *edge_members.values()))
-    j = e.join(v, ["subject_identifier", "subject_type"])
+    e = e.select(*EDGE_KEYS, *[F.col("_e")[m].alias(f"_e{i}") for i, m in enumerate(edge_members.values())])
+    j = e.join(v.hint("shuffle_hash"), ["subject_identifier", "subject_type"])  # edges need no sort
     den = F.when(F.col("_den") == 0, F.lit(1.0)).otherwise(F.col("_den"))
     return j.select(
         "subject_identifier",
@@ -228,7 +229,7 @@ def neighbour_report(
         "edge_type",
         label,
         (F.col("_num") / den).alias(ratio),
-        *[F.col("_e")[m].alias(alias) for alias, m in edge_members.items()],
+        *[F.col(f"_e{i}").alias(alias) for i, alias in enumerate(edge_members)],
     )
 
 
