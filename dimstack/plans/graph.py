@@ -237,36 +237,37 @@ def closest_teammates(spark: SparkSession, data_dir: str, warehouse: str | None
         graph_vertices_build(spark, data_dir, warehouse)
         graph_edges_build(spark, data_dir, warehouse)
     players = stored(spark, warehouse, "vertices").where("type = 'player'").select(
-        "identifier", F.get_json_object("properties", "$.player_name").alias("name")
+        F.col("identifier").cast("bigint").alias("id"), F.get_json_object("properties", "$.player_name").alias("name")
     )
+    # Edges carry the smallest id of each name in place of the name.
+    namesake = F.min("id").over(Window.partitionBy("name"))
+    players = storage.staged(players.withColumn("namesake", namesake), "player_names")
     ends = [
-        players.select(F.col("identifier").alias(f"{end}_identifier"), F.struct("identifier", "name").alias(end))
-        for end in ("subject", "object")
+        players.select(F.col("id").alias(end), F.col("namesake").alias(f"_{end}")).hint("shuffle_hash")
+        for end in ("player", "mate")
     ]
     pairs = (
         stored(spark, warehouse, "edges")
         .where("edge_type = 'shares_team'")
         .select(
-            "subject_identifier",
-            "object_identifier",
+            F.col("subject_identifier").cast("bigint").alias("player"),
+            F.col("object_identifier").cast("bigint").alias("mate"),
             F.get_json_object("properties", "$.num_games").cast("long").alias("num_games"),
         )
-        .join(ends[0], "subject_identifier")
-        .join(ends[1], "object_identifier")
-        .where(~F.col("subject.name").eqNullSafe(F.col("object.name")))
+        .join(ends[0], "player")
+        .join(ends[1], "mate")
+        .where("_player <> _mate")
     )
-    both = F.array(
-        F.struct(F.col("subject").alias("player"), F.col("object").alias("mate")),
-        F.struct(F.col("object").alias("player"), F.col("subject").alias("mate")),
-    )
-    seen = pairs.select(F.explode(both).alias("p"), "num_games").select("p.*", "num_games")
-    order = Window.partitionBy("player.identifier").orderBy(F.desc("num_games"), F.col("mate.identifier").cast("long"))
-    return seen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
-        F.col("player.identifier").alias("player_identifier"),
-        F.col("player.name").alias("player_name"),
+    both = F.array(F.struct("player", "mate"), F.struct(F.col("mate").alias("player"), F.col("player").alias("mate")))
+    order = Window.partitionBy("player").orderBy(F.desc("num_games"), "mate")
+    first = pairs.select("num_games", F.inline(both)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    names = lambda end: players.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name"))
+    return first.join(names("player"), "player").join(names("mate"), "mate").select(
+        F.col("player").cast("string").alias("player_identifier"),
+        "player_name",
         "rank",
-        F.col("mate.identifier").alias("teammate_identifier"),
-        F.col("mate.name").alias("teammate_name"),
+        F.col("mate").cast("string").alias("teammate_identifier"),
+        F.col("mate_name").alias("teammate_name"),
         "num_games",
     )
 
