@@ -12,6 +12,9 @@ from dimstack.operators import graph as gr
 from dimstack.plans import boxscores, graph, players, weblog
 from dimstack.sources import storage
 
+# Key hashes counted in one partition.
+HASHES = 3_000_000
+
 TIERS = [label for _, label in DEFAULT_TIERS] + [DEFAULT_LABEL]
 
 # Per stored table: its schema, its primary key and the label sets of its columns.
@@ -49,17 +52,20 @@ def build_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
 
 def audit_table(df: DataFrame, name: str, keys: list[str], labels: dict[str, list[str]]) -> DataFrame:
     """One row: the table's rows, its repeated or partly null keys, and its
-    rows with a label outside the declared set."""
+    rows with a label outside the declared set.
+
+    Only a short hash of each key is shuffled.  Keys whose hash occurs once are
+    good; the few others are then compared in full.
+    """
     wrong = reduce(lambda a, c: a | (F.col(c).isNotNull() & ~F.col(c).isin(labels[c])), labels, F.lit(False))
     no_key = reduce(lambda a, c: a | F.col(c).isNull(), keys, F.lit(False))
-    per_key = df.withColumn("_wrong", wrong).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if("_wrong").alias("_wrong")
-    )
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
-        F.count_if((F.col("_rows") > 1) | no_key).alias("bad_keys"),
-        F.coalesce(F.sum("_wrong"), F.lit(0)).alias("bad_labels"),
-    ).select(F.lit(name).alias("table_name"), "*")
+    hashed = df.select(*keys, F.xxhash64(*keys).alias("_hash"))
+    dealt = hashed.select("_hash").repartition(df.count() // HASHES + 1, "_hash")
+    repeated = storage.staged(dealt.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated_hashes")
+    bad = hashed.join(repeated, "_hash", "left_semi").unionByName(hashed.join(repeated, "_hash", "left_anti").where(no_key))
+    bad = bad.groupBy(*keys).count().where((F.col("count") > 1) | no_key).agg(F.count(F.lit(1)).alias("bad_keys"))
+    rows = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(wrong).alias("bad_labels"))
+    return rows.crossJoin(bad).select(F.lit(name).alias("table_name"), "row_count", "bad_keys", "bad_labels")
 
 
 def warehouse_audit(

@@ -2,6 +2,7 @@
 
 from dimstack.operators import graph as gr
 from dimstack.operators import network as nw
+from dimstack.plans import warehouse
 from dimstack.sources import storage
 
 
@@ -44,3 +45,42 @@ def test_influence_takes_no_more_steps_for_more_nodes(spark, monkeypatch):
         taken.append(steps.count("influence"))
         steps.clear()
     assert taken[0] == taken[1]
+
+
+def test_triangles_are_found_from_lists(spark):
+    links = storage.staged(nw.both_ways(spark.createDataFrame([(1, 2), (2, 3), (1, 3)], "a long, b long")), "test_links")
+    assert "array_intersect" in plan(nw.triangle_counts(links))  # a row per link, not per pair of links
+
+
+def test_repeated_links_are_dropped_before_they_are_turned(spark):
+    both = nw.both_ways(spark.createDataFrame([(1, 2), (2, 1), (3, 3)], "a long, b long"))
+    assert sorted(map(tuple, both.collect())) == [(1, 2), (2, 1)]
+    assert "Generate" in plan(both).split("Exchange")[0]
+
+
+def test_edges_of_known_ends_are_not_shuffled(spark):
+    vertices = spark.createDataFrame([("1", "p", None), ("2", "p", None)], "identifier string, type string, properties string")
+    edges = spark.createDataFrame([("1", "p", "2", "p", "x"), ("1", "p", "9", "p", "x")], gr.EDGE_KEYS)
+    found = gr.endpoint_violations(vertices, edges)
+    assert [tuple(r) for r in found.collect()] == [("1", "p", "9", "p", "x", "object")]
+    assert "Exchange hashpartitioning" not in plan(found)
+
+
+def test_subject_lookup_does_not_sort_edges(spark, monkeypatch):
+    vertices = spark.createDataFrame([("1", "p", '{"n":1,"d":2,"l":"a"}')], "identifier string, type string, properties string")
+    edges = spark.createDataFrame([("1", "p", "2", "p", "x", '{"m":3}')], gr.EDGE_COLUMNS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(gr.neighbour_report(vertices, edges, "p", "n", "d", "l", {"m": "m"}))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in text and "Sort " not in text
+
+
+def test_audit_compares_only_keys_whose_hash_repeats(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), (None, 2), (None, 2), (None, 3), ("c", None)], "k string, n int")
+    found = warehouse.audit_table(rows, "t", ["k", "n"], {"k": ["a", "b"]})
+    assert [tuple(r) for r in found.collect()] == [("t", 7, 4, 1)]
+    assert "xxhash64" in plan(found)
+    none = warehouse.audit_table(rows.limit(0), "t", ["k", "n"], {})
+    assert [tuple(r) for r in none.collect()] == [("t", 0, 0, 0)]
