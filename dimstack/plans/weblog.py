@@ -180,9 +180,9 @@ def load_users_day(spark: SparkSession, hits: DataFrame, table: str, day: dt.dat
             raise ValueError(f"users_cumulated has no snapshot of the day before {day}; load the days in order")
         prev = spark.createDataFrame([], USERS_CUMULATED)
     today = hits.where(F.col("user_id").isNotNull()).select(F.col("user_id").cast("string").alias("user_id")).distinct()
-    snap = act.cumulate_dates(prev, today, "user_id", day)
-    snap = tb.require_unique_keys(snap, ["user_id", "date_current"], "users_cumulated")
-    storage.replace_partition(snap, table, "date_current", day)
+    # Today's users are distinct, so only the previous day could repeat a key; checked there, its rows are dealt once.
+    prev = tb.require_unique_keys(prev, ["user_id"], "users_cumulated")
+    storage.replace_partition(act.cumulate_dates(prev, today, "user_id", day), table, "date_current", day)
 
 
 def events_of_day(spark: SparkSession, valid: str, day: dt.date) -> DataFrame:

@@ -211,3 +211,20 @@ def test_audit_finds_faults_in_stored_tables(spark, scratch):
     assert report()["players_scd"] == (before["players_scd"][0] + 1, 1, 0)
     one = warehouse.warehouse_audit(spark, "none", scratch, scd_season=2021).where("table_name = 'players_scd'").first()
     assert tuple(one)[1:] == before["players_scd"]
+
+
+def _stored_plan(monkeypatch, load) -> str:
+    """The plan of the partition that ``load`` stores."""
+    kept = []
+    monkeypatch.setattr(storage, "replace_partition", lambda df, *_: kept.append(df))
+    load()
+    return kept[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_user_load_deals_the_snapshot_once(spark, scratch, monkeypatch):
+    before, day = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    stored = spark.createDataFrame([("1", [before], before)], weblog.USERS_CUMULATED)
+    storage.replace_partition(stored, scratch, "date_current", before)
+    users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    text = _stored_plan(monkeypatch, lambda: weblog.load_users_day(spark, users, scratch, day, before))
+    assert "Exchange" not in text.split("Join")[0]
