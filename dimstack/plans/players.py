@@ -200,8 +200,10 @@ def load_season(spark: SparkSession, rows: DataFrame, table: str, season: int) -
     prev = storage.read_partition(spark, table, PLAYERS_TABLE, "current_season", season - 1)
     if prev is None:
         prev = spark.createDataFrame([], PLAYERS_TABLE)
+    # If neither side repeats a name, the snapshot doesn't; checked there, rows are dealt once.
+    prev = tb.require_unique_keys(prev, ["player_name"], "players")
+    rows = tb.require_unique_keys(rows.where(F.col("season") == season), ["player_name"], "players")
     snap = cm.cumulate_dimension(prev, rows, PLAYERS, season)
-    snap = tb.require_unique_keys(snap, ["player_name", "current_season"], "players")
     storage.replace_partition(snap.select(*PLAYERS_TABLE.fieldNames()), table, "current_season", season)
 
 

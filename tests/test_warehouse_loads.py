@@ -228,3 +228,9 @@ def test_daily_user_load_deals_the_snapshot_once(spark, scratch, monkeypatch):
     users = spark.createDataFrame([(1,), (2,)], "user_id bigint")
     text = _stored_plan(monkeypatch, lambda: weblog.load_users_day(spark, users, scratch, day, before))
     assert "Exchange" not in text.split("Join")[0]
+
+
+def test_season_load_deals_the_snapshot_once(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([], tables.PLAYER_SEASONS)
+    text = _stored_plan(monkeypatch, lambda: players.load_season(spark, rows, scratch, 1996))
+    assert "Exchange" not in text.split("Join")[0]
