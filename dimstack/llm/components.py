@@ -17,22 +17,23 @@ def connected(edges: DataFrame) -> DataFrame:
     gathered.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, state = _stored(links)
-    seen = None
-    while state != seen and state[0]:
-        seen = state
+    links = staged(links, "components")
+    while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least, between = _least(both)
+        if not between:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.repartition("a").distinct()  # one shuffle serves this, the minimum and the join
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links, state = _stored(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct())
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        links = staged(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct(), "components")
 
 
-def _stored(links: DataFrame) -> tuple[DataFrame, tuple]:
-    """The links, written once, with their number and a sum that tells whether they changed."""
+def _least(both: DataFrame) -> tuple[DataFrame, int]:
+    """The smallest of each node and its neighbours, written once, and how many
+    nodes have a smaller neighbour and yet another one: none once all links lead to roots."""
     state = Observation()
-    hashes = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))
-    links = staged(links.observe(state, F.count("a").alias("rows"), hashes.alias("hashes")), "components")
-    return links, (state.get["rows"], state.get["hashes"])
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"), F.count("b").alias("n"))
+    least = least.observe(state, F.count_if(F.expr("m < a and n > 1")).alias("between")).select("a", "m")
+    return staged(least, "components"), state.get["between"]

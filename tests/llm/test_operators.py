@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstack.llm import decontaminate, jaccard, licenses, packing, quality, sharding, suffixes, tokencount, topk, toxicity
+from dimstack.llm.components import connected
 
 # Extra columns carry names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, id long, n int, value string, root long, bucket int, raw string, _id long"
@@ -246,3 +247,27 @@ def test_long_words_are_judged_to_their_end():
     scorer.weights[quality.shape("%9" * 20)] = -5
     assert scorer.score("a" * 40) == 0.5
     assert scorer.score("a" * 40 + "%9" * 20) < 0.1
+
+
+def test_components_are_the_smallest_reachable_ids(spark):
+    rng = random.Random(4)
+    edges = [(i, i + 1) for i in range(1000, 1030)] + [(i, 3000) for i in range(2000, 2040)]
+    edges += [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(5000, 5000)]
+    root = {x: x for edge in edges for x in edge}
+    for _ in root:
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    found = connected(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((x, r) for x, r in root.items() if x != r)
+
+
+def test_links_that_lead_to_roots_are_not_joined_again(spark):
+    edges = spark.createDataFrame([(i, 0) for i in range(1, 50)], "a long, b long")
+    spark.sparkContext.setJobGroup("star", "star")
+    try:
+        assert connected(edges).where("root = 0").count() == 49
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("star") for s in tracker.getJobInfo(job).stageIds}
+    assert len(stages) < 12
