@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +43,8 @@ class Model:
         model = cls(classes, size, np.zeros(0, np.float32))
         model.values = np.zeros(sum(int(np.prod(s)) for s in model.shapes().values()), np.float32)
         rng, parts = np.random.default_rng(1), model.parts()
-        parts["inputs"][:] = rng.normal(0, 0.1, parts["inputs"].shape)
-        parts["state"][:] = rng.normal(0, size**-0.5, parts["state"].shape)
+        parts["inputs"][:] = rng.normal(0, 0.1, (classes**2 + 1, 3, size)).swapaxes(0, 1)
+        parts["state"][:] = rng.normal(0, size**-0.5, (size, 3, size)).swapaxes(0, 1)
         parts["symbols"][:] = rng.normal(0, 0.02, parts["symbols"].shape)
         counts = counts.reshape(classes, classes) + 0.1
         parts["class_bias"][:] = np.log(counts.sum(1) / counts.sum())
@@ -53,8 +54,8 @@ class Model:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         n, h = self.classes, self.size
         return {
-            "inputs": (n * n + 1, 3 * h),  # what each symbol adds to the gates; the last row starts a text
-            "state": (h, 3 * h),
+            "inputs": (3, n * n + 1, h),  # what each symbol adds to the gates; the last row starts a text
+            "state": (3, h, h),
             "state_bias": (h,),
             "class": (h, n),
             "class_bias": (n,),
@@ -95,63 +96,73 @@ def lanes(texts: list[np.ndarray], first: list[int], width: int) -> tuple[np.nda
 
 
 def _gates(w: dict, before: np.ndarray, starts: np.ndarray, h: np.ndarray, keep: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden states of a window, and the state to carry on; ``keep`` collects what backpropagation needs."""
-    size = h.shape[1]
-    inputs, states = w["inputs"][before], np.empty((*before.shape, size), np.float32)
+    """Hidden states of a window, each with a one for the biases, and the state to carry on; ``keep`` collects what backpropagation needs."""
+    inputs, states = w["inputs"].take(before, 1), np.ones((*before.shape, h.shape[1] + 1), w["state"].dtype)
+    bias = np.tile(w["state_bias"], (len(h), 1))
     for t in range(len(before)):
-        h = np.where(starts[t][:, None], np.float32(0), h)
-        x, u = inputs[t], h @ w["state"]
-        gate = 1 / (1 + np.exp(-(x[:, : 2 * size] + u[:, : 2 * size])))
-        z, r = gate[:, :size], gate[:, size:]
-        inner = u[:, 2 * size :] + w["state_bias"]
-        new = np.tanh(x[:, 2 * size :] + r * inner)
+        if len(new_text := np.flatnonzero(starts[t])):
+            h = h.copy()
+            h[new_text] = 0
+        u = h @ w["state"]
+        gate = u[:2]
+        gate += inputs[:2, t]
+        np.exp(np.negative(gate, out=gate), out=gate)
+        gate += 1
+        z, r = np.reciprocal(gate, out=gate)
+        inner = u[2]
+        inner += bias
+        new = r * inner
+        new += inputs[2, t]
+        np.tanh(new, out=new)
         if keep is not None:
             for name, value in (("h", h), ("z", z), ("r", r), ("inner", inner), ("new", new)):
                 keep.setdefault(name, []).append(value)
-        h = new + z * (h - new)
-        states[t] = h
+        h = h - new
+        h *= z
+        h += new
+        states[t, :, :-1] = h
     return states, h
 
 
-def _shares(logits: np.ndarray) -> np.ndarray:
-    """Softmax of every row."""
-    np.exp(np.minimum(logits, 80, out=logits), out=logits)
-    logits *= (1 / (logits @ np.ones(logits.shape[1], logits.dtype)))[:, None]
-    return logits
-
-
 def _output(w: dict, states: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each target, class first and then symbol; with ``grads``, also the gradient of the states."""
-    classes = len(w["class_bias"])
-    of_class = (target // classes).astype(np.int16)
-    order = np.argsort(of_class, kind="stable")  # so that each class is one slice
-    states, place, of_class = states[order], target[order] % classes, of_class[order]
-    every = np.arange(len(order))
-    p = _shares(states @ w["class"] + w["class_bias"])
-    chance, back = p[every, of_class], None
-    if grads is not None:
-        p[every, of_class] -= 1
-        grads["class"] += states.T @ p
-        grads["class_bias"] += np.ones(len(p), p.dtype) @ p
-        back = p @ w["class"].T
+    size, classes = w["class"].shape
+    order = np.argsort((target // classes).astype(np.int16), kind="stable")  # so that each class is one slice
+    states, every = states.take(order, 0), np.arange(len(order))
+    of_class, place = np.divmod(target.take(order), classes)
+    place += classes
     ends = np.cumsum(np.bincount(of_class, minlength=classes)).tolist()
-    for c, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
-        if start == end:
-            continue
-        own, rows, right = states[start:end], every[: end - start], place[start:end]
-        q = _shares(own @ w["symbols"][c] + w["symbol_bias"][c])
-        chance[start:end] *= q[rows, right]
-        if grads is not None:
-            q[rows, right] -= 1
-            grads["symbols"][c] += own.T @ q
-            grads["symbol_bias"][c] += np.ones(len(q), q.dtype) @ q
-            back[start:end] += q @ w["symbols"][c].T
-    logs = np.empty_like(chance)
+    slices = [(c, slice(start, end)) for c, (start, end) in enumerate(zip([0, *ends], ends, strict=False)) if start < end]
+    both = np.empty((classes, size + 1, 2, classes), states.dtype)  # for each class, the weights of all classes and of its symbols
+    both[:, :-1, 0], both[:, -1, 0], both[:, :-1, 1], both[:, -1, 1] = w["class"], w["class_bias"], w["symbols"], w["symbol_bias"]
+    most = np.abs(both).sum(1).max()  # states lie between -1 and 1
+    both = both.reshape(classes, size + 1, 2 * classes)
+    p = np.empty((len(order), 2 * classes), states.dtype)
+    for c, own in slices:
+        np.matmul(states[own], both[c], out=p[own])
+    if most > 80:
+        np.clip(p, -80, 80, out=p)
+    np.exp(p, out=p)
+    shares = 1 / (p.reshape(-1, classes) @ np.ones(classes, p.dtype)).reshape(-1, 2)
+    chance, back, logs = p[every, of_class] * shares[:, 0] * (p[every, place] * shares[:, 1]), None, np.empty(len(order), p.dtype)
     logs[order] = np.log(np.maximum(chance, 1e-30))
     if grads is not None:
-        unsorted = np.empty_like(back)
-        unsorted[order] = back
-        back = unsorted
+        halves = p.reshape(-1, classes)
+        halves *= shares.reshape(-1, 1)
+        p[every, of_class] -= 1
+        p[every, place] -= 1
+        change, sorted_back, back = np.zeros_like(both), np.empty((len(order), size), p.dtype), np.empty((len(order), size), p.dtype)
+        to_states = both[:, :-1].transpose(0, 2, 1).copy()
+        for c, own in slices:
+            np.matmul(states[own].T, p[own], out=change[c])
+            np.matmul(p[own], to_states[c], out=sorted_back[own])
+        back[order] = sorted_back
+        change = change.reshape(classes, size + 1, 2, classes)
+        of_classes = change[:, :, 0].sum(0)
+        grads["class"] += of_classes[:-1]
+        grads["class_bias"] += of_classes[-1]
+        grads["symbols"] += change[:, :-1, 1]
+        grads["symbol_bias"] += change[:, -1, 1]
     return logs, back
 
 
@@ -178,26 +189,35 @@ def gradient(model: Model, before: np.ndarray, starts: np.ndarray, target: np.nd
     grads, size = model.parts(flat), model.size
     states, after = _gates(w, before, starts, h, kept)
     logs, out = _output(w, states[here], target[here], grads)
-    back = np.zeros_like(states)
+    back = np.zeros((*before.shape, size), states.dtype)
     back[here] = out
-    to_inputs, to_state = np.empty((*before.shape, 3 * size), np.float32), np.empty((*before.shape, 3 * size), np.float32)
-    later = np.zeros_like(h)
+    changes = np.empty((4, *back.shape), states.dtype)  # of both gates, of the state's part in the new state, and of the symbol's
+    later, state = np.zeros_like(back[0]), w["state"].transpose(0, 2, 1).copy()
     for t in reversed(range(len(before))):
         was, z, r, inner, new = (kept[name][t] for name in ("h", "z", "r", "inner", "new"))
-        d = back[t] + later
-        to_new = d * (1 - z) * (1 - new * new)
-        to_inputs[t, :, :size] = d * (was - new) * z * (1 - z)
-        to_inputs[t, :, size : 2 * size] = to_new * inner * r * (1 - r)
-        to_inputs[t, :, 2 * size :] = to_new
-        to_state[t] = to_inputs[t]
-        to_state[t, :, 2 * size :] *= r
-        later = np.where(starts[t][:, None], np.float32(0), d * z + to_state[t] @ w["state"].T)
-    grads["state"] += np.concatenate(kept["h"]).T @ to_state.reshape(-1, 3 * size)
-    grads["state_bias"] += to_state[:, :, 2 * size :].sum((0, 1))
-    came = before.ravel().astype(np.uint16)
-    order = np.argsort(came, kind="stable")
-    symbols, first = np.unique(came[order], return_index=True)
-    grads["inputs"][symbols] += np.add.reduceat(to_inputs.reshape(-1, 3 * size)[order], first)
+        to_z, to_r, to_inner, to_new = changes[:, t]
+        later += back[t]
+        passed = later * z
+        later -= passed
+        np.subtract(was, new, out=to_z)
+        to_z *= later
+        to_z *= z
+        np.multiply(new, new, out=to_new)
+        np.subtract(1, to_new, out=to_new)
+        to_new *= later
+        np.multiply(to_new, r, out=to_inner)
+        np.subtract(1, r, out=to_r)
+        to_r *= inner
+        to_r *= to_inner
+        grads["state"] += was.T @ changes[:3, t]
+        later = np.add.reduce(changes[:3, t] @ state, 0)
+        later += passed
+        later[starts[t]] = 0
+    changes = changes.reshape(4, -1, size)
+    grads["state_bias"] += np.ones(changes.shape[1], changes.dtype) @ changes[2]
+    places = (before.reshape(-1, 1) * np.int64(size) + np.arange(size)).ravel()  # flat, as numpy adds those several times faster
+    for into, change in zip(grads["inputs"], (changes[0], changes[1], changes[3]), strict=True):
+        np.add.at(into.reshape(-1), places, change.reshape(-1))
     flat /= max(1, here.sum())
     return flat, after, -float(logs.mean()) if len(logs) else 0.0
 
@@ -220,16 +240,25 @@ class Trainer:
         if not parts:
             return
         before, target, owner = lanes(parts, first, self.width)
-        starts = np.diff(owner, axis=0, prepend=-2) != 0
+        starts, work = np.diff(owner, axis=0, prepend=-2) != 0, np.empty_like(self.mean)
         h = np.zeros((before.shape[1], self.model.size), np.float32)
         for t in range(0, len(before), self.window):
             span = slice(t, t + self.window)
             change, h, _ = gradient(self.model, before[span], starts[span], target[span], owner[span] >= 0, h)
             self.steps += 1
-            self.mean += 0.1 * (change - self.mean)
-            self.square += 0.01 * (change * change - self.square)
             rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-            self.model.values -= rate * self.mean / (np.sqrt(self.square) + 1e-6)
+            np.multiply(change, change, out=work)  # all in place: new arrays take longer than the sums
+            work *= 0.01
+            self.square *= 0.99
+            self.square += work
+            change *= 0.1
+            self.mean *= 0.9
+            self.mean += change
+            np.sqrt(self.square, out=work)
+            work += 1e-6
+            np.divide(self.mean, work, out=work)
+            work *= rate
+            self.model.values -= work
 
 
 def train(texts: DataFrame, model: Model, tokens: int, rounds: int = 4, rate: float = 0.015, at_once: int = 1 << 20) -> Model:
@@ -281,22 +310,21 @@ def train(texts: DataFrame, model: Model, tokens: int, rounds: int = 4, rate: fl
     return model
 
 
-END = b""  # counted once after every text; no word is empty
+END = ""  # counted once after every text; no word is empty
 
 
 def _encode(batch: pa.RecordBatch) -> tuple[list[pa.Array], pa.Array, pa.Array]:
     """Texts as places in the list of the batch's words, and the number of each word in training texts."""
-    places: dict[bytes, int] = {END: 0}
-    texts, trained = [], batch.column(2).to_pylist()
-    for text in batch.column(1):
-        words = (text.as_py() or "").encode().lower().split()  # bytes: only A-Z and ASCII white space count
-        for word in words:
-            if word not in places:
-                places[word] = len(places)
-        texts.append(np.array([places[w] for w in words] + [0], np.int32))
-    learnt = [t for t, learn in zip(texts, trained, strict=True) if learn]
-    numbers = np.bincount(np.concatenate([*learnt, np.zeros(0, np.int32)]), minlength=len(places))
-    return [batch.column(0), batch.column(2), pa.array([t.tobytes() for t in texts])], pa.array(list(places), pa.binary()), pa.array(numbers)
+    split = pc.ascii_split_whitespace(pc.ascii_lower(batch.column(1).fill_null("")))  # only A-Z and ASCII white space count
+    found = pa.concat_arrays([pa.array([END], split.type.value_type), split.flatten()]).dictionary_encode()
+    own = np.split(found.indices.to_numpy()[1:], split.offsets.to_numpy()[1:-1])
+    texts = [np.append(t[t > 0], np.int32(0)) for t in own]  # white space at either end leaves an empty word
+    words = found.dictionary.cast(pa.binary())
+    del split, found, own
+    pa.default_memory_pool().release_unused()  # several times the texts, which idle workers would keep
+    learnt = [t for t, learn in zip(texts, batch.column(2).to_pylist(), strict=True) if learn]
+    numbers = np.bincount(np.concatenate([*learnt, np.zeros(0, np.int32)]), minlength=len(words))
+    return [batch.column(0), batch.column(2), pa.array([t.tobytes() for t in texts], pa.binary())], words, pa.array(numbers)
 
 
 def score_texts(

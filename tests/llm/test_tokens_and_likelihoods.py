@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +133,31 @@ def test_a_text_scores_the_same_alone_and_among_others():
     assert np.exp(recurrent.log_probabilities(model, every)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_large_weights_give_finite_scores():
+    model = recurrent.Model.fresh(np.ones(16), 4, 6)
+    model.values[:] = np.random.default_rng(1).normal(0, 500, len(model.values))
+    before, target = np.arange(12).reshape(3, 4), np.arange(12).reshape(3, 4) + 2
+    with np.errstate(over="ignore"):
+        assert np.isfinite(recurrent.log_probabilities(model, [np.arange(16)])).all()
+        change, _, cost = recurrent.gradient(model, before, before < 4, target, before >= 0, np.zeros((4, 6), np.float32))
+    assert np.isfinite(change).all() and np.isfinite(cost)
+
+
+def test_words_are_numbered_without_an_object_each():
+    """Made-up texts: odd white space, then one of many different words."""
+    texts = [None, "", " \t", "\x1c\x85 É\u3000é\vA  a\r\n", " ".join(f"Word{i}" for i in range(200_000))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts), pa.array([True, True, False, True, True])], names=["id", "text", "learnt"])
+    tracemalloc.start()
+    (_, _, places), items, numbers = recurrent._encode(batch)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 * 200_000  # bytes
+    items = [w.decode() for w in items.to_pylist()]
+    found = [[items[i] for i in np.frombuffer(p, np.int32)] for p in places.to_pylist()]
+    assert found == [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for t in texts]
+    assert dict(zip(items, numbers.to_pylist(), strict=True)) == Counter(w for i, own in enumerate(found) if i != 2 for w in own)
+
+
 def test_likelihoods(spark):
     """Made-up texts whose words follow an order, which word counts alone don't see."""
     rng = random.Random(2)
